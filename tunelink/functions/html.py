@@ -25,11 +25,10 @@ ATTRIBUTE = r"""([^\s"'<>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
 # Entity references decoded in attribute values and text, as (reference, character).
 # '&amp;' is decoded last so that every reference is decoded exactly once.
 ENTITIES = (
-    ("&quot;", '"'), ("&#34;", '"'), ("&#x22;", '"'),
-    ("&#39;", "'"), ("&#x27;", "'"), ("&apos;", "'"),
-    ("&lt;", "<"), ("&#60;", "<"), ("&gt;", ">"), ("&#62;", ">"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"), ("&#38;", "&"),
+    ("&quot;", '"'), ("&#34;", '"'),
+    ("&#39;", "'"), ("&apos;", "'"),
+    ("&lt;", "<"), ("&gt;", ">"),
+    ("&amp;", "&"),
 )
 
 # Tags that survive cleaning of a client label, written lower-case without attributes.

@@ -21,13 +21,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "tunelink",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
@@ -65,3 +67,45 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python on executors (``mapInPandas``) need the package there.
+    It is zipped into the shared checkpoint folder and added with
+    ``addPyFile``, which is how a cluster gets it without a separate install.
+    """
+    import hashlib
+    import zipfile
+
+    sc = spark.sparkContext
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    sources = []
+    for folder, _, files in os.walk(package_dir):
+        for name in sorted(files):
+            if name.endswith(".py") or name.endswith(".sql"):
+                sources.append(os.path.join(folder, name))
+    digest = hashlib.sha1()
+    for path in sorted(sources):
+        with open(path, "rb") as fh:
+            digest.update(path.encode() + fh.read())
+    tag = digest.hexdigest()[:12]
+    key = "spark.tunelink.shippedPackage"
+    if spark.conf.get(key, None) == f"{sc.applicationId}:{tag}":
+        return
+    root = checkpoint_root(spark)
+    local_root = root.removeprefix("file:")
+    target = f"{local_root}/_code/tunelink-{tag}.zip"
+    if "://" in root and not root.startswith("file:"):
+        raise RuntimeError("ship the package to executors with --py-files when the checkpoint folder is remote")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    if not os.path.exists(target):
+        parent = os.path.dirname(package_dir)
+        tmp = f"{target}.{uuid.uuid4().hex[:6]}.part"
+        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
+            for path in sources:
+                zf.write(path, os.path.relpath(path, parent))
+        os.replace(tmp, target)
+    sc.addPyFile(target)
+    spark.conf.set(key, f"{sc.applicationId}:{tag}")
