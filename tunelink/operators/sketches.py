@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -30,6 +31,12 @@ def _pct_name(p: float) -> str:
     return "p" + f"{p * 100:g}".replace(".", "_")
 
 
+def _nearest_rank(p: float, n):
+    """ceil(p * n) in exact integer arithmetic (0.9 * 10 must give 9, not 10)."""
+    f = Fraction(str(p))
+    return F.floor((n * F.lit(f.numerator) + F.lit(f.denominator - 1)) / F.lit(f.denominator)).cast("long")
+
+
 def approx_percentiles(df: DataFrame, group: str, value: str, ps=(0.5, 0.9, 0.99),
                        accuracy: int = 10000) -> DataFrame:
     """Per group: exact row count and maximum, approximate percentiles (values from the data)."""
@@ -58,7 +65,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, ps=(0.5, 0.9, 0.99)
     targets = stats.select(
         group, "_n", "_max",
         F.explode(F.array(*[F.struct(F.lit(i).alias("_pi"),
-                                     F.ceil(F.lit(p) * F.col("_n")).cast("long").alias("_k"),
+                                     _nearest_rank(p, F.col("_n")).alias("_k"),
                                      F.col("_q")[2 * i].alias("_lo"), F.col("_q")[2 * i + 1].alias("_hi"))
                             for i, p in enumerate(ps)])).alias("_t"))
     targets = targets.select(group, "_n", "_max", "_t.*")
