@@ -22,8 +22,15 @@ CATEGORY = {"music.song": "song", "music.playlist": "playlist", "music.album": "
 TERMS = ("spotify", "twitterapi")
 
 
+def _naive_utc(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def read(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    """Rows of a stored table; timestamps as naive UTC, as Spark returns them in a UTC session."""
+    return [{k: _naive_utc(v) for k, v in row.items()} for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
 # ------------------------------------------------------------ records and payloads
@@ -266,7 +273,7 @@ def created_ts(text):
                                         r" \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}", text):
         return None
     try:
-        return datetime.strptime(text[4:], "%b %d %H:%M:%S +0000 %Y").replace(tzinfo=timezone.utc)
+        return datetime.strptime(text[4:], "%b %d %H:%M:%S +0000 %Y")
     except ValueError:
         return None
 

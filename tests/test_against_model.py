@@ -1,6 +1,7 @@
 """Spark queries against the plain-Python model on stored tables, including the odd-rows copy."""
 
 from collections import Counter, defaultdict
+from datetime import timezone
 
 import pytest
 
@@ -145,8 +146,8 @@ def _dated_category_rows(scale):
 def test_user_share_bursts_brute_force(spark, scale):
     per_user = defaultdict(list)
     for user, ts, _ in _dated_category_rows(scale):
-        per_user[user].append(ts.timestamp())
-    got = {r.screen_name: (r.shares, r.max_per_minute, r.burst_start.timestamp())
+        per_user[user].append(ts.replace(tzinfo=timezone.utc).timestamp())
+    got = {r.screen_name: (r.shares, r.max_per_minute, r.burst_start.replace(tzinfo=timezone.utc).timestamp())
            for r in A.user_share_bursts(spark, scale["dir"]).collect()}
     want = {}
     for user, times in per_user.items():
@@ -161,7 +162,7 @@ def test_user_share_bursts_brute_force(spark, scale):
 def test_user_sessions_batch_brute_force(spark, scale):
     per_user = defaultdict(list)
     for user, ts, cat in _dated_category_rows(scale):
-        per_user[user].append((ts.timestamp(), cat))
+        per_user[user].append((ts.replace(tzinfo=timezone.utc).timestamp(), cat))
     want = Counter()
     for user, items in per_user.items():
         items.sort()
@@ -175,6 +176,7 @@ def test_user_sessions_batch_brute_force(spark, scale):
             if t is not None:
                 bag.append(cat)
                 prev = t
-    got = Counter((r.screen_name, r.session_start.timestamp(), r.session_end.timestamp(), r.shares, r.songs,
+    utc = lambda t: t.replace(tzinfo=timezone.utc).timestamp()
+    got = Counter((r.screen_name, utc(r.session_start), utc(r.session_end), r.shares, r.songs,
                    r.playlists, r.albums) for r in A.user_sessions_batch(spark, scale["dir"]).collect())
     assert got == want

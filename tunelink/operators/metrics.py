@@ -197,8 +197,11 @@ def new_sharers_by_day(rows: DataFrame) -> DataFrame:
 
 
 def link_variants_per_item(enriched: DataFrame, latest_urls: DataFrame) -> DataFrame:
-    """Per item: distinct link variants, shares, variants with a stored page, full shares."""
-    rows = with_item(enriched).where(F.col("canonical_url").isNotNull())
+    """Per item: distinct link variants, shares, variants with a stored page, full shares.
+
+    Links are the posts' first links (``link``), whatever the enrichment outcome.
+    """
+    rows = with_item(enriched.withColumn("spotify_url", F.col("link"))).where(F.col("canonical_url").isNotNull())
     per_link = rows.groupBy("canonical_url", "spotify_url").agg(
         F.count(F.lit(1)).alias("_shares"), F.count_if(F.col("status") == "full").alias("_full"))
     fetched = latest_urls.select(F.col("url").alias("spotify_url"), F.lit(1).alias("_fetched"))

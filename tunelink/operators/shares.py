@@ -83,7 +83,7 @@ def enrich(records: DataFrame, metadata: DataFrame, spread_cols: list[str],
         share_cols.append(value.cast("string").alias(c))
     keep = [c for c in records.columns if c not in ENRICH_INPUT_COLUMNS and c not in SHARE_COLUMNS]
     return joined.select(*keep, *share_cols, status.alias("status"), F.col("_sr")[1].alias("reason"),
-                         "is_retweet")
+                         "is_retweet", F.col("spotify_url").alias("link"))
 
 
 def share_records(enriched: DataFrame) -> DataFrame:
