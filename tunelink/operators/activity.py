@@ -57,8 +57,9 @@ def user_sessions(rows: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
     base = base.join(buckets.select("screen_name", "_b", "_prev_last"), ["screen_name", "_b"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     base = base.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(gap)), F.col("_t")))
-    # Latest session start within the bucket up to each share.
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    # Latest session start within the bucket up to each share; the range frame
+    # includes shares at the same instant, whichever of them lag() saw first.
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     base = base.withColumn("_open", F.max("_start").over(upto))
     # Latest session start in earlier buckets, for shares before the bucket's first start.
     starts = base.groupBy("screen_name", "_b").agg(F.max("_start").alias("_bucket_start"))

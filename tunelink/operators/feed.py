@@ -36,6 +36,16 @@ def feed_records(feed: DataFrame) -> DataFrame:
     return distinct_records(feed, ["feed_partition", "feed_offset", "received_at", "value"])
 
 
+def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    The value is produced by a one-element ``explode``, which the optimizer
+    does not see through. Without it, filters pushed below the projection would
+    inline an expensive expression (a JSON parse, an HTML scan) once per use.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def with_payload_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed post fields every share job reads.
 
@@ -44,22 +54,26 @@ def with_payload_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     ``user_name``, ``urls`` (``entities.urls[].expanded_url``, null when not an
     array) and ``first_url_is_text`` (the first link is a JSON string). Missing
     fields and JSON nulls are null; other non-string values read as JSON text.
+    The payload is parsed once into the VARIANT ``_doc``.
     """
-    doc = J.parse_payload(F.col(value_col))
-    obj = J.is_json_object(F.col(value_col), F.col("_doc"))
-    return (df.withColumn("_doc", doc)
-            .withColumn("is_object", obj)
-            .withColumn("_doc", F.when(F.col("is_object"), F.col("_doc")))
-            .withColumn("tweet_id", J.get_integer(F.col("_doc"), "$.id"))
-            .withColumn("created_at", J.get_string(F.col("_doc"), "$.created_at"))
-            .withColumn("text", J.get_string(F.col("_doc"), "$.text"))
-            .withColumn("source", J.get_string(F.col("_doc"), "$.source"))
-            .withColumn("screen_name", J.get_string(F.col("_doc"), "$.user.screen_name"))
-            .withColumn("user_name", J.get_string(F.col("_doc"), "$.user.name"))
-            .withColumn("urls", J.link_list(F.col("_doc"), "$.entities.urls"))
-            .withColumn("first_url_is_text", F.coalesce(
-                F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.entities.urls[0].expanded_url", "variant"))
-                == F.lit("STRING"), F.lit(False))))
+    value = F.col(value_col)
+    parsed = computed_once(df, "_raw_doc", J.parse_payload(value))
+    obj = J.is_json_object(value, F.col("_raw_doc"))
+    checked = computed_once(parsed, "_checked", F.struct(F.when(obj, F.col("_raw_doc")).alias("_doc"),
+                                                           obj.alias("is_object")))
+    checked = checked.select(*df.columns, "_checked.*")
+    doc = F.col("_doc")
+    first_kind = F.schema_of_variant(F.try_variant_get(doc, "$.entities.urls[0].expanded_url", "variant"))
+    fields = F.struct(
+        J.get_integer(doc, "$.id").alias("tweet_id"),
+        J.get_string(doc, "$.created_at").alias("created_at"),
+        J.get_string(doc, "$.text").alias("text"),
+        J.get_string(doc, "$.source").alias("source"),
+        J.get_string(doc, "$.user.screen_name").alias("screen_name"),
+        J.get_string(doc, "$.user.name").alias("user_name"),
+        J.link_list(doc, "$.entities.urls").alias("urls"),
+        F.coalesce(first_kind == F.lit("STRING"), F.lit(False)).alias("first_url_is_text"))
+    return computed_once(checked, "_fields", fields).select(*df.columns, "_doc", "is_object", "_fields.*")
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

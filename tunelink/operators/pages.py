@@ -58,7 +58,8 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
 
 def with_meta(pages: DataFrame) -> DataFrame:
     """Add the array of real meta property tags of each page (extracted once per page)."""
-    return pages.withColumn("meta", H.meta_properties(F.col("html")))
+    from tunelink.operators.feed import computed_once
+    return computed_once(pages, "meta", H.meta_properties(F.col("html")))
 
 
 def meta_tag_lookup(latest: DataFrame, prop: str = "og:title") -> DataFrame:

@@ -27,13 +27,15 @@ STATUS_COLUMNS = ("status", "reason")
 
 def post_share_fields(parsed: DataFrame) -> DataFrame:
     """Add the post-side share fields to parsed posts (see ``feed.with_payload_fields``)."""
-    return (parsed
-            .withColumn("spotify_url", F.get(F.col("urls"), 0))
-            .withColumn("name", F.col("user_name"))
-            .withColumn("sources", clean_label(F.col("source")))
-            .withColumn("complete", F.col("created_at").isNotNull() & F.col("source").isNotNull()
-                        & F.col("user_name").isNotNull() & F.col("screen_name").isNotNull())
-            .withColumn("is_retweet", J.is_object_at(F.col("_doc"), "$.retweeted_status")))
+    complete = (F.col("created_at").isNotNull() & F.col("source").isNotNull()
+                & F.col("user_name").isNotNull() & F.col("screen_name").isNotNull())
+    return parsed.select(
+        "*",
+        F.get(F.col("urls"), 0).alias("spotify_url"),
+        F.col("user_name").alias("name"),
+        clean_label(F.col("source")).alias("sources"),
+        complete.alias("complete"),
+        J.is_object_at(F.col("_doc"), "$.retweeted_status").alias("is_retweet"))
 
 
 ENRICH_INPUT_COLUMNS = ["is_object", "first_url_is_text", *TWEET_SHARE_COLUMNS, "complete", "is_retweet"]
@@ -55,7 +57,7 @@ def enrich(records: DataFrame, metadata: DataFrame, spread_cols: list[str],
     """
     lookup = F.when(F.col("is_object") & F.col("first_url_is_text") & L.is_http_link(F.col("spotify_url")),
                     F.col("spotify_url"))
-    probe = records.withColumn("_lookup", lookup)
+    probe = records.select("*", lookup.alias("_lookup"))
     pages = metadata.select(F.col("url").alias("_lookup"), F.lit(True).alias("_found"),
                             *[F.col(c).alias(f"_page_{c}") for c in PAGE_SHARE_COLUMNS])
     hot = hot_links.select(F.col("spotify_url").alias("_lookup")) if hot_links is not None else None
@@ -72,7 +74,7 @@ def enrich(records: DataFrame, metadata: DataFrame, spread_cols: list[str],
         .when(~F.coalesce(F.col("complete"), F.lit(False)), F.array(F.lit("empty"), F.lit("bad_tweet")))
         .when(~found, F.array(F.lit("tweet_only"), F.lit("fetch_failed")))
         .otherwise(F.array(F.lit("full"), F.lit(None).cast("string"))))
-    joined = joined.withColumn("_sr", status_reason)
+    joined = joined.select("*", status_reason.alias("_sr"))
     status = F.col("_sr")[0]
     share_cols: list[Column] = []
     for c in SHARE_COLUMNS:

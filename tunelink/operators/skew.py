@@ -52,7 +52,7 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, spread_cols: list[s
     """
     right_cols = [c for c in right.columns if c != key]
     spread = F.concat(F.lit(_NO_MATCH_PREFIX), F.xxhash64(*[F.col(c) for c in spread_cols]).cast("string"))
-    probe = left.withColumn("_join_key", F.coalesce(F.col(key), spread))
+    probe = left.select("*", F.coalesce(F.col(key), spread).alias("_join_key"))
     lookup = right.withColumnRenamed(key, "_join_key")
     if hot is None:
         joined = probe.join(lookup, "_join_key", "left")

@@ -11,17 +11,17 @@ from tunelink.operators import graph as GR
 from tunelink.operators import sketches as SK
 from tunelink.operators.shares import with_created_ts, with_item
 from tunelink.plans.batch import archive_rows
-from tunelink.sources.tables import read_feed
+from tunelink.sources.tables import read_feed_spread
 
 
 def delivery_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    delays = FD.delivery_delays(read_feed(spark, data_dir))
+    delays = FD.delivery_delays(read_feed_spread(spark, data_dir))
     out = SK.exact_percentiles(delays, "day", "delay")
     return out.select("day", "records", "p50", "p90", "p99", F.col("max_value").alias("max_delay"))
 
 
 def approx_delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    delays = FD.delivery_delays(read_feed(spark, data_dir))
+    delays = FD.delivery_delays(read_feed_spread(spark, data_dir))
     out = SK.approx_percentiles(delays, "day", "delay")
     return out.select("day", "records", "p50", "p90", "p99", F.col("max_value").alias("max_delay"))
 

@@ -8,30 +8,30 @@ from tunelink.operators import archive as AR
 from tunelink.operators import pages as PG
 from tunelink.operators import shares as SH
 from tunelink.session import run_folder
-from tunelink.sources.tables import read_archive, read_pages
+from tunelink.sources.tables import read_archive_spread, read_pages_spread
 from tunelink.streaming.jobs import ArchiveOutputs, write_archive_outputs
 from tunelink.plans.streams import ARCHIVE_COLUMNS
 
 
 def archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AR.archive_schema(read_archive(spark, data_dir))
+    return AR.archive_schema(read_archive_spread(spark, data_dir))
 
 
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return AR.archive_quarantine(read_archive(spark, data_dir))
+    return AR.archive_quarantine(read_archive_spread(spark, data_dir))
 
 
 def archive_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the archive into a new folder (the stored archive is left as it is) and return it."""
     folder = f"{run_folder(spark, 'archive_dedup')}/compacted"
-    AR.archive_dedup(read_archive(spark, data_dir)).write.mode("errorifexists").parquet(folder)
+    AR.archive_dedup(read_archive_spread(spark, data_dir)).write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 
 def backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song, playlist and album rows rebuilt from every stored archive line."""
-    metadata = PG.page_metadata(PG.latest_page_per_url(read_pages(spark, data_dir)))
-    enriched = SH.enrich(AR.backfill_inputs(read_archive(spark, data_dir)), metadata, AR.ARCHIVE_KEY)
+    metadata = PG.page_metadata(PG.latest_page_per_url(read_pages_spread(spark, data_dir)))
+    enriched = SH.enrich(AR.backfill_inputs(read_archive_spread(spark, data_dir)), metadata, AR.ARCHIVE_KEY)
     return SH.category_rows(enriched)
 
 

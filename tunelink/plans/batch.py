@@ -16,15 +16,15 @@ from tunelink.operators import feed as FD
 from tunelink.operators import metrics as M
 from tunelink.operators import pages as PG
 from tunelink.operators import shares as SH
-from tunelink.sources.tables import read_feed, read_pages
+from tunelink.sources.tables import read_feed_spread, read_pages_spread
 
 # ---------------------------------------------------------------- shared plans
 
 
 def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record kept for the share topic, enriched with its page (internal columns kept)."""
-    inputs = SH.kept_share_inputs(FD.parse_feed(read_feed(spark, data_dir)))
-    metadata = PG.page_metadata(PG.latest_page_per_url(read_pages(spark, data_dir)))
+    inputs = SH.kept_share_inputs(FD.parse_feed(read_feed_spread(spark, data_dir)))
+    metadata = PG.page_metadata(PG.latest_page_per_url(read_pages_spread(spark, data_dir)))
     return SH.enrich(inputs, metadata, FD.RECORD_KEY)
 
 
@@ -34,7 +34,7 @@ def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.parse_tweets(read_feed(spark, data_dir))
+    return FD.parse_tweets(read_feed_spread(spark, data_dir))
 
 
 def _tweet_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def _tweet_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.feed_records(read_feed(spark, data_dir)).select("feed_partition", "feed_offset", "value")
+    return FD.feed_records(read_feed_spread(spark, data_dir)).select("feed_partition", "feed_offset", "value")
 
 
 def parse_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def parse_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.feed_quarantine(read_feed(spark, data_dir))
+    return FD.feed_quarantine(read_feed_spread(spark, data_dir))
 
 
 def clean_source_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,31 +81,31 @@ def spotify_link_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.feed_ingest_batch(read_feed(spark, data_dir))
+    return FD.feed_ingest_batch(read_feed_spread(spark, data_dir))
 
 
 def missed_music_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.missed_music_links(read_feed(spark, data_dir))
+    return FD.missed_music_links(read_feed_spread(spark, data_dir))
 
 
 def term_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.term_match_counts(read_feed(spark, data_dir))
+    return FD.term_match_counts(read_feed_spread(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.late_arrivals(read_feed(spark, data_dir))
+    return FD.late_arrivals(read_feed_spread(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.duplicate_deliveries(read_feed(spark, data_dir))
+    return FD.duplicate_deliveries(read_feed_spread(spark, data_dir))
 
 
 def user_renames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.user_renames(read_feed(spark, data_dir))
+    return FD.user_renames(read_feed_spread(spark, data_dir))
 
 
 def canonical_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = SH.kept_share_inputs(FD.parse_feed(read_feed(spark, data_dir)))
+    kept = SH.kept_share_inputs(FD.parse_feed(read_feed_spread(spark, data_dir)))
     return M.canonical_links(kept)
 
 
@@ -113,19 +113,19 @@ def canonical_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.latest_page_per_url(read_pages(spark, data_dir))
+    return PG.latest_page_per_url(read_pages_spread(spark, data_dir))
 
 
 def meta_tag_lookup(spark: SparkSession, data_dir: str, prop: str = "og:title") -> DataFrame:
-    return PG.meta_tag_lookup(PG.latest_page_per_url(read_pages(spark, data_dir)), prop)
+    return PG.meta_tag_lookup(PG.latest_page_per_url(read_pages_spread(spark, data_dir)), prop)
 
 
 def meta_tags_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.meta_tags_all(PG.latest_page_per_url(read_pages(spark, data_dir)))
+    return PG.meta_tags_all(PG.latest_page_per_url(read_pages_spread(spark, data_dir)))
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.page_metadata(PG.latest_page_per_url(read_pages(spark, data_dir)))
+    return PG.page_metadata(PG.latest_page_per_url(read_pages_spread(spark, data_dir)))
 
 
 def page_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,16 +133,16 @@ def page_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.fetch_health(read_pages(spark, data_dir))
+    return PG.fetch_health(read_pages_spread(spark, data_dir))
 
 
 def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.page_changes(read_pages(spark, data_dir))
+    return PG.page_changes(read_pages_spread(spark, data_dir))
 
 
 def fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = SH.kept_share_inputs(FD.parse_feed(read_feed(spark, data_dir)))
-    return PG.fetch_worklist(kept, read_pages(spark, data_dir))
+    kept = SH.kept_share_inputs(FD.parse_feed(read_feed_spread(spark, data_dir)))
+    return PG.fetch_worklist(kept, read_pages_spread(spark, data_dir))
 
 
 # ---------------------------------------------------------------- shares
@@ -233,5 +233,5 @@ def new_sharers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_variants_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = PG.latest_page_per_url(read_pages(spark, data_dir)).select("url")
+    latest = PG.latest_page_per_url(read_pages_spread(spark, data_dir)).select("url")
     return M.link_variants_per_item(enriched_feed(spark, data_dir), latest)

@@ -23,7 +23,7 @@ from tunelink.operators import feed as FD
 from tunelink.operators import pages as PG
 from tunelink.operators import shares as SH
 from tunelink.session import run_folder, ship_package
-from tunelink.sources.tables import PAGES_SCHEMA, read_feed, read_pages
+from tunelink.sources.tables import PAGES_SCHEMA, read_feed_spread, read_pages_spread
 
 # A transport takes a link and returns (http_status or None, body or None, error or None).
 Transport = Callable[[str], tuple]
@@ -99,8 +99,8 @@ def fetch_pages(urls: DataFrame, transport: Transport, tasks: int | None = None,
 def fetch_worklist_pages(spark: SparkSession, data_dir: str, transport: Transport,
                          log_folder: str | None = None) -> DataFrame:
     """Fetch every link on the worklist once and append the attempts to a fetch log folder."""
-    kept = SH.kept_share_inputs(FD.parse_feed(read_feed(spark, data_dir)))
-    worklist = PG.fetch_worklist(kept, read_pages(spark, data_dir))
+    kept = SH.kept_share_inputs(FD.parse_feed(read_feed_spread(spark, data_dir)))
+    worklist = PG.fetch_worklist(kept, read_pages_spread(spark, data_dir))
     folder = log_folder or f"{run_folder(spark, 'fetch_pages')}/link_pages"
     fetch_pages(worklist, transport).write.mode("append").parquet(folder)
     return spark.read.parquet(folder)

@@ -40,3 +40,31 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archived_tweets")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a scan that has fewer partitions than the cluster has cores.
+
+    Stored inputs with few row groups scan as few tasks, and everything after
+    the scan (JSON and HTML parsing) would run on them. Partitioning on the
+    record key also satisfies the later record de-duplication, so it adds no
+    shuffle there. A scan that already has enough splits is left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
+
+
+def read_feed_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed, partitioned by record key when its scan would be too few tasks."""
+    return spread(read_feed(spark, data_dir), "feed_partition", "feed_offset")
+
+
+def read_pages_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch log, partitioned by link when its scan would be too few tasks."""
+    return spread(read_pages(spark, data_dir), "url")
+
+
+def read_archive_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_archive(spark, data_dir))
