@@ -23,10 +23,10 @@ def user_share_bursts(rows: DataFrame, span_seconds: int = 60) -> DataFrame:
     """
     span = span_seconds * T.MICROS_PER_SECOND
     base = rows.select("screen_name", F.unix_micros("created_ts").alias("_t"))
-    base = base.withColumn("_b", F.floor(F.col("_t") / F.lit(span)))
-    own = base.withColumn("_own", F.lit(True))
-    shadow = base.withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(shadow)
+    bucket = F.floor(F.col("_t") / F.lit(span))
+    copies = F.array(F.struct(bucket.alias("_b"), F.lit(True).alias("_own")),
+                     F.struct((bucket - 1).alias("_b"), F.lit(False).alias("_own")))
+    both = base.select("screen_name", "_t", F.inline(copies))
     window = (Window.partitionBy("screen_name", "_b").orderBy("_t").rangeBetween(0, span - 1))
     counted = both.withColumn("_in_window", F.count(F.lit(1)).over(window)).where(F.col("_own"))
     best = F.max(F.struct(F.col("_in_window"), (-F.col("_t")).alias("_neg_t")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.session import checkpoint_root
+from tunelink.session import materialize
 
 
 def share_edges(rows: DataFrame) -> DataFrame:
@@ -22,8 +22,7 @@ def share_edges(rows: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:

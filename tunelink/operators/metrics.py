@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tunelink.functions import times as T
 from tunelink.operators.shares import with_created_ts, with_item
 from tunelink.operators.skew import lookup_join
+from tunelink.session import materialize
 from tunelink.schemas import CATEGORIES
 
 CATEGORY_NAMES = tuple(name for name, _, _ in CATEGORIES)
@@ -50,6 +51,7 @@ def rolling_7day_shares(daily: DataFrame) -> DataFrame:
     ``daily`` has one row per (day, category); its size grows with the number of
     days, not with the feed, so the calendar and the window stay small.
     """
+    daily = materialize(daily.select("day", "category", "shares"))
     bounds = daily.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     calendar = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("day"),
                              F.array(*[F.lit(c) for c in CATEGORY_NAMES]).alias("_cats"))
@@ -76,17 +78,23 @@ def hour_of_day_profile(rows: DataFrame) -> DataFrame:
 
 
 def top_shared_items(rows: DataFrame, limit: int = 100) -> DataFrame:
-    """The ``limit`` most shared items (all link variants of an item counted together)."""
+    """The ``limit`` most shared items (all link variants of an item counted together).
+
+    One aggregation per item gives shares, sharers and a count per category;
+    the item's category is the most frequent one (ties to the alphabetically
+    first), picked among the three fixed categories inside the same pass.
+    """
     items = with_item(rows).where(F.col("canonical_url").isNotNull())
-    per_item = (items.groupBy("canonical_url")
-                .agg(F.count(F.lit(1)).alias("shares"), _users().alias("users"), F.first("item_type").alias("item_type")))
-    top = per_item.orderBy(F.col("shares").desc(), F.col("canonical_url").asc()).limit(limit)
-    per_cat = (items.join(F.broadcast(top.select("canonical_url")), "canonical_url", "left_semi")
-               .groupBy("canonical_url", "category").agg(F.count(F.lit(1)).alias("_n")))
-    best_cat = (per_cat.withColumn("_r", F.row_number().over(
-        Window.partitionBy("canonical_url").orderBy(F.col("_n").desc(), F.col("category").asc())))
-        .where(F.col("_r") == 1).select("canonical_url", "category"))
-    ranked = top.join(best_cat, "canonical_url").withColumn(
+    per_item = items.groupBy("canonical_url").agg(
+        F.count(F.lit(1)).alias("shares"), _users().alias("users"), F.first("item_type").alias("item_type"),
+        *[F.count_if(F.col("category") == c).alias(f"_n_{c}") for c in CATEGORY_NAMES])
+    # Rank categories so that, among equal counts, the alphabetically first one is greatest.
+    order = sorted(CATEGORY_NAMES, reverse=True)
+    best = F.greatest(*[F.struct(F.col(f"_n_{c}").alias("n"), F.lit(order.index(c)).alias("r"), F.lit(c).alias("c"))
+                        for c in CATEGORY_NAMES])
+    top = (per_item.withColumn("category", best["c"])
+           .orderBy(F.col("shares").desc(), F.col("canonical_url").asc()).limit(limit))
+    ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("shares").desc(), F.col("canonical_url").asc())).cast("int"))
     return ranked.select("rank", "canonical_url", "item_type", "category", "shares", "users")
 
@@ -172,7 +180,7 @@ def item_share_velocity(rows: DataFrame) -> DataFrame:
     map-side; each item's start is then looked up with a skew-aware join.
     """
     dated = with_created_ts(with_item(rows)).where(F.col("canonical_url").isNotNull() & F.col("created_ts").isNotNull())
-    per_instant = dated.groupBy("canonical_url", "created_ts").agg(F.count(F.lit(1)).alias("_n"))
+    per_instant = materialize(dated.groupBy("canonical_url", "created_ts").agg(F.count(F.lit(1)).alias("_n")))
     starts = per_instant.groupBy("canonical_url").agg(F.min("created_ts").alias("first_share"))
     joined = lookup_join(per_instant, starts, "canonical_url", ["canonical_url", "created_ts"])
     within = F.unix_micros("created_ts") < F.unix_micros("first_share") + F.lit(T.MICROS_PER_DAY)
@@ -186,7 +194,8 @@ def item_share_velocity(rows: DataFrame) -> DataFrame:
 def new_sharers_by_day(rows: DataFrame) -> DataFrame:
     """Per UTC day: active sharers, first-time sharers and the running total of sharers."""
     dated = with_created_ts(rows).where(F.col("screen_name").isNotNull() & F.col("created_ts").isNotNull())
-    user_days = dated.groupBy("screen_name", T.utc_day(F.col("created_ts")).alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    user_days = materialize(dated.groupBy("screen_name", T.utc_day(F.col("created_ts")).alias("day"))
+                            .agg(F.count(F.lit(1)).alias("_n")))
     first_days = user_days.groupBy("screen_name").agg(F.min("day").alias("day"))
     active = user_days.groupBy("day").agg(F.count(F.lit(1)).alias("active_users"))
     new = first_days.groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelink.session import ship_package
+from tunelink.session import materialize, ship_package
 
 # -------------------------------------------------------------- percentiles
 
@@ -56,6 +56,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, ps=(0.5, 0.9, 0.99)
     A bracket that misses its target rank (which the summary's error bound
     rules out) is widened to the whole group, so the answer is always exact.
     """
+    df = materialize(df.select(group, value))
     eps = 3.0 / accuracy
     probes = []
     for p in ps:

@@ -109,3 +109,14 @@ def ship_package(spark: SparkSession) -> None:
         os.replace(tmp, target)
     sc.addPyFile(target)
     spark.conf.set(key, f"{sc.applicationId}:{tag}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored copy.
+
+    Used where a reduced intermediate table feeds several consumers: without it
+    each consumer would recompute everything upstream (parsing the feed again).
+    A reliable checkpoint also survives the loss of the executors that made it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -100,14 +100,15 @@ class ArchiveOutputs:
     fail_on: tuple[str, ...] = ()
 
 
-def enrich_topic_batch(batch: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Enrich one batch of topic records (one row per record)."""
-    inputs = SH.kept_share_inputs(FD.parse_feed(batch))
+def enrich_topic_batch(batch: DataFrame, metadata: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Enrich one batch of topic records (one row per record, repeated deliveries collapsed)."""
+    inputs = SH.kept_share_inputs(FD.parse_feed(batch), extra=("value",) if keep_payload else ())
     return SH.enrich(inputs, metadata, FD.RECORD_KEY)
 
 
 def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs: ArchiveOutputs, batch_id: int,
-                          on_error: str = "raise") -> list[tuple[int, str, int, str | None]]:
+                          on_error: str = "raise", counts: dict[str, int] | None = None
+                          ) -> list[tuple[int, str, int, str | None]]:
     """Write one batch to every archive output and report (batch, output, rows, error).
 
     ``payloads`` (column ``value``) go to the raw output, ``rows`` (category rows)
@@ -115,10 +116,12 @@ def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs:
     no rows are skipped; a failing output does not stop the others. With
     ``on_error="raise"`` the batch fails after every output was attempted, so
     the stream redoes it; with ``"continue"`` the failure is only reported.
+    ``counts`` (rows per output, as from ``sink_row_counts``) saves recounting.
     """
     spark = rows.sparkSession
-    rows = rows.persist()
-    counts = {r["category"]: r["n"] for r in rows.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts is None:
+        counts = {r["category"]: r["n"] for r in rows.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
+        counts["raw_json"] = payloads.count() if payloads is not None else 0
     report: list[tuple[int, str, int, str | None]] = []
 
     def attempt(name: str, n: int, action: Callable[[], None]) -> None:
@@ -133,20 +136,18 @@ def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs:
             log.warning("archive batch %s: output %s failed: %s", batch_id, name, exc)
             report.append((batch_id, name, 0, f"{type(exc).__name__}: {exc}"[:1000]))
 
-    try:
-        if payloads is not None:
-            attempt("raw_json", payloads.count(), lambda: O.write_raw_json(payloads, outputs.raw, batch_id))
-        attempt("curated", sum(counts.values()), lambda: O.write_parquet(rows, outputs.curated, batch_id))
-        for name, _, _ in CATEGORIES:
-            cat_rows = rows.where(F.col("category") == name).select(*category_columns(name))
-            n = counts.get(name, 0)
-            attempt(f"{name}_csv", n, lambda r=cat_rows, c=name: O.write_category_csv(r, f"{outputs.csv}/{c}", batch_id))
-            if name in outputs.jdbc:
-                attempt(f"{name}_db", n, lambda r=cat_rows, c=name: outputs.jdbc[c].append(r))
-        report_df = spark.createDataFrame(report, "batch_id BIGINT, output STRING, rows BIGINT, error STRING")
-        O.write_parquet(report_df, outputs.report, batch_id)
-    finally:
-        rows.unpersist()
+    if payloads is not None:
+        attempt("raw_json", counts.get("raw_json", 0), lambda: O.write_raw_json(payloads, outputs.raw, batch_id))
+    total = sum(counts.get(name, 0) for name, _, _ in CATEGORIES)
+    attempt("curated", total, lambda: O.write_parquet(rows, outputs.curated, batch_id))
+    for name, _, _ in CATEGORIES:
+        cat_rows = rows.where(F.col("category") == name).select(*category_columns(name))
+        n = counts.get(name, 0)
+        attempt(f"{name}_csv", n, lambda r=cat_rows, c=name: O.write_category_csv(r, f"{outputs.csv}/{c}", batch_id))
+        if name in outputs.jdbc:
+            attempt(f"{name}_db", n, lambda r=cat_rows, c=name: outputs.jdbc[c].append(r))
+    report_df = spark.createDataFrame(report, "batch_id BIGINT, output STRING, rows BIGINT, error STRING")
+    O.write_parquet(report_df, outputs.report, batch_id)
     failed = [r for r in report if r[3] is not None]
     if failed and on_error == "raise":
         raise RuntimeError(f"archive batch {batch_id}: {len(failed)} output(s) failed: "
@@ -156,17 +157,24 @@ def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs:
 
 def archive_batch_writer(metadata: DataFrame, outputs: ArchiveOutputs, on_error: str = "raise"
                          ) -> Callable[[DataFrame, int], None]:
-    """The per-batch function of the archive job (for ``foreachBatch``)."""
+    """The per-batch function of the archive job (for ``foreachBatch``).
+
+    The batch is enriched once and kept in memory; one aggregate gives the row
+    count of every output, which skips an empty batch and empty outputs.
+    """
+    from tunelink.operators.metrics import sink_row_counts
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(FD.RECORD_KEY).persist()
+        enriched = enrich_topic_batch(batch, metadata, keep_payload=True).persist()
         try:
-            if records.isEmpty():
+            counts = {r["target"]: r["rows"] for r in sink_row_counts(enriched).collect()}
+            if counts.get("raw_json", 0) == 0:
                 return
-            rows = SH.category_rows(enrich_topic_batch(records, metadata), extra=("feed_partition", "feed_offset"))
-            write_archive_outputs(records, rows, outputs, batch_id, on_error)
+            counts.update({name: counts.get(f"{name}_csv", 0) for name, _, _ in CATEGORIES})
+            rows = SH.category_rows(enriched, extra=("feed_partition", "feed_offset"))
+            write_archive_outputs(enriched.select("value"), rows, outputs, batch_id, on_error, counts)
         finally:
-            records.unpersist()
+            enriched.unpersist()
 
     return process
 
