@@ -1,8 +1,194 @@
 """Reference SQL (DuckDB) stating independently what some queries return.
 
 Each statement runs over views named after the stored tables (``tweet_feed``,
-``link_pages``, ``archived_tweets``). The tests compare the Spark queries with
-these statements on small stored scales.
+``link_pages``, ``archived_tweets``). Timestamps are returned as UTC without a
+zone. The tests compare the Spark queries with these statements.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# One row per delivered record, with the JSON fields the feed queries read.
+_RECORDS = r"""
+records AS (
+    SELECT DISTINCT feed_partition, feed_offset, timezone('UTC', received_at) AS received_at, value FROM tweet_feed
+),
+valid AS (
+    SELECT *, CASE WHEN json_valid(value) THEN value END AS json_text FROM records
+),
+objects AS (
+    SELECT *, coalesce(json_type(json_text) = 'OBJECT', false) AS is_object,
+        CASE WHEN json_type(json_text) = 'OBJECT' THEN json_text END AS doc
+    FROM valid
+),
+posts AS (
+    SELECT feed_partition, feed_offset, received_at, value,
+        CASE WHEN json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(doc, '$.id') AS BIGINT) END AS tweet_id,
+        json_extract_string(doc, '$.created_at') AS created_at,
+        json_extract_string(doc, '$.text') AS text,
+        json_extract_string(doc, '$.user.screen_name') AS screen_name,
+        CASE WHEN json_type(doc, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(doc, '$.user.id') AS BIGINT) END AS user_id,
+        CASE WHEN json_type(doc, '$.entities.urls') = 'ARRAY'
+             THEN list_transform(from_json(json_extract(doc, '$.entities.urls'), '["JSON"]'),
+                                 lambda e: json_extract_string(e, '$.expanded_url')) END AS urls
+    FROM objects WHERE is_object
+),
+timed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}')
+             THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S +0000 %Y') END AS created_ts
+    FROM posts
+)"""
+
+FEED_RECORDS_SQL = """
+SELECT DISTINCT feed_partition, feed_offset, value FROM tweet_feed
+"""
+
+FEED_QUARANTINE_SQL = "WITH" + _RECORDS + r"""
+SELECT feed_partition, feed_offset, received_at,
+    CASE WHEN NOT is_object THEN 'not_json'
+         WHEN json_exists(doc, '$.delete') THEN 'delete_notice'
+         WHEN json_exists(doc, '$.limit') THEN 'limit_notice'
+         WHEN json_type(doc, '$.entities.urls') IS DISTINCT FROM 'ARRAY' THEN 'no_urls' END AS reason,
+    value
+FROM objects
+WHERE NOT is_object OR json_exists(doc, '$.delete') OR json_exists(doc, '$.limit')
+   OR json_type(doc, '$.entities.urls') IS DISTINCT FROM 'ARRAY'
+"""
+
+HAS_URL_FILTER_SQL = "WITH" + _RECORDS + """
+SELECT feed_partition, feed_offset, CAST(len(urls) AS INTEGER) AS url_count FROM posts WHERE len(urls) > 0
+"""
+
+_TERMS = r"""
+terms AS (
+    SELECT *,
+        list_sort(list_filter(['spotify', 'twitterapi'], lambda t:
+            regexp_matches(lower(coalesce(text, '')), '(^|[^a-z0-9])' || t || '($|[^a-z0-9])')
+            OR len(list_filter(coalesce(urls, []), lambda u: u IS NOT NULL
+                               AND regexp_matches(lower(u), '(^|[^a-z0-9])' || t || '($|[^a-z0-9])'))) > 0)) AS matched_terms,
+        coalesce(len(urls) > 0 AND regexp_matches(urls[1], '(^|[^A-Za-z0-9_])open.spotify.com($|[^A-Za-z0-9_])'), false) AS first_link_ok
+    FROM posts
+)"""
+
+TRACK_TERMS_FILTER_SQL = "WITH" + _RECORDS + "," + _TERMS + """
+SELECT feed_partition, feed_offset, matched_terms FROM terms WHERE len(matched_terms) > 0
+"""
+
+SPOTIFY_LINK_FILTER_SQL = "WITH" + _RECORDS + "," + _TERMS + """
+SELECT feed_partition, feed_offset, urls[1] AS spotify_url FROM terms WHERE first_link_ok
+"""
+
+FEED_INGEST_SQL = "WITH" + _RECORDS + "," + _TERMS + """
+SELECT feed_partition, feed_offset, value FROM terms WHERE len(matched_terms) > 0 AND first_link_ok
+"""
+
+TERM_MATCH_COUNTS_SQL = "WITH" + _RECORDS + "," + _TERMS + """
+SELECT term, CAST(received_at AS DATE) AS day, count(*) AS records,
+    count(*) FILTER (WHERE first_link_ok) AS with_music_link
+FROM (SELECT unnest(matched_terms) AS term, received_at, first_link_ok FROM terms)
+GROUP BY term, day
+"""
+
+LATE_ARRIVALS_SQL = "WITH" + _RECORDS + """
+SELECT feed_partition, feed_offset, tweet_id, created_ts, received_at,
+    (epoch_us(received_at) - epoch_us(created_ts)) / 1e6 AS delay_seconds
+FROM timed
+WHERE created_ts IS NOT NULL AND epoch_us(received_at) - epoch_us(created_ts) > 600000000
+"""
+
+DELIVERY_LAG_BY_DAY_SQL = "WITH" + _RECORDS + """,
+delays AS (
+    SELECT CAST(created_ts AS DATE) AS day, (epoch_us(received_at) - epoch_us(created_ts)) / 1e6 AS delay
+    FROM timed WHERE created_ts IS NOT NULL
+),
+ranked AS (
+    SELECT day, delay, row_number() OVER (PARTITION BY day ORDER BY delay) AS rn, count(*) OVER (PARTITION BY day) AS n
+    FROM delays
+)
+SELECT day, max(n) AS records,
+    max(delay) FILTER (WHERE rn = (50 * n + 99) // 100) AS p50,
+    max(delay) FILTER (WHERE rn = (90 * n + 99) // 100) AS p90,
+    max(delay) FILTER (WHERE rn = (99 * n + 99) // 100) AS p99,
+    max(delay) AS max_delay
+FROM ranked GROUP BY day
+"""
+
+DUPLICATE_DELIVERIES_SQL = "WITH" + _RECORDS + """
+SELECT tweet_id, count(*) AS records, min(received_at) AS first_received, max(received_at) AS last_received,
+    count(DISTINCT value) AS distinct_payloads
+FROM posts WHERE tweet_id IS NOT NULL GROUP BY tweet_id HAVING count(*) >= 2
+"""
+
+USER_RENAMES_SQL = "WITH" + _RECORDS + """
+SELECT user_id, list_sort(list(DISTINCT screen_name)) AS screen_names, count(*) AS records
+FROM posts WHERE user_id IS NOT NULL AND screen_name IS NOT NULL
+GROUP BY user_id HAVING count(DISTINCT screen_name) >= 2
+"""
+
+_ATTEMPTS = """
+attempts AS (
+    SELECT DISTINCT fetch_id, url, timezone('UTC', fetched_at) AS fetched_at, http_status, html,
+        coalesce(http_status = 200 AND html IS NOT NULL, false) AS ok
+    FROM link_pages
+)"""
+
+LATEST_PAGE_PER_URL_SQL = "WITH" + _ATTEMPTS + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM attempts WHERE ok
+),
+counts AS (SELECT url, count(*) AS attempts, count(*) FILTER (WHERE NOT ok) AS failures FROM attempts GROUP BY url)
+SELECT r.url, r.fetch_id, r.fetched_at, r.html, c.attempts, c.failures
+FROM ranked r JOIN counts c USING (url) WHERE r.rn = 1
+"""
+
+FETCH_HEALTH_SQL = "WITH" + _ATTEMPTS + """
+SELECT CAST(fetched_at AS DATE) AS day,
+    CASE WHEN ok THEN 'success' WHEN http_status IS NULL THEN 'no_response' ELSE 'http_error' END AS outcome,
+    count(*) AS attempts, count(DISTINCT url) AS urls
+FROM attempts GROUP BY ALL
+"""
+
+ARCHIVE_DEDUP_SQL = """
+WITH lines AS (SELECT timezone('UTC', batch_time) AS batch_time, file_name, value FROM archived_tweets),
+firsts AS (SELECT value, min(batch_time) AS first_batch, count(*) AS copies FROM lines GROUP BY value)
+SELECT f.value, f.first_batch,
+    (SELECT min(l.file_name) FROM lines l WHERE l.value = f.value AND l.batch_time = f.first_batch) AS first_file,
+    f.copies
+FROM firsts f
+"""
+
+ARCHIVE_QUARANTINE_SQL = r"""
+WITH valid AS (
+    SELECT timezone('UTC', batch_time) AS batch_time, file_name, value,
+        CASE WHEN json_valid(value) THEN value END AS json_text
+    FROM archived_tweets
+),
+lines AS (
+    SELECT *, CASE WHEN json_type(json_text) = 'OBJECT' THEN json_text END AS doc FROM valid
+),
+flagged AS (
+    SELECT *, CASE WHEN doc IS NULL THEN 'not_json'
+                   WHEN json_exists(doc, '$._corrupt_record') THEN 'corrupt_record'
+                   WHEN json_type(doc, '$.entities.urls') IS DISTINCT FROM 'ARRAY' THEN 'no_urls' END AS reason
+    FROM lines
+)
+SELECT batch_time, file_name, reason,
+    CASE WHEN reason = 'corrupt_record' THEN json_extract_string(doc, '$._corrupt_record') END AS corrupt_text, value
+FROM flagged WHERE reason IS NOT NULL
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "feed_records": FEED_RECORDS_SQL,
+    "feed_quarantine": FEED_QUARANTINE_SQL,
+    "has_url_filter": HAS_URL_FILTER_SQL,
+    "track_terms_filter": TRACK_TERMS_FILTER_SQL,
+    "spotify_link_filter": SPOTIFY_LINK_FILTER_SQL,
+    "feed_ingest": FEED_INGEST_SQL,
+    "term_match_counts": TERM_MATCH_COUNTS_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "delivery_lag_by_day": DELIVERY_LAG_BY_DAY_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "user_renames": USER_RENAMES_SQL,
+    "latest_page_per_url": LATEST_PAGE_PER_URL_SQL,
+    "fetch_health": FETCH_HEALTH_SQL,
+    "archive_dedup": ARCHIVE_DEDUP_SQL,
+    "archive_quarantine": ARCHIVE_QUARANTINE_SQL,
+}
