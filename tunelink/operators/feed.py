@@ -206,13 +206,11 @@ def delivery_delays(feed: DataFrame) -> DataFrame:
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Posts carried by two or more records, with arrival span and payload variants.
 
-    A record always carries the same post, so one shuffle on ``tweet_id`` serves
-    the record de-duplication and both aggregations.
+    Each step is a grouped aggregation with map-side partial aggregation, so a
+    post delivered very many times is collapsed before it is shuffled.
     """
     parsed = parse_feed(feed).where(F.col("is_object") & F.col("tweet_id").isNotNull())
-    rows = (parsed.select(*RECORD_KEY, "tweet_id", "received_at", "value")
-            .repartition("tweet_id")
-            .dropDuplicates(["tweet_id", *RECORD_KEY]))
+    rows = distinct_records(parsed.select(*RECORD_KEY, "tweet_id", "received_at", "value"))
     per_payload = (rows.groupBy("tweet_id", "value")
                    .agg(F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"),
                         F.max("received_at").alias("_last")))

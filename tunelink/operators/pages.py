@@ -40,12 +40,12 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """One row per link with a successful fetch: the latest success and attempt counts.
 
     The latest success is the one with the greatest ``fetched_at``, ties to the
-    larger ``fetch_id``. Pages are grouped by link once: both aggregation steps
-    run on the same partitioning, so the page bodies are shuffled once.
+    larger ``fetch_id``. Both steps are grouped aggregations with map-side
+    partial aggregation: repeated log rows collapse before the first shuffle,
+    and a link fetched very often sends one candidate page per partition.
     """
     attempts = (pages.select("url", "fetch_id", "fetched_at", fetch_succeeded().alias("ok"),
                              F.when(fetch_succeeded(), F.col("html")).alias("html"))
-                .repartition("url")
                 .groupBy("url", "fetch_id")
                 .agg(F.max("ok").alias("ok"), F.max("fetched_at").alias("fetched_at"), F.max("html").alias("html")))
     best = F.max(F.when(F.col("ok"), F.struct("fetched_at", "fetch_id", "html")))
@@ -117,9 +117,8 @@ def fetch_health(pages: DataFrame) -> DataFrame:
 def page_changes(pages: DataFrame) -> DataFrame:
     """Links whose title, type or description differ between first and latest success."""
     ok = (pages.where(fetch_succeeded())
-          .select("url", "fetch_id", "fetched_at", "html")
-          .repartition("url")
-          .dropDuplicates(["url", "fetch_id"]))
+          .groupBy("url", "fetch_id")
+          .agg(F.max("fetched_at").alias("fetched_at"), F.max("html").alias("html")))
     page = F.struct("fetched_at", "fetch_id", "html")
     per_url = (ok.groupBy("url")
                .agg(F.count(F.lit(1)).alias("successes"), F.min(page).alias("_first"), F.max(page).alias("_last"))
