@@ -53,3 +53,29 @@ def backfill_inputs(archive: DataFrame) -> DataFrame:
     """
     parsed = post_share_fields(with_payload_fields(archive.withColumn("_line_hash", F.xxhash64("value"))))
     return parsed.select("batch_time", "file_name", "_line_hash", "value", *ENRICH_INPUT_COLUMNS)
+
+
+def json_table(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Lines of JSON loaded as a typed table whose schema is the union of all lines' fields.
+
+    The union schema is inferred in one distributed aggregation
+    (``schema_of_variant_agg``); only the schema text reaches the driver. Each
+    line is then read with that schema; lines that are not JSON objects give a
+    row of nulls, and the text of the line is kept in ``_line``.
+    """
+    doc = J.parse_payload(F.col(value_col))
+    schema = lines.select(doc.alias("_doc")).where(F.col("_doc").isNotNull()).agg(
+        F.schema_of_variant_agg("_doc").alias("s")).first()["s"]
+    if not schema or not schema.startswith("OBJECT<"):
+        return lines.select(F.col(value_col).alias("_line"))
+    typed = F.try_variant_get(doc, "$", _spark_type(schema))
+    return lines.select(F.col(value_col).alias("_line"), typed.alias("_row")).select("_line", "_row.*")
+
+
+def _spark_type(variant_schema: str) -> str:
+    """Turn a VARIANT schema text (``OBJECT<a: BIGINT, ...>``) into a Spark type string."""
+    import re
+
+    text = variant_schema.replace("OBJECT<", "STRUCT<")
+    text = re.sub(r"\b(VARIANT|VOID)\b", "STRING", text)
+    return re.sub(r"(?<=[<,]) ?([^:<>,`]+): ", lambda m: f"`{m.group(1).strip()}`: ", text)

@@ -12,6 +12,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelink.session import materialize
+
 HASHED_DIMS = 32
 
 
@@ -53,14 +55,18 @@ def taste_clusters(rows: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
 
 
 def _dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
-    """Number the distinct values of ``col`` 0..n-1 without sending them through one task."""
-    values = df.select(col).distinct()
+    """Number the distinct values of ``col`` 0..n-1 without sending them through one task.
+
+    Values are numbered in sorted order, so every recomputation gives the same
+    numbers; the table is stored once so that ratings and results agree.
+    """
+    values = df.select(col).distinct().orderBy(col)
     indexed = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return values.sparkSession.createDataFrame(indexed, f"{col} string, {id_col} int")
+    return materialize(values.sparkSession.createDataFrame(indexed, f"{col} string, {id_col} int"))
 
 
-def recommend_items(rows: DataFrame, per_user: int = 10, rank: int = 16, max_iter: int = 10,
-                    reg: float = 0.05, alpha: float = 10.0, seed: int = 11) -> DataFrame:
+def recommend_items(rows: DataFrame, per_user: int = 10, rank: int = 8, max_iter: int = 10,
+                    reg: float = 0.1, alpha: float = 1.0, seed: int = 11) -> DataFrame:
     """Up to ``per_user`` items each user has not shared, from implicit-feedback ALS.
 
     Users are grouped by how many items they already shared (powers of two);
@@ -72,7 +78,8 @@ def recommend_items(rows: DataFrame, per_user: int = 10, rank: int = 16, max_ite
     users = _dense_ids(edges, "screen_name", "user_id")
     items = _dense_ids(edges, "canonical_url", "item_id")
     ratings = edges.join(users, "screen_name").join(items, "canonical_url").select(
-        "user_id", "item_id", F.col("shares").cast("float").alias("rating")).checkpoint(eager=True)
+        "user_id", "item_id", F.col("shares").cast("float").alias("rating"))
+    ratings = materialize(ratings)
     model = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
                 userCol="user_id", itemCol="item_id", ratingCol="rating", coldStartStrategy="drop").fit(ratings)
     seen = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))

@@ -42,3 +42,8 @@ def archive_backfill(spark: SparkSession, data_dir: str, jdbc: dict | None = Non
                              report=f"{run}/report", jdbc=jdbc or {})
     write_archive_outputs(None, backfill_rows(spark, data_dir), outputs, batch_id=0)
     return spark.read.parquet(f"{outputs.curated}/batch_id=*").select(*ARCHIVE_COLUMNS)
+
+
+def archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw archive as a typed table with the union schema of all stored lines."""
+    return AR.json_table(read_archive_spread(spark, data_dir))
