@@ -192,3 +192,258 @@ ORACLE_SQL: dict[str, str] = {
     "archive_dedup": ARCHIVE_DEDUP_SQL,
     "archive_quarantine": ARCHIVE_QUARANTINE_SQL,
 }
+
+
+# ---------------------------------------------------------------- shares
+#
+# The page and share statements parse HTML with RE2 regular expressions in SQL,
+# independently of the Spark expressions. Helpers below build the repeated parts.
+
+
+def _decode(expr: str) -> str:
+    """SQL that decodes the entity references the share fields use, each once ('&amp;' last)."""
+    out = expr
+    for ref, char in (("&quot;", '"'), ("&#34;", '"'), ("&#39;", "''"), ("&apos;", "''"),
+                      ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        out = f"replace({out}, '{ref}', '{char}')"
+    return out
+
+
+_ATTR = r"""([^\s"'<>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""".replace("'", "''")
+_META = r"""(?i)<meta\s(?:[^>"']|"[^"]*"|'[^']*')*>""".replace("'", "''")
+_NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)"
+
+
+def _meta_list(html: str) -> str:
+    """SQL for the list of {p: property, c: content} of real meta tags, in document order."""
+    names = f"list_transform(regexp_extract_all(t, '{_ATTR}', 1), lambda n: lower(n))"
+    value = (f"concat(regexp_extract_all(t, '{_ATTR}', 2)[i], regexp_extract_all(t, '{_ATTR}', 3)[i],"
+             f" regexp_extract_all(t, '{_ATTR}', 4)[i])")
+    values = f"list_transform(range(1, len(regexp_extract_all(t, '{_ATTR}', 1)) + 1), lambda i: {value})"
+    prop = f"{values}[list_position({names}, 'property')]"
+    content = f"coalesce({values}[list_position({names}, 'content')], '')"
+    tags = f"regexp_extract_all(regexp_replace({html}, '{_NOT_MARKUP}', ' ', 'g'), '{_META}')"
+    return (f"list_filter(list_transform({tags}, lambda t: {{'p': lower({_decode(prop)}), 'c': {_decode(content)}}}),"
+            f" lambda m: m.p IS NOT NULL)")
+
+
+def _lookup(meta: str, prop: str) -> str:
+    return f"list_filter({meta}, lambda m: m.p = '{prop}')[1].c"
+
+
+def _clean_label(src: str) -> str:
+    out = f"regexp_replace({src}, '(?is)<!--.*?(?:-->|\\z)', '', 'g')"
+    out = f"regexp_replace({out}, '(?is)<script\\b.*?(?:</script\\s*>|\\z)', '', 'g')"
+    out = f"regexp_replace({out}, '(?is)<style\\b.*?(?:</style\\s*>|\\z)', '', 'g')"
+    for tag in ("b", "em", "i", "strong", "u"):
+        out = f"regexp_replace({out}, '(?i)<{tag}(?:\\s[^>]*)?>', chr(1) || '{tag}' || chr(2), 'g')"
+        out = f"regexp_replace({out}, '(?i)</{tag}\\s*>', chr(1) || '/{tag}' || chr(2), 'g')"
+    out = f"regexp_replace({out}, '</?[A-Za-z!?][^>]*>', '', 'g')"
+    out = _decode(out)
+    for char, ref in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), (" ", "&nbsp;")):
+        out = f"replace({out}, '{char}', '{ref}')"
+    out = f"replace(replace({out}, chr(1), '<'), chr(2), '>')"
+    return f"trim(regexp_replace({out}, '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g'), ' ')"
+
+
+_PAGES = "WITH" + _ATTEMPTS + f""",
+latest AS (
+    SELECT url, html FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+        FROM attempts WHERE ok) WHERE rn = 1
+),
+metas AS (SELECT url, {_meta_list("html")} AS meta FROM latest),
+page_fields AS (
+    SELECT url,
+        {_lookup("meta", "og:title")} AS full_title,
+        {_lookup("meta", "twitter:title")} AS title,
+        {_lookup("meta", "og:description")} AS description,
+        {_lookup("meta", "twitter:audio:artist_name")} AS artist,
+        {_lookup("meta", "og:type")} AS type,
+        {_lookup("meta", "music:release_date")} AS release_date
+    FROM metas
+),
+page_metadata AS (
+    SELECT url, full_title, title, description, artist, type,
+        CASE WHEN type IN ('music.song', 'music.album') THEN release_date END AS song_release_date,
+        CASE WHEN type = 'music.playlist' THEN nullif(regexp_extract(full_title, '([A-Za-z0-9_]+)\\s+on', 1), '') END
+            AS playlist_created_by
+    FROM page_fields
+)"""
+
+PAGE_METADATA_SQL = _PAGES + """
+SELECT url, full_title, title, description, artist, type, song_release_date, playlist_created_by FROM page_metadata
+"""
+
+META_TAG_LOOKUP_SQL = _PAGES + """
+SELECT url, """ + _lookup("meta", "og:title") + """ AS content FROM metas
+"""
+
+META_TAGS_ALL_SQL = _PAGES + """
+SELECT url, CAST(pos AS INTEGER) AS position, m.p AS property, m.c AS content
+FROM (SELECT url, unnest(meta) AS m, unnest(range(1, len(meta) + 1)) AS pos FROM metas)
+"""
+
+PAGE_TAG_COVERAGE_SQL = _PAGES + """
+SELECT type, count(*) AS pages, count(full_title) AS with_full_title, count(title) AS with_title,
+    count(description) AS with_description, count(artist) AS with_artist,
+    count(song_release_date) AS with_release_date
+FROM page_metadata GROUP BY type
+"""
+
+_SHARES = _PAGES + "," + _RECORDS.replace("records AS", "records AS", 1) + "," + _TERMS + f""",
+kept AS (
+    SELECT t.*, o.doc FROM terms t JOIN objects o USING (feed_partition, feed_offset)
+    WHERE len(t.matched_terms) > 0 AND t.first_link_ok
+),
+tweet AS (
+    SELECT feed_partition, feed_offset, received_at, value,
+        coalesce(json_type(doc, '$.entities.urls[0].expanded_url') = 'VARCHAR', false) AS first_url_is_text,
+        urls[1] AS spotify_url, created_at, screen_name,
+        json_extract_string(doc, '$.user.name') AS name,
+        json_extract_string(doc, '$.source') AS source
+    FROM kept
+),
+joined AS (
+    SELECT t.*, {_clean_label("t.source")} AS sources, p.url IS NOT NULL AS found,
+        p.full_title AS p_full_title, p.title AS p_title, p.description AS p_description, p.artist AS p_artist,
+        p.type AS p_type, p.song_release_date AS p_song_release_date, p.playlist_created_by AS p_playlist_created_by
+    FROM tweet t LEFT JOIN page_metadata p
+      ON p.url = t.spotify_url AND t.first_url_is_text AND regexp_matches(lower(t.spotify_url), '^https?://')
+),
+outcomes AS (
+    SELECT *,
+        CASE WHEN NOT first_url_is_text THEN 'no_url'
+             WHEN NOT regexp_matches(lower(spotify_url), '^https?://') THEN 'bad_url'
+             WHEN found AND p_type IS NULL THEN 'no_type'
+             WHEN found AND p_type = 'music.playlist' AND p_full_title IS NULL THEN 'no_title'
+             WHEN created_at IS NULL OR source IS NULL OR name IS NULL OR screen_name IS NULL THEN 'bad_tweet'
+             WHEN NOT found THEN 'fetch_failed' END AS reason
+    FROM joined
+),
+enriched AS (
+    SELECT feed_partition, feed_offset,
+        CASE WHEN reason IS NULL THEN p_artist END AS artist,
+        CASE WHEN reason IS NULL OR reason = 'fetch_failed' THEN created_at END AS created_at,
+        CASE WHEN reason IS NULL THEN p_description END AS description,
+        CASE WHEN reason IS NULL THEN p_full_title END AS full_title,
+        CASE WHEN reason IS NULL OR reason = 'fetch_failed' THEN name END AS name,
+        CASE WHEN reason IS NULL THEN p_playlist_created_by END AS playlist_created_by,
+        CASE WHEN reason IS NULL OR reason = 'fetch_failed' THEN screen_name END AS screen_name,
+        CASE WHEN reason IS NULL THEN p_song_release_date END AS song_release_date,
+        CASE WHEN reason IS NULL OR reason = 'fetch_failed' THEN sources END AS sources,
+        CASE WHEN reason IS NULL OR reason = 'fetch_failed' THEN spotify_url END AS spotify_url,
+        CASE WHEN reason IS NULL THEN p_title END AS title,
+        CASE WHEN reason IS NULL THEN p_type END AS type,
+        CASE WHEN reason IS NULL THEN 'full' WHEN reason = 'fetch_failed' THEN 'tweet_only' ELSE 'empty' END AS status,
+        reason
+    FROM outcomes
+),
+categories AS (
+    SELECT CASE type WHEN 'music.song' THEN 'song' WHEN 'music.playlist' THEN 'playlist' ELSE 'album' END AS category, *
+    FROM enriched WHERE status = 'full' AND type IN ('music.song', 'music.playlist', 'music.album')
+)"""
+
+ENRICH_SHARES_SQL = _SHARES + """
+SELECT feed_partition, feed_offset, artist, created_at, description, full_title, name, playlist_created_by,
+    screen_name, song_release_date, sources, spotify_url, title, type, status, reason
+FROM enriched
+"""
+
+TWEET_FIELDS_SQL = "WITH" + _RECORDS + f""",
+with_links AS (
+    SELECT p.*, json_extract_string(o.doc, '$.user.name') AS name, json_extract_string(o.doc, '$.source') AS source
+    FROM posts p JOIN objects o USING (feed_partition, feed_offset) WHERE len(p.urls) > 0
+)
+SELECT feed_partition, feed_offset, urls[1] AS spotify_url, created_at, screen_name, name,
+    {_clean_label("source")} AS sources,
+    created_at IS NOT NULL AND source IS NOT NULL AND name IS NOT NULL AND screen_name IS NOT NULL AS complete
+FROM with_links
+"""
+
+CLEAN_SOURCE_LABELS_SQL = "WITH" + _RECORDS + f""",
+labels AS (
+    SELECT json_extract_string(o.doc, '$.source') AS source FROM posts p JOIN objects o USING (feed_partition, feed_offset)
+)
+SELECT source, {_clean_label("source")} AS sources, count(*) AS records FROM labels WHERE source IS NOT NULL GROUP BY source
+"""
+
+
+def _category_table(category: str, dropped: str) -> str:
+    cols = [c for c in ("artist", "created_at", "description", "full_title", "name", "playlist_created_by",
+                        "screen_name", "song_release_date", "sources", "spotify_url", "title", "type") if c != dropped]
+    return _SHARES + f"\nSELECT {', '.join(cols)} FROM categories WHERE category = '{category}'\n"
+
+
+SONG_SHARES_SQL = _category_table("song", "playlist_created_by")
+PLAYLIST_SHARES_SQL = _category_table("playlist", "song_release_date")
+ALBUM_SHARES_SQL = _category_table("album", "playlist_created_by")
+
+SHARE_COUNTS_BY_TYPE_SQL = _SHARES + """
+SELECT type, count(*) AS shares, count(DISTINCT screen_name) AS users FROM categories GROUP BY type
+"""
+
+SHARES_BY_USER_SQL = _SHARES + """
+SELECT screen_name, count(*) FILTER (WHERE category = 'song') AS songs, count(*) FILTER (WHERE category = 'album') AS albums,
+    count(*) FILTER (WHERE category = 'playlist') AS playlists, count(*) AS total
+FROM categories WHERE screen_name IS NOT NULL GROUP BY screen_name
+"""
+
+ENRICHMENT_OUTCOMES_SQL = _SHARES + """
+SELECT status, reason, type, count(*) AS records, count(DISTINCT screen_name) AS users FROM enriched GROUP BY ALL
+"""
+
+CLIENT_SHARE_MIX_SQL = _SHARES + """
+SELECT sources, category, count(*) AS shares, count(DISTINCT screen_name) AS users FROM categories GROUP BY ALL
+"""
+
+RELEASE_YEAR_SHARES_SQL = _SHARES + """
+SELECT CAST(substr(song_release_date, 1, 4) AS INTEGER) AS release_year, type, count(*) AS shares,
+    count(DISTINCT screen_name) AS users
+FROM categories
+WHERE category IN ('song', 'album') AND regexp_full_match(substr(song_release_date, 1, 4), '[0-9]{4}')
+GROUP BY ALL
+"""
+
+SINK_ROW_COUNTS_SQL = _SHARES + """
+SELECT target, rows FROM (
+    SELECT count(*) AS raw_json,
+        count(*) FILTER (WHERE status = 'full' AND type = 'music.song') AS song,
+        count(*) FILTER (WHERE status = 'full' AND type = 'music.playlist') AS playlist,
+        count(*) FILTER (WHERE status = 'full' AND type = 'music.album') AS album
+    FROM enriched)
+CROSS JOIN LATERAL (VALUES ('raw_json', raw_json), ('song_csv', song), ('song_db', song),
+    ('playlist_csv', playlist), ('playlist_db', playlist), ('album_csv', album), ('album_db', album)) AS v(target, rows)
+"""
+
+DAILY_SHARES_BY_TYPE_SQL = _SHARES + r""",
+dated AS (
+    SELECT *, CASE WHEN regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}')
+                   THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S +0000 %Y') END AS ts
+    FROM categories
+)
+SELECT CAST(ts AS DATE) AS day, category, count(*) AS shares, count(DISTINCT screen_name) AS users
+FROM dated WHERE ts IS NOT NULL GROUP BY ALL
+""".replace(_SHARES + r""",
+dated""", _SHARES + """,
+dated""")
+
+ORACLE_SQL.update({
+    "page_metadata": PAGE_METADATA_SQL,
+    "meta_tag_lookup": META_TAG_LOOKUP_SQL,
+    "meta_tags_all": META_TAGS_ALL_SQL,
+    "page_tag_coverage": PAGE_TAG_COVERAGE_SQL,
+    "tweet_fields": TWEET_FIELDS_SQL,
+    "clean_source_labels": CLEAN_SOURCE_LABELS_SQL,
+    "enrich_shares": ENRICH_SHARES_SQL,
+    "song_shares": SONG_SHARES_SQL,
+    "playlist_shares": PLAYLIST_SHARES_SQL,
+    "album_shares": ALBUM_SHARES_SQL,
+    "share_counts_by_type": SHARE_COUNTS_BY_TYPE_SQL,
+    "shares_by_user": SHARES_BY_USER_SQL,
+    "enrichment_outcomes": ENRICHMENT_OUTCOMES_SQL,
+    "client_share_mix": CLIENT_SHARE_MIX_SQL,
+    "release_year_shares": RELEASE_YEAR_SHARES_SQL,
+    "sink_row_counts": SINK_ROW_COUNTS_SQL,
+    "daily_shares_by_type": DAILY_SHARES_BY_TYPE_SQL,
+})

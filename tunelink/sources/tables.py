@@ -50,8 +50,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     record key also satisfies the later record de-duplication, so it adds no
     shuffle there. A scan that already has enough splits is left as it is.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
 
