@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelink.functions.reuse import by_column_name
+
 # Comments, scripts and styles (each possibly unclosed) are not part of the markup.
 NOT_MARKUP = (r"(?is)<!--.*?(?:-->|\z)"
               r"|<script\b.*?(?:</script\s*>|\z)"
@@ -59,6 +61,7 @@ def _first_attribute(names: Column, values: Column, name: str) -> Column:
     return F.get(values, F.array_position(names, F.lit(name)).cast("int") - 1)
 
 
+@by_column_name
 def meta_properties(html: Column) -> Column:
     """Array of struct(property, content) for every real ``<meta>`` with a property attribute.
 
@@ -83,6 +86,7 @@ def meta_content(meta: Column, prop: str) -> Column:
     return F.get(F.filter(meta, lambda m: m["property"] == F.lit(prop.lower())), 0)["content"]
 
 
+@by_column_name
 def clean_label(source: Column) -> Column:
     """Clean a client label as simple text.
 

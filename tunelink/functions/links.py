@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelink.functions.reuse import by_column_name
+
 # The loose, case-sensitive test that decides whether a post enters the share
 # topic: "open.spotify.com" with each '.' matching any character, between ASCII
 # word boundaries, anywhere in the first link.
@@ -31,8 +33,14 @@ def term_pattern(term: str) -> str:
     return rf"(?i)(?<![A-Za-z0-9]){term}(?![A-Za-z0-9])"
 
 
-def matched_terms(text: Column, urls: Column, terms: tuple[str, ...] = TRACK_TERMS) -> Column:
-    """Sorted distinct lower-case terms found in the text or in any non-null link."""
+@by_column_name
+def matched_terms(text: Column, urls: Column) -> Column:
+    """Sorted distinct lower-case tracked terms found in the text or in any non-null link."""
+    return terms_in(text, urls, TRACK_TERMS)
+
+
+def terms_in(text: Column, urls: Column, terms: tuple[str, ...]) -> Column:
+    """Sorted distinct lower-case ``terms`` found in the text or in any non-null link."""
     hits = []
     for term in sorted({t.lower() for t in terms}):
         pattern = term_pattern(term)

@@ -18,6 +18,7 @@ from tunelink.functions import links as L
 from tunelink.functions import payload as J
 from tunelink.functions import times as T
 from tunelink.functions.html import clean_label
+from tunelink.functions.reuse import by_column_name
 
 RECORD_KEY = ["feed_partition", "feed_offset"]
 
@@ -46,6 +47,21 @@ def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+@by_column_name
+def payload_fields(doc: Column) -> Column:
+    """Struct of the post fields read from a parsed payload."""
+    first_kind = F.schema_of_variant(F.try_variant_get(doc, "$.entities.urls[0].expanded_url", "variant"))
+    return F.struct(
+        J.get_integer(doc, "$.id").alias("tweet_id"),
+        J.get_string(doc, "$.created_at").alias("created_at"),
+        J.get_string(doc, "$.text").alias("text"),
+        J.get_string(doc, "$.source").alias("source"),
+        J.get_string(doc, "$.user.screen_name").alias("screen_name"),
+        J.get_string(doc, "$.user.name").alias("user_name"),
+        J.link_list(doc, "$.entities.urls").alias("urls"),
+        F.coalesce(first_kind == F.lit("STRING"), F.lit(False)).alias("first_url_is_text"))
+
+
 def with_payload_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed post fields every share job reads.
 
@@ -62,17 +78,7 @@ def with_payload_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     checked = computed_once(parsed, "_checked", F.struct(F.when(obj, F.col("_raw_doc")).alias("_doc"),
                                                            obj.alias("is_object")))
     checked = checked.select(*df.columns, "_checked.*")
-    doc = F.col("_doc")
-    first_kind = F.schema_of_variant(F.try_variant_get(doc, "$.entities.urls[0].expanded_url", "variant"))
-    fields = F.struct(
-        J.get_integer(doc, "$.id").alias("tweet_id"),
-        J.get_string(doc, "$.created_at").alias("created_at"),
-        J.get_string(doc, "$.text").alias("text"),
-        J.get_string(doc, "$.source").alias("source"),
-        J.get_string(doc, "$.user.screen_name").alias("screen_name"),
-        J.get_string(doc, "$.user.name").alias("user_name"),
-        J.link_list(doc, "$.entities.urls").alias("urls"),
-        F.coalesce(first_kind == F.lit("STRING"), F.lit(False)).alias("first_url_is_text"))
+    fields = payload_fields("_doc")
     return computed_once(checked, "_fields", fields).select(*df.columns, "_doc", "is_object", "_fields.*")
 
 
@@ -92,7 +98,7 @@ def _has_links(urls: Column) -> Column:
 
 
 def is_tracked(df: DataFrame) -> Column:
-    return F.size(L.matched_terms(F.col("text"), F.col("urls"))) > 0
+    return F.size(L.matched_terms("text", "urls")) > 0
 
 
 def is_kept_for_topic(df: DataFrame) -> Column:
@@ -103,7 +109,7 @@ def is_kept_for_topic(df: DataFrame) -> Column:
 
 def track_terms_filter(parsed: DataFrame) -> DataFrame:
     """Posts that mention a tracked term in their text or any of their links."""
-    with_terms = parsed.withColumn("matched_terms", L.matched_terms(F.col("text"), F.col("urls")))
+    with_terms = parsed.withColumn("matched_terms", L.matched_terms("text", "urls"))
     return with_terms.where(F.size("matched_terms") > 0).select(*RECORD_KEY, "matched_terms")
 
 
@@ -120,7 +126,7 @@ def tweet_fields(parsed: DataFrame) -> DataFrame:
                     F.get(F.col("urls"), 0).alias("spotify_url"),
                     "created_at", "screen_name",
                     F.col("user_name").alias("name"),
-                    clean_label(F.col("source")).alias("sources"),
+                    clean_label("source").alias("sources"),
                     (F.col("created_at").isNotNull() & F.col("source").isNotNull()
                      & F.col("user_name").isNotNull() & F.col("screen_name").isNotNull()).alias("complete")))
 
@@ -177,7 +183,7 @@ def term_match_counts(feed: DataFrame) -> DataFrame:
     """Per tracked term and UTC day of arrival: matching records, and those also kept for the topic."""
     parsed = parse_feed(feed).where(F.col("is_object"))
     rows = parsed.select(*RECORD_KEY, "received_at",
-                         L.matched_terms(F.col("text"), F.col("urls")).alias("terms"),
+                         L.matched_terms("text", "urls").alias("terms"),
                          is_kept_for_topic(parsed).alias("kept"))
     rows = distinct_records(rows.where(F.size("terms") > 0))
     return (rows.select(F.explode("terms").alias("term"), T.utc_day(F.col("received_at")).alias("day"), "kept")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunelink.functions import html as H
 from tunelink.functions import links as L
 from tunelink.functions import times as T
+from tunelink.functions.reuse import by_column_name
 
 # Share fields read from meta properties, as (column, property).
 PAGE_PROPERTIES = (
@@ -59,7 +60,7 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
 def with_meta(pages: DataFrame) -> DataFrame:
     """Add the array of real meta property tags of each page (extracted once per page)."""
     from tunelink.operators.feed import computed_once
-    return computed_once(pages, "meta", H.meta_properties(F.col("html")))
+    return computed_once(pages, "meta", H.meta_properties("html"))
 
 
 def meta_tag_lookup(latest: DataFrame, prop: str = "og:title") -> DataFrame:
@@ -75,7 +76,21 @@ def meta_tags_all(latest: DataFrame) -> DataFrame:
                     F.col("_tag.property").alias("property"), F.col("_tag.content").alias("content")))
 
 
-def page_fields(meta: Column) -> list[Column]:
+@by_column_name
+def _page_field_struct(meta: Column) -> Column:
+    return F.struct(*_page_fields(meta))
+
+
+def page_fields(meta: Column | str) -> list[Column]:
+    """The seven page-side share fields from a page's meta array."""
+    if isinstance(meta, str):
+        struct = _page_field_struct(meta)
+        return [struct[name].alias(name) for name in (*[n for n, _ in PAGE_PROPERTIES], "song_release_date",
+                                                      "playlist_created_by")]
+    return _page_fields(meta)
+
+
+def _page_fields(meta: Column) -> list[Column]:
     """The seven page-side share fields from a page's meta array."""
     cols = [H.meta_content(meta, prop).alias(name) for name, prop in PAGE_PROPERTIES]
     page_type = H.meta_content(meta, "og:type")
@@ -88,7 +103,7 @@ def page_fields(meta: Column) -> list[Column]:
 def page_metadata(latest: DataFrame) -> DataFrame:
     """One row per stored page with the seven page-side share fields."""
     meta = with_meta(latest.select("url", "html"))
-    return meta.select("url", *page_fields(F.col("meta"))).select(
+    return meta.select("url", *page_fields("meta")).select(
         "url", "full_title", "title", "description", "artist", "type", "song_release_date",
         "playlist_created_by")
 

@@ -33,7 +33,7 @@ def post_share_fields(parsed: DataFrame) -> DataFrame:
         "*",
         F.get(F.col("urls"), 0).alias("spotify_url"),
         F.col("user_name").alias("name"),
-        clean_label(F.col("source")).alias("sources"),
+        clean_label("source").alias("sources"),
         complete.alias("complete"),
         J.is_object_at(F.col("_doc"), "$.retweeted_status").alias("is_retweet"))
 

@@ -61,7 +61,7 @@ def clean_source_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     from tunelink.functions.html import clean_label
     per_label = (_parsed(spark, data_dir).where(F.col("source").isNotNull())
                  .groupBy("source").agg(F.count(F.lit(1)).alias("records")))
-    return per_label.select("source", clean_label(F.col("source")).alias("sources"), "records")
+    return per_label.select("source", clean_label("source").alias("sources"), "records")
 
 
 def tweet_fields(spark: SparkSession, data_dir: str) -> DataFrame:
