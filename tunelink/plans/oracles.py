@@ -447,3 +447,127 @@ ORACLE_SQL.update({
     "sink_row_counts": SINK_ROW_COUNTS_SQL,
     "daily_shares_by_type": DAILY_SHARES_BY_TYPE_SQL,
 })
+
+
+def _item(url: str) -> str:
+    """SQL for the catalogue item (canonical link) a shared link names, or NULL."""
+    parts = f"regexp_extract({url}, '^([A-Za-z][A-Za-z0-9+.\\-]*)://([^/?#]*)([^?#]*)', ['scheme', 'auth', 'path'])"
+    host = f"lower(regexp_replace(regexp_replace({parts}.auth, '^.*@', ''), ':[0-9]*$', ''))"
+    segs = f"string_split(regexp_replace({parts}.path, '^/', ''), '/')"
+    skip = f"(CASE WHEN starts_with({segs}[1], 'intl-') THEN 1 ELSE 0 END)"
+    kind = f"{segs}[1 + {skip}]"
+    ident = f"{segs}[2 + {skip}]"
+    named = (f"(lower({parts}.scheme) IN ('http', 'https') AND {host} = 'open.spotify.com'"
+             f" AND coalesce(length({kind}), 0) > 0 AND coalesce(length({ident}), 0) > 0)")
+    return f"CASE WHEN {named} THEN 'https://open.spotify.com/' || lower({kind}) || '/' || {ident} END"
+
+
+_CREATED = (r"CASE WHEN regexp_full_match({c}, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+            r" [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} \+0000 [0-9]{{4}}') "
+            r"THEN try_strptime(substr({c}, 5), '%b %d %H:%M:%S +0000 %Y') END")
+
+_ITEMS = _SHARES + f""",
+items AS (SELECT *, {_item("spotify_url")} AS canonical_url, {_CREATED.format(c="created_at")} AS ts FROM categories)"""
+
+CANONICAL_LINKS_SQL = _SHARES + f"""
+SELECT spotify_url, split_part({_item("spotify_url")}, '/', 4) AS item_type,
+    split_part({_item("spotify_url")}, '/', 5) AS item_id, {_item("spotify_url")} AS canonical_url
+FROM (SELECT DISTINCT spotify_url FROM tweet)
+"""
+
+TOP_SHARED_ITEMS_SQL = _ITEMS + """,
+per_item AS (
+    SELECT canonical_url, count(*) AS shares, count(DISTINCT screen_name) AS users,
+        arg_min(category, (-1 * cnt, category)) AS category
+    FROM (SELECT *, count(*) OVER (PARTITION BY canonical_url, category) AS cnt FROM items WHERE canonical_url IS NOT NULL)
+    GROUP BY canonical_url
+)
+SELECT CAST(row_number() OVER (ORDER BY shares DESC, canonical_url) AS INTEGER) AS rank, canonical_url,
+    split_part(canonical_url, '/', 4) AS item_type, category, shares, users
+FROM per_item ORDER BY shares DESC, canonical_url LIMIT 100
+"""
+
+ARTIST_SHARES_SQL = _ITEMS + """
+SELECT artist, count(*) AS shares, count(*) FILTER (WHERE category = 'song') AS song_shares,
+    count(*) FILTER (WHERE category = 'album') AS album_shares, count(DISTINCT screen_name) AS users,
+    count(DISTINCT canonical_url) AS items
+FROM items WHERE category IN ('song', 'album') AND artist IS NOT NULL GROUP BY artist
+"""
+
+PLAYLIST_CREATOR_SHARES_SQL = _ITEMS + """
+SELECT playlist_created_by, count(*) AS shares, count(DISTINCT screen_name) AS users,
+    count(DISTINCT canonical_url) AS playlists
+FROM items WHERE category = 'playlist' AND playlist_created_by IS NOT NULL GROUP BY playlist_created_by
+"""
+
+HOUR_OF_DAY_PROFILE_SQL = _ITEMS + """,
+counts AS (SELECT CAST(hour(ts) AS INTEGER) AS hour, category, count(*) AS n FROM items WHERE ts IS NOT NULL GROUP BY ALL),
+grid AS (SELECT CAST(h AS INTEGER) AS hour, c AS category FROM range(24) t(h), (VALUES ('song'), ('playlist'), ('album')) v(c))
+SELECT g.hour, g.category, coalesce(n, 0) AS shares,
+    CASE WHEN sum(coalesce(n, 0)) OVER (PARTITION BY g.category) > 0
+         THEN 100.0 * coalesce(n, 0) / sum(coalesce(n, 0)) OVER (PARTITION BY g.category) ELSE 0.0 END AS share_pct
+FROM grid g LEFT JOIN counts c USING (hour, category)
+"""
+
+ROLLING_7DAY_SHARES_SQL = _ITEMS + """,
+daily AS (SELECT CAST(ts AS DATE) AS day, category, count(*) AS n FROM items WHERE ts IS NOT NULL GROUP BY ALL),
+days AS (SELECT CAST(d AS DATE) AS day FROM (SELECT min(day) AS lo, max(day) AS hi FROM daily),
+         LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS d)),
+grid AS (SELECT day, c AS category FROM days, (VALUES ('song'), ('playlist'), ('album')) v(c))
+SELECT g.day, g.category, coalesce(d.n, 0) AS shares,
+    (SELECT coalesce(sum(n), 0) FROM daily w WHERE w.category = g.category AND w.day BETWEEN g.day - 6 AND g.day) AS shares_7d
+FROM grid g LEFT JOIN daily d USING (day, category)
+"""
+
+NEW_SHARERS_BY_DAY_SQL = _ITEMS + """,
+active AS (SELECT CAST(ts AS DATE) AS day, screen_name FROM items WHERE ts IS NOT NULL AND screen_name IS NOT NULL),
+firsts AS (SELECT screen_name, min(day) AS day FROM active GROUP BY screen_name),
+per_day AS (SELECT day, count(DISTINCT screen_name) AS active_users FROM active GROUP BY day),
+new AS (SELECT day, count(*) AS new_users FROM firsts GROUP BY day)
+SELECT p.day, p.active_users, coalesce(n.new_users, 0) AS new_users,
+    (SELECT count(*) FROM firsts f WHERE f.day <= p.day) AS cumulative_users
+FROM per_day p LEFT JOIN new n USING (day)
+"""
+
+ITEM_FIRST_SHARERS_SQL = _SHARES + f""",
+full_items AS (
+    SELECT *, {_item("spotify_url")} AS canonical_url, {_CREATED.format(c="created_at")} AS ts
+    FROM enriched WHERE status = 'full' AND type IN ('music.song', 'music.playlist', 'music.album')
+)
+SELECT canonical_url, arg_min(screen_name, (ts, feed_partition, feed_offset)) AS first_screen_name, min(ts) AS first_created,
+    count(*) AS shares, count(DISTINCT screen_name) AS users
+FROM full_items WHERE canonical_url IS NOT NULL AND ts IS NOT NULL GROUP BY canonical_url
+"""
+
+RETWEET_SHARE_SPLIT_SQL = _SHARES + """,
+marked AS (
+    SELECT e.*, coalesce(json_type(o.doc, '$.retweeted_status') = 'OBJECT', false) AS retweet
+    FROM enriched e JOIN objects o USING (feed_partition, feed_offset)
+    WHERE e.status = 'full' AND e.type IN ('music.song', 'music.playlist', 'music.album')
+)
+SELECT type, count(*) FILTER (WHERE NOT retweet) AS originals, count(*) FILTER (WHERE retweet) AS retweets,
+    count(DISTINCT screen_name) FILTER (WHERE NOT retweet) AS original_users
+FROM marked GROUP BY type
+"""
+
+FETCH_WORKLIST_SQL = _SHARES + """,
+per_url AS (SELECT url, count(*) FILTER (WHERE ok) AS successes, count(*) FILTER (WHERE NOT ok) AS failed FROM attempts GROUP BY url)
+SELECT t.spotify_url AS url, count(*) AS shares, min(t.received_at) AS first_received,
+    coalesce(max(p.failed), 0) AS failed_attempts
+FROM tweet t LEFT JOIN per_url p ON p.url = t.spotify_url
+WHERE regexp_matches(lower(t.spotify_url), '^https?://') AND coalesce(p.successes, 0) = 0
+GROUP BY t.spotify_url
+"""
+
+ORACLE_SQL.update({
+    "canonical_links": CANONICAL_LINKS_SQL,
+    "top_shared_items": TOP_SHARED_ITEMS_SQL,
+    "artist_shares": ARTIST_SHARES_SQL,
+    "playlist_creator_shares": PLAYLIST_CREATOR_SHARES_SQL,
+    "hour_of_day_profile": HOUR_OF_DAY_PROFILE_SQL,
+    "rolling_7day_shares": ROLLING_7DAY_SHARES_SQL,
+    "new_sharers_by_day": NEW_SHARERS_BY_DAY_SQL,
+    "item_first_sharers": ITEM_FIRST_SHARERS_SQL,
+    "retweet_share_split": RETWEET_SHARE_SPLIT_SQL,
+    "fetch_worklist": FETCH_WORKLIST_SQL,
+})
