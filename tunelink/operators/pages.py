@@ -108,6 +108,26 @@ def page_metadata(latest: DataFrame) -> DataFrame:
         "playlist_created_by")
 
 
+PAGE_FIELD_NAMES = ("full_title", "title", "description", "artist", "type", "song_release_date",
+                    "playlist_created_by")
+
+
+def page_metadata_from_log(pages: DataFrame) -> DataFrame:
+    """``page_metadata`` of each link's latest successful fetch, straight from the fetch log.
+
+    The share fields are read from every successful fetch where it is stored
+    (no shuffle), and only then is the latest fetch per link chosen. The
+    shuffle carries a few short strings per page instead of the page body;
+    superseded fetches are parsed too, which costs little next to moving HTML.
+    """
+    from tunelink.operators.feed import computed_once
+    ok = pages.where(fetch_succeeded()).select("url", "fetch_id", "fetched_at", "html")
+    fields = computed_once(ok, "meta", H.meta_properties("html")).select(
+        "url", "fetch_id", "fetched_at", F.struct(*page_fields("meta")).alias("_f"))
+    best = fields.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "_f")).alias("_b"))
+    return best.select("url", *[F.col(f"_b._f.{c}").alias(c) for c in PAGE_FIELD_NAMES])
+
+
 def page_tag_coverage(metadata: DataFrame) -> DataFrame:
     """Per page type (null is its own type): pages and how many carry each share field."""
     return metadata.groupBy("type").agg(

@@ -30,7 +30,7 @@ def archive_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song, playlist and album rows rebuilt from every stored archive line."""
-    metadata = PG.page_metadata(PG.latest_page_per_url(read_pages_spread(spark, data_dir)))
+    metadata = PG.page_metadata_from_log(read_pages_spread(spark, data_dir))
     enriched = SH.enrich(AR.backfill_inputs(read_archive_spread(spark, data_dir)), metadata, AR.ARCHIVE_KEY)
     return SH.category_rows(enriched)
 

@@ -24,7 +24,7 @@ from tunelink.sources.tables import read_feed_spread, read_pages_spread
 def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record kept for the share topic, enriched with its page (internal columns kept)."""
     inputs = SH.kept_share_inputs(FD.parse_feed(read_feed_spread(spark, data_dir)))
-    metadata = PG.page_metadata(PG.latest_page_per_url(read_pages_spread(spark, data_dir)))
+    metadata = PG.page_metadata_from_log(read_pages_spread(spark, data_dir))
     return SH.enrich(inputs, metadata, FD.RECORD_KEY)
 
 
@@ -125,7 +125,7 @@ def meta_tags_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.page_metadata(PG.latest_page_per_url(read_pages_spread(spark, data_dir)))
+    return PG.page_metadata_from_log(read_pages_spread(spark, data_dir))
 
 
 def page_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def _run(query) -> None:
 
 def materialize_page_metadata(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Write the page metadata once and return it as a table read by every stream batch."""
-    PG.page_metadata(PG.latest_page_per_url(read_pages(spark, data_dir))).write.mode("overwrite").parquet(folder)
+    PG.page_metadata_from_log(read_pages(spark, data_dir)).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 
