@@ -5,7 +5,7 @@ from datetime import timezone
 
 import pytest
 
-from tests import reference_model as RM
+from tests import python_model as RM
 from tunelink.plans import analytics as A
 from tunelink.plans import batch as B
 

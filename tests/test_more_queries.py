@@ -7,7 +7,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests import reference_model as RM
+from tests import python_model as RM
 from tunelink.plans import archive as R
 from tunelink.plans import batch as B
 
