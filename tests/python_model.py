@@ -11,7 +11,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
-from html import escape, unescape
+from html import escape
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq

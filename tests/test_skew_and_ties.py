@@ -3,7 +3,6 @@
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tunelink.operators import activity as AC
 from tunelink.operators.skew import hot_keys, lookup_join

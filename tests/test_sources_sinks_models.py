@@ -5,7 +5,6 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tunelink.operators import taste as TS
 from tunelink.plans import archive as R
