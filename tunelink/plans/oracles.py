@@ -571,3 +571,71 @@ ORACLE_SQL.update({
     "retweet_share_split": RETWEET_SHARE_SPLIT_SQL,
     "fetch_worklist": FETCH_WORKLIST_SQL,
 })
+
+
+PARSE_TWEETS_SQL = "WITH" + _RECORDS + """
+SELECT p.feed_partition, p.feed_offset, p.tweet_id, p.created_at, p.text,
+    json_extract_string(o.doc, '$.source') AS source, p.screen_name,
+    json_extract_string(o.doc, '$.user.name') AS user_name, p.urls
+FROM posts p JOIN objects o USING (feed_partition, feed_offset)
+"""
+
+LINK_VARIANTS_PER_ITEM_SQL = _SHARES + f""",
+linked AS (
+    SELECT t.spotify_url AS link, {_item("t.spotify_url")} AS canonical_url, e.status
+    FROM tweet t JOIN enriched e USING (feed_partition, feed_offset)
+),
+fetched AS (SELECT DISTINCT url FROM attempts WHERE ok)
+SELECT canonical_url, count(DISTINCT link) AS variants, count(*) AS shares,
+    count(DISTINCT link) FILTER (WHERE link IN (SELECT url FROM fetched)) AS fetched_variants,
+    count(*) FILTER (WHERE status = 'full') AS full_shares
+FROM linked WHERE canonical_url IS NOT NULL GROUP BY canonical_url
+"""
+
+ITEM_SHARE_VELOCITY_SQL = _ITEMS + """,
+dated AS (SELECT canonical_url, ts FROM items WHERE canonical_url IS NOT NULL AND ts IS NOT NULL),
+starts AS (SELECT canonical_url, min(ts) AS first_share FROM dated GROUP BY canonical_url)
+SELECT s.canonical_url, s.first_share,
+    count(*) FILTER (WHERE d.ts < s.first_share + INTERVAL 24 HOUR) AS first_day_shares, count(*) AS shares,
+    (count(*) FILTER (WHERE d.ts < s.first_share + INTERVAL 24 HOUR)) / count(*) AS first_day_ratio
+FROM starts s JOIN dated d USING (canonical_url) GROUP BY s.canonical_url, s.first_share
+"""
+
+USER_SHARE_BURSTS_SQL = _ITEMS + """,
+dated AS (SELECT screen_name, epoch_us(ts) AS t FROM items WHERE screen_name IS NOT NULL AND ts IS NOT NULL),
+windows AS (
+    SELECT screen_name, t,
+        count(*) OVER (PARTITION BY screen_name ORDER BY t RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) AS n
+    FROM dated
+)
+SELECT screen_name, count(*) AS shares, max(n) AS max_per_minute,
+    make_timestamp(arg_min(t, (-n, t))) AS burst_start
+FROM windows GROUP BY screen_name
+"""
+
+PAGE_CHANGES_SQL = "WITH" + _ATTEMPTS + f""",
+ok_pages AS (SELECT * FROM attempts WHERE ok),
+ends AS (
+    SELECT url, count(*) AS successes,
+        arg_min(html, (fetched_at, fetch_id)) AS first_html, min(fetched_at) AS first_fetched_at,
+        arg_max(html, (fetched_at, fetch_id)) AS last_html, max(fetched_at) AS last_fetched_at
+    FROM ok_pages GROUP BY url HAVING count(*) >= 2
+),
+metas AS (SELECT *, {_meta_list("first_html")} AS m1, {_meta_list("last_html")} AS m2 FROM ends),
+flags AS (
+    SELECT url, successes, first_fetched_at, last_fetched_at,
+        {_lookup("m1", "og:title")} IS DISTINCT FROM {_lookup("m2", "og:title")} AS title_changed,
+        {_lookup("m1", "og:type")} IS DISTINCT FROM {_lookup("m2", "og:type")} AS type_changed,
+        {_lookup("m1", "og:description")} IS DISTINCT FROM {_lookup("m2", "og:description")} AS description_changed
+    FROM metas
+)
+SELECT * FROM flags WHERE title_changed OR type_changed OR description_changed
+"""
+
+ORACLE_SQL.update({
+    "parse_tweets": PARSE_TWEETS_SQL,
+    "link_variants_per_item": LINK_VARIANTS_PER_ITEM_SQL,
+    "item_share_velocity": ITEM_SHARE_VELOCITY_SQL,
+    "user_share_bursts": USER_SHARE_BURSTS_SQL,
+    "page_changes": PAGE_CHANGES_SQL,
+})
