@@ -11,7 +11,7 @@ from tunelink.plans.oracles import ORACLE_SQL
 QUERY_MODULES = {
     "feed_records": "tunelink.plans.streams", "feed_quarantine": "tunelink.plans.streams",
     "feed_ingest": "tunelink.plans.streams", "delivery_lag_by_day": "tunelink.plans.analytics",
-    "user_share_bursts": "tunelink.plans.analytics",
+    "user_share_bursts": "tunelink.plans.analytics", "archive_backfill": "tunelink.plans.archive",
     "archive_dedup": "tunelink.plans.archive", "archive_quarantine": "tunelink.plans.archive",
 }
 

@@ -639,3 +639,40 @@ ORACLE_SQL.update({
     "user_share_bursts": USER_SHARE_BURSTS_SQL,
     "page_changes": PAGE_CHANGES_SQL,
 })
+
+
+ARCHIVE_BACKFILL_SQL = _PAGES + f""",
+lines AS (
+    SELECT value, CASE WHEN json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+                       THEN value END AS doc
+    FROM archived_tweets
+),
+fields AS (
+    SELECT doc IS NOT NULL AS is_object,
+        coalesce(json_type(doc, '$.entities.urls[0].expanded_url') = 'VARCHAR', false) AS first_url_is_text,
+        json_extract_string(doc, '$.entities.urls[0].expanded_url') AS spotify_url,
+        json_extract_string(doc, '$.created_at') AS created_at,
+        json_extract_string(doc, '$.user.screen_name') AS screen_name,
+        json_extract_string(doc, '$.user.name') AS name,
+        json_extract_string(doc, '$.source') AS source
+    FROM lines
+),
+joined AS (
+    SELECT f.*, {_clean_label("f.source")} AS sources, p.*
+    FROM fields f LEFT JOIN page_metadata p
+      ON p.url = f.spotify_url AND f.is_object AND f.first_url_is_text AND regexp_matches(lower(f.spotify_url), '^https?://')
+),
+full_rows AS (
+    SELECT * FROM joined
+    WHERE is_object AND first_url_is_text AND regexp_matches(lower(spotify_url), '^https?://') AND url IS NOT NULL
+      AND type IS NOT NULL AND NOT (type = 'music.playlist' AND full_title IS NULL)
+      AND created_at IS NOT NULL AND source IS NOT NULL AND name IS NOT NULL AND screen_name IS NOT NULL
+      AND type IN ('music.song', 'music.playlist', 'music.album')
+)
+SELECT CASE type WHEN 'music.song' THEN 'song' WHEN 'music.playlist' THEN 'playlist' ELSE 'album' END AS category,
+    artist, created_at, description, full_title, name, playlist_created_by, screen_name, song_release_date, sources,
+    spotify_url, title, type
+FROM full_rows
+"""
+
+ORACLE_SQL["archive_backfill"] = ARCHIVE_BACKFILL_SQL
