@@ -12,6 +12,10 @@ QUERY_MODULES = {
     "feed_records": "tunelink.plans.streams", "feed_quarantine": "tunelink.plans.streams",
     "feed_ingest": "tunelink.plans.streams", "delivery_lag_by_day": "tunelink.plans.analytics",
     "user_share_bursts": "tunelink.plans.analytics", "archive_backfill": "tunelink.plans.archive",
+    "archive_batch": "tunelink.plans.streams", "archive_stream_restart": "tunelink.plans.streams",
+    "stream_share_totals": "tunelink.plans.streams", "stream_hourly_windows": "tunelink.plans.streams",
+    "dedup_tweets": "tunelink.plans.streams", "user_sessions": "tunelink.plans.streams",
+    "user_sessions_batch": "tunelink.plans.analytics",
     "archive_dedup": "tunelink.plans.archive", "archive_quarantine": "tunelink.plans.archive",
 }
 

@@ -676,3 +676,55 @@ FROM full_rows
 """
 
 ORACLE_SQL["archive_backfill"] = ARCHIVE_BACKFILL_SQL
+
+
+ARCHIVE_BATCH_SQL = _SHARES + """
+SELECT category, artist, created_at, description, full_title, name, playlist_created_by, screen_name,
+    song_release_date, sources, spotify_url, title, type
+FROM categories
+"""
+
+STREAM_SHARE_TOTALS_SQL = _SHARES + """
+SELECT category, count(*) AS shares, count(DISTINCT screen_name) AS users FROM categories GROUP BY category
+"""
+
+STREAM_HOURLY_WINDOWS_SQL = _ITEMS + """
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, category,
+    count(*) AS shares
+FROM items WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+DEDUP_TWEETS_SQL = "WITH" + _RECORDS + """
+SELECT tweet_id, arg_min(feed_partition, (received_at, feed_partition, feed_offset)) AS feed_partition,
+    arg_min(feed_offset, (received_at, feed_partition, feed_offset)) AS feed_offset, min(received_at) AS received_at,
+    count(*) AS deliveries, arg_min(value, (received_at, feed_partition, feed_offset)) AS value
+FROM posts WHERE tweet_id IS NOT NULL GROUP BY tweet_id
+"""
+
+USER_SESSIONS_SQL = _ITEMS + """,
+dated AS (SELECT screen_name, ts, category FROM items WHERE screen_name IS NOT NULL AND ts IS NOT NULL),
+marked AS (
+    SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY screen_name ORDER BY ts) IS NULL
+                     OR ts - lag(ts) OVER (PARTITION BY screen_name ORDER BY ts) > INTERVAL 30 MINUTE
+                   THEN 1 ELSE 0 END AS starts
+    FROM dated
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY screen_name ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+    FROM marked
+)
+SELECT screen_name, min(ts) AS session_start, max(ts) AS session_end, count(*) AS shares,
+    count(*) FILTER (WHERE category = 'song') AS songs, count(*) FILTER (WHERE category = 'playlist') AS playlists,
+    count(*) FILTER (WHERE category = 'album') AS albums
+FROM numbered GROUP BY screen_name, session
+"""
+
+ORACLE_SQL.update({
+    "archive_batch": ARCHIVE_BATCH_SQL,
+    "archive_stream_restart": ARCHIVE_BATCH_SQL,
+    "stream_share_totals": STREAM_SHARE_TOTALS_SQL,
+    "stream_hourly_windows": STREAM_HOURLY_WINDOWS_SQL,
+    "dedup_tweets": DEDUP_TWEETS_SQL,
+    "user_sessions": USER_SESSIONS_SQL,
+    "user_sessions_batch": USER_SESSIONS_SQL,
+})
