@@ -728,3 +728,44 @@ ORACLE_SQL.update({
     "user_sessions": USER_SESSIONS_SQL,
     "user_sessions_batch": USER_SESSIONS_SQL,
 })
+
+
+def _host(url: str) -> str:
+    auth = f"regexp_extract({url}, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1)"
+    return f"lower(regexp_replace(regexp_replace({auth}, '^.*@', ''), ':[0-9]*$', ''))"
+
+
+def _music(url: str) -> str:
+    return f"coalesce(contains(lower({url}), 'open.spotify.com') OR {_host(url)} = 'spoti.fi', false)"
+
+
+MISSED_MUSIC_LINKS_SQL = "WITH" + _RECORDS + "," + _TERMS + f""",
+candidates AS (
+    SELECT t.feed_partition, t.feed_offset, t.tweet_id, coalesce(t.urls, []) AS urls,
+        coalesce(CASE WHEN json_type(o.doc, '$.extended_tweet.entities.urls') = 'ARRAY'
+             THEN list_transform(from_json(json_extract(o.doc, '$.extended_tweet.entities.urls'), '["JSON"]'),
+                                 lambda e: json_extract_string(e, '$.expanded_url')) END, []) AS ext
+    FROM terms t JOIN objects o USING (feed_partition, feed_offset)
+    WHERE NOT t.first_link_ok
+),
+music AS (
+    SELECT *, list_filter(urls, lambda u: {_music("u")}) AS top_music, list_filter(ext, lambda u: {_music("u")}) AS ext_music,
+        urls[1] AS first_link
+    FROM candidates
+),
+reasons AS (
+    SELECT *, CASE
+        WHEN len(top_music) = 0 AND len(ext_music) > 0 THEN 'extended_only'
+        WHEN len(top_music) > 0 AND NOT {_music("first_link")} THEN 'not_first'
+        WHEN {_music("first_link")} AND contains(lower(first_link), 'open.spotify.com')
+             AND NOT contains(first_link, 'open.spotify.com') THEN 'host_case'
+        WHEN {_music("first_link")} AND {_host("first_link")} = 'spoti.fi' THEN 'short_link'
+        WHEN len(top_music) > 0 THEN 'other' END AS reason
+    FROM music
+)
+SELECT feed_partition, feed_offset, tweet_id, reason,
+    CASE WHEN reason = 'extended_only' THEN ext_music[1] ELSE top_music[1] END AS music_url
+FROM reasons WHERE reason IS NOT NULL
+"""
+
+ORACLE_SQL["missed_music_links"] = MISSED_MUSIC_LINKS_SQL
