@@ -79,7 +79,8 @@ def _archive_outputs(run: str, jdbc: dict | None = None, fail_on: tuple[str, ...
 def _curated(spark: SparkSession, outputs: JB.ArchiveOutputs) -> DataFrame:
     import os
     path = outputs.curated
-    if "://" not in path and not os.path.isdir(path):
+    local = path.removeprefix("file:")
+    if "://" not in local and not os.path.isdir(local):
         return spark.createDataFrame([], ", ".join(f"{c} STRING" for c in ARCHIVE_COLUMNS))
     return spark.read.parquet(f"{path}/batch_id=*").select(*ARCHIVE_COLUMNS)
 

@@ -56,8 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     root = tempfile.mkdtemp(prefix="tunelink-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
+    try:
+        spark.conf.set("spark.checkpoint.dir", root)
+    except Exception:
+        # Some sessions refuse run-time changes of core settings; the context's folder is what counts.
+        pass
     return root
 
 
