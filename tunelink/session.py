@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -76,43 +79,27 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Jobs that run Python on executors (``mapInPandas``) need the package there.
-    It is zipped into the shared checkpoint folder and added with
+    Jobs that run Python on executors need the package there. It is zipped into
+    the shared checkpoint folder, on whatever storage that is, and added with
     ``addPyFile``, which is how a cluster gets it without a separate install.
     """
-    import hashlib
-    import zipfile
-
     sc = spark.sparkContext
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    sources = []
-    for folder, _, files in os.walk(package_dir):
-        for name in sorted(files):
-            if name.endswith(".py") or name.endswith(".sql"):
-                sources.append(os.path.join(folder, name))
-    digest = hashlib.sha1()
-    for path in sorted(sources):
-        with open(path, "rb") as fh:
-            digest.update(path.encode() + fh.read())
-    tag = digest.hexdigest()[:12]
     key = "spark.tunelink.shippedPackage"
-    if spark.conf.get(key, None) == f"{sc.applicationId}:{tag}":
+    if spark.conf.get(key, None) == sc.applicationId:
         return
-    root = checkpoint_root(spark)
-    local_root = root.removeprefix("file:")
-    target = f"{local_root}/_code/tunelink-{tag}.zip"
-    if "://" in root and not root.startswith("file:"):
-        raise RuntimeError("ship the package to executors with --py-files when the checkpoint folder is remote")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    if not os.path.exists(target):
-        parent = os.path.dirname(package_dir)
-        tmp = f"{target}.{uuid.uuid4().hex[:6]}.part"
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
-            for path in sources:
-                zf.write(path, os.path.relpath(path, parent))
-        os.replace(tmp, target)
-    sc.addPyFile(target)
-    spark.conf.set(key, f"{sc.applicationId}:{tag}")
+    package = Path(__file__).resolve().parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(p for p in package.rglob("*") if p.suffix in (".py", ".sql")):
+            archive.write(path, path.relative_to(package.parent))
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{run_folder(spark, '_code')}/{package.name}.zip")
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    try:
+        out.write(packed.getvalue())
+    finally:
+        out.close()
+    sc.addPyFile(target.toString())
+    spark.conf.set(key, sc.applicationId)
 
 
 def materialize(df):
