@@ -30,16 +30,17 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _SELECTED = np.isin(np.arange(PERIOD), COVER)
 
 
-RUN_SCHEMA = "hash BIGINT, doc_id BIGINT, version INT, position INT"
+# A place is a position among a document's words, below the document's version.
+RUN_SCHEMA = "doc_id BIGINT, place BIGINT, hash BIGINT"
 
 
 def _rows(batch: pa.RecordBatch, row: int, keep: np.ndarray, hashes: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
     """A row for each run of words that ``keep`` marks, with its document and its place there."""
     at = np.flatnonzero(keep)
     doc = np.searchsorted(edges, at, side="right") - 1
-    return pa.record_batch([pa.array(hashes[at].astype(np.int64)),
-                            *(batch[c].take(pa.array(row + doc)) for c in ("doc_id", "version")),
-                            pa.array((at - edges[doc]).astype(np.int32))], names=["hash", "doc_id", "version", "position"])
+    versions = batch["version"].to_numpy()[row + doc].astype(np.int64)
+    return pa.record_batch([batch["doc_id"].take(pa.array(row + doc)), pa.array((versions << 32) + at - edges[doc]),
+                            pa.array(hashes[at].astype(np.int64))], names=["doc_id", "place", "hash"])
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,19 +107,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     document = ["doc_id", "version"]
     named = docs.where("doc_id is not null")
     # Whole copies of an earlier document lose all their windows, so they need no search.
-    texts = named.where("text is not null").select(*document, F.xxhash64("text").alias("a"), F.md5("text").alias("b"))
+    texts = named.where("text is not null").select(*document, F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     copies = (texts.join(texts.groupBy("a", "b").agg(F.min("doc_id").alias("first")), ["a", "b"])
               .where("doc_id > first").select(*document).distinct().withColumn("copy", F.lit(True)))
     known = named.repartition(*document).join(copies, document, "left")  # one shuffle of the texts serves all steps
 
     anchors = known.where("copy is null").select(*document, "text").mapInArrow(_anchor_batches, RUN_SCHEMA)
     same = Window.partitionBy("hash")
+    version = F.shiftright("place", 32).cast("int").alias("version")
+    positions = F.collect_list(F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")).alias("positions")
     around = (anchors.withColumn("first", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same))
-              .where("first < last").groupBy(*document).agg(F.collect_list("position").alias("positions")))
+              .where("first < last").groupBy("doc_id", version).agg(positions))
     windows = (known.where("copy is null").select(*document, "text").join(around, document)
                .mapInArrow(_window_batches, RUN_SCHEMA))
     repeated = (windows.withColumn("first", F.min("doc_id").over(same)).where("first < doc_id")
-                .groupBy(*document).agg(F.collect_list("position").alias("positions")))
+                .groupBy("doc_id", version).agg(positions))
     cleaned = known.join(repeated, document, "left").select("doc_id", "text", "copy", "positions")
     unnamed = (docs.where("doc_id is null")
                .select("doc_id", "text", F.lit(None).cast("boolean").alias("copy"), F.lit(None).cast("array<int>").alias("positions")))
