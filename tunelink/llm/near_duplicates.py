@@ -28,7 +28,7 @@ from tunelink.operators.components import connected_components
 from tunelink.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
-CHUNKS, CHUNK_PLACES = 8, 7
+CHUNKS, CHUNK_PLACES = 7, 6
 PLACE_BITS = 16
 GUARANTEED_DISTANCE = 2 * CHUNKS - 1  # places in which signatures may differ and still surely share a key
 
@@ -101,10 +101,12 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the node ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    pairs = materialize(pairs)
+    ends = materialize(pairs.select(F.col("b").alias("end")).distinct())
+    right = sets.join(broadcast_if_small(ends), F.col("node") == F.col("end")).select("end", F.col("shingles").alias("of_b"))
+    left = sets.join(broadcast_if_small(pairs), F.col("node") == F.col("a")).select("a", "b", F.col("shingles").alias("of_a"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (left.join(right, F.col("b") == F.col("end"))
             .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
@@ -129,8 +131,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     shared = indexed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = materialize(indexed.join(shared.select("key", "first"), "key"))
 
-    involved = members.select("node").distinct()
-    sets = materialize(docs.join(involved, F.col("doc_id") == F.col("node")).select("node", "text")
+    involved = materialize(members.select("node").distinct())
+    sets = materialize(docs.join(broadcast_if_small(involved), F.col("doc_id") == F.col("node")).select("node", "text")
                        .mapInArrow(_set_batches, "node BIGINT, shingles ARRAY<BIGINT>"))
 
     nearest = members.where("node > first").groupBy("node").agg(F.min("first").alias("a")).select("a", F.col("node").alias("b"))
