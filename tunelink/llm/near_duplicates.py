@@ -9,8 +9,8 @@ as there are chunks share an index key, and so do nearly all pairs a little
 beyond. Whatever shares a key is compared on the full shingle sets.
 
 Documents with the same set are one node throughout. Nodes that share a key
-are first compared with the smallest of them, which joins most of a group in
-one step; then only nodes that are still in different groups are compared.
+are first compared with the most typical of them, which joins most of a group
+in one step; then only nodes that are still in different groups are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.llm.small_sides import broadcast_if_small
@@ -110,6 +110,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
 
 
+def _may_link(x: tuple[str, str], y: tuple[str, str], percent: int) -> Column:
+    """Whether two nodes can be similar enough, each given by its number of shingles and of those no other node has."""
+    (n_x, own_x), (n_y, own_y) = (tuple(map(F.col, node)) for node in (x, y))
+    most = F.least(n_x - own_x, n_y - own_y)
+    return 100 * most >= percent * (n_x + n_y - most)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -129,24 +136,35 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                                                             F.first("keys").alias("keys")))
     indexed = nodes.select("node", "n", F.explode("keys").alias("key"))
     shared = indexed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = materialize(indexed.join(shared.select("key", "first"), "key"))
+    members = materialize(indexed.join(shared.select("key"), "key"))
 
     involved = materialize(members.select("node").distinct())
     sets = materialize(docs.join(broadcast_if_small(involved), F.col("doc_id") == F.col("node")).select("node", "text")
                        .mapInArrow(_set_batches, "node BIGINT, shingles ARRAY<BIGINT>"))
 
-    nearest = members.where("node > first").groupBy("node").agg(F.min("first").alias("a")).select("a", F.col("node").alias("b"))
+    # What a node shares with any other bounds its similarity with each: most texts of a loose group are settled by that.
+    own = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.min("node").alias("node"), F.count("*").alias("nodes")).where("nodes = 1").groupBy("node").agg(F.count("*").alias("own")))
+    members = materialize(members.select("key", "node", "n").join(own, "node", "left").fillna(0, ["own"])
+                          .where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")))
+
+    # The most typical node of each key comes first: it has the fewest shingles of its own.
+    typical = (members.groupBy("key").agg(F.min(F.struct("own", "node", "n")).alias("first"), F.count("*").alias("nodes"))
+               .where("nodes > 1").select("key", "first"))
+    nearest = (members.join(typical, "key").where("node <> first.node")
+               .where(_may_link(("n", "own"), ("first.n", "first.own"), percent))
+               .groupBy("node").agg(F.min("first").alias("first")).select(F.col("first.node").alias("a"), F.col("node").alias("b")))
     links = materialize(_linked(nearest, sets, percent))
     groups = connected_components(links)
 
-    grouped = materialize(members.join(groups, "node", "left")
-                          .select("key", "node", "n", F.coalesce("component", "node").alias("group")))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main < other")
-    rest = grouped.join(mixed.select("key", "main"), "key")
-    apart = rest.where("group <> main").select("key", F.col("node").alias("x"), F.col("n").alias("n_x"), F.col("group").alias("group_x"))
-    pairs = (apart.join(rest, "key").where("group <> group_x and (group = main or node < x)")
-             .where(100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x"))
-             .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct())
+    grouped = materialize(members.join(groups, "node", "left").select("key", "node", "n", "own", F.coalesce("component", "node").alias("group")))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("other"), F.mode("group").alias("main"))
+    rest = grouped.join(mixed.where("least < other").select("key", "main"), "key")
+    apart = rest.where("group <> main").select(F.col("key").alias("_key"), *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "own", "group")))
+    pairs = (rest.join(apart, (F.col("key") == F.col("_key")) & (F.col("group") != F.col("x_group"))
+                       & ((F.col("group") == F.col("main")) | (F.col("node") < F.col("x_node")))
+                       & _may_link(("n", "own"), ("x_n", "x_own"), percent))
+             .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct())
     links = links.union(_linked(pairs, sets, percent))
 
     same_id = named.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"]).select("doc_id", "node")
