@@ -159,11 +159,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     grouped = materialize(members.join(groups, "node", "left").select("key", "node", "n", "own", F.coalesce("component", "node").alias("group")))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("other"), F.mode("group").alias("main"))
-    rest = grouped.join(mixed.where("least < other").select("key", "main"), "key")
-    apart = rest.where("group <> main").select(F.col("key").alias("_key"), *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "own", "group")))
+    rest = materialize(grouped.join(mixed.where("least < other").select("key", "main"), "key"))
+    rest = rest.join(rest.groupBy("node").agg(F.collect_list("key").alias("keys")), "node")
+    apart = rest.where("group <> main").select(F.col("key").alias("_key"),
+                                               *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "own", "group", "keys")))
     pairs = (rest.join(apart, (F.col("key") == F.col("_key")) & (F.col("group") != F.col("x_group"))
-                       & ((F.col("group") == F.col("main")) | (F.col("node") < F.col("x_node")))
-                       & _may_link(("n", "own"), ("x_n", "x_own"), percent))
+                       & _may_link(("n", "own"), ("x_n", "x_own"), percent)
+                       & (F.array_min(F.array_intersect("keys", "x_keys")) == F.col("key")))  # a pair meets once, not at every shared key
              .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct())
     links = links.union(_linked(pairs, sets, percent))
 
