@@ -27,7 +27,7 @@ def test_heavy_hitters_bounds_on_skewed_keys(spark):
     keys += [f"k{rnd.randrange(20000)}" for _ in range(90000 - len(keys))]
     rnd.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(7)
-    got = {r.key: r.shares_estimate for r in SK.heavy_hitters(df, "key", threshold=0.01, k=1000).collect()}
+    got = {r.key: r.shares_estimate for r in SK.heavy_hitters(df, "key", threshold=0.01).collect()}
     exact = Counter(keys)
     n = len(keys)
     for key, count in exact.items():

@@ -8,44 +8,59 @@ Everything here is a JVM-side expression; no page leaves the executors.
 
 from __future__ import annotations
 
+import functools
+import json
+from html.entities import html5
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tunelink.functions.reuse import by_column_name
 
-# Comments, scripts and styles (each possibly unclosed) are not part of the markup.
-NOT_MARKUP = (r"(?is)<!--.*?(?:-->|\z)"
-              r"|<script\b.*?(?:</script\s*>|\z)"
-              r"|<style\b.*?(?:</style\s*>|\z)")
+# One start or end tag; values may be quoted and then hold '>', and a bare value may hold quotes.
+TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+>"""
 
-# One <meta ...> start tag; quoted attribute values may contain '>'.
-META_TAG = r"""(?i)<meta\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# Comments, scripts, styles (each possibly unclosed) and tags from left to right; <meta> tags are group 1.
+MARKUP = (r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)"
+          rf"|(<meta\s{TAG_REST})|</?[a-z]{TAG_REST}")
 
 # One name=value attribute, the value double-quoted, single-quoted or bare.
 ATTRIBUTE = r"""([^\s"'<>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
 
-# Entity references decoded in attribute values and text, as (reference, character).
-# '&amp;' is decoded last so that every reference is decoded exactly once.
-ENTITIES = (
-    ("&quot;", '"'), ("&#34;", '"'),
-    ("&#39;", "'"), ("&apos;", "'"),
-    ("&lt;", "<"), ("&gt;", ">"),
-    ("&amp;", "&"),
-)
+# A character reference after its ampersand: hexadecimal, decimal or named.
+REFERENCE = r"^#[xX]([0-9A-Fa-f]{1,6});|^#([0-9]{1,7});|^([A-Za-z][A-Za-z0-9]*;)"
 
 # Tags that survive cleaning of a client label, written lower-case without attributes.
 SIMPLE_TEXT_TAGS = ("b", "em", "i", "strong", "u")
 
 
+@functools.cache
+def _named_characters(application: str) -> Column:
+    """The characters that HTML names, by name with its semicolon."""
+    return F.from_json(F.lit(json.dumps({name: c for name, c in html5.items() if name.endswith(";")})), "map<string,string>")
+
+
+def _character(code: Column) -> Column:
+    """The character of a code point; the replacement character for one that is none."""
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+
+
 def decode_entities(text: Column) -> Column:
-    out = text
-    for ref, char in ENTITIES:
-        out = F.replace(out, F.lit(ref), F.lit(char))
-    return out
+    """Replace every character reference once, in one pass; unknown ones stay as they are."""
+    names = _named_characters(SparkContext._active_spark_context.applicationId)
 
+    def decoded(part: Column) -> Column:
+        whole = F.regexp_extract(part, REFERENCE, 0)
+        hexadecimal, decimal, name = (F.regexp_extract(part, REFERENCE, group) for group in (1, 2, 3))
+        character = (F.when(hexadecimal != "", _character(F.conv(hexadecimal, 16, 10).cast("bigint")))
+                     .when(decimal != "", _character(decimal.cast("bigint"))).when(name != "", F.try_element_at(names, name)))
+        return F.coalesce(F.concat(character, F.substring(part, F.length(whole) + 1, F.length(part))), F.concat(F.lit("&"), part))
 
-def strip_non_markup(html: Column) -> Column:
-    return F.regexp_replace(html, NOT_MARKUP, " ")
+    parts = F.split(text, "&")
+    return F.when(~F.contains(text, F.lit("&")), text).otherwise(
+        F.concat(F.get(parts, F.lit(0)), F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), decoded), "")))
 
 
 def _attribute_values(tag: Column) -> tuple[Column, Column]:
@@ -69,7 +84,7 @@ def meta_properties(html: Column) -> Column:
     ``content`` is the decoded value, '' when the attribute is missing. ``name=``
     attributes never count.
     """
-    tags = F.regexp_extract_all(strip_non_markup(html), F.lit(META_TAG), 0)
+    tags = F.array_remove(F.regexp_extract_all(html, F.lit(MARKUP), 1), "")
 
     def one(tag: Column) -> Column:
         names, values = _attribute_values(tag)

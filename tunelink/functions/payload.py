@@ -7,7 +7,7 @@ expressions that stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, line feed, carriage return.
@@ -16,9 +16,15 @@ JSON_WHITESPACE = " \t\n\r"
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, as JSON does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_payload(value: Column) -> Column:
-    """Parse a JSON string into a VARIANT; null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """Parse a JSON string into a VARIANT; null when it is not exactly one valid JSON value."""
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def is_json_object(value: Column, doc: Column) -> Column:

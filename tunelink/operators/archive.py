@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.functions import payload as J
-from tunelink.operators.feed import with_payload_fields
+from tunelink.operators.feed import computed_once, with_payload_fields
 from tunelink.operators.shares import ENRICH_INPUT_COLUMNS, post_share_fields
 
 ARCHIVE_KEY = ["batch_time", "file_name", "_line_hash"]
@@ -18,6 +18,7 @@ def archive_schema(archive: DataFrame) -> DataFrame:
     The schema is the merge of every line's schema with types widened
     (``schema_of_variant_agg``), computed with partial aggregation.
     """
+    J.allow_repeated_keys(archive.sparkSession)
     doc = J.parse_payload(F.col("value"))
     return archive.select(doc.alias("_doc")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -27,7 +28,8 @@ def archive_schema(archive: DataFrame) -> DataFrame:
 
 def archive_quarantine(archive: DataFrame) -> DataFrame:
     """Stored lines that are broken, each with the first reason that holds."""
-    parsed = archive.withColumn("_doc", J.parse_payload(F.col("value")))
+    J.allow_repeated_keys(archive.sparkSession)
+    parsed = computed_once(archive, "_doc", J.parse_payload(F.col("value")))
     is_obj = J.is_json_object(F.col("value"), F.col("_doc"))
     reason = (F.when(~is_obj, F.lit("not_json"))
               .when(J.has_key(F.col("_doc"), "$._corrupt_record"), F.lit("corrupt_record"))
@@ -63,6 +65,7 @@ def json_table(lines: DataFrame, value_col: str = "value") -> DataFrame:
     line is then read with that schema; lines that are not JSON objects give a
     row of nulls, and the text of the line is kept in ``_line``.
     """
+    J.allow_repeated_keys(lines.sparkSession)
     doc = J.parse_payload(F.col(value_col))
     schema = lines.select(doc.alias("_doc")).where(F.col("_doc").isNotNull()).agg(
         F.schema_of_variant_agg("_doc").alias("s")).first()["s"]

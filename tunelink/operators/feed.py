@@ -72,6 +72,7 @@ def with_payload_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     fields and JSON nulls are null; other non-string values read as JSON text.
     The payload is parsed once into the VARIANT ``_doc``.
     """
+    J.allow_repeated_keys(df.sparkSession)
     value = F.col(value_col)
     parsed = computed_once(df, "_raw_doc", J.parse_payload(value))
     obj = J.is_json_object(value, F.col("_raw_doc"))

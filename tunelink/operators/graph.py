@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelink.operators import components
 from tunelink.session import materialize
 
 
@@ -25,25 +26,17 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every user and item: the least item (binary order) reachable from it.
 
-    Labels flow item -> user -> item as minimums until none changes; each round
-    is two joins and two grouped minimums over the edge list.
+    Each item is linked with the least item of each of its users, so no item
+    pairs are built; the contraction then runs until nothing changes.
     """
     edges = _cut(edges.select("user", "item"))
-    items = _cut(edges.select("item").distinct().withColumn("label", F.col("item")))
-    for _ in range(max_iterations):
-        users = edges.join(items, "item").groupBy("user").agg(F.min("label").alias("label"))
-        proposed = (edges.join(users, "user").groupBy("item").agg(F.min("label").alias("_new"))
-                    .join(items, "item")
-                    .select("item", F.least("label", "_new").alias("label"), (F.col("_new") < F.col("label")).alias("_changed")))
-        proposed = _cut(proposed)
-        changed = proposed.where("_changed").limit(1).count()
-        items = proposed.select("item", "label")
-        if changed == 0:
-            break
-    users = edges.join(items, "item").groupBy("user").agg(F.min("label").alias("label"))
+    least = edges.groupBy("user").agg(F.min("item").alias("least"))
+    found = components.connected_components(edges.join(least, "user").select("item", "least"), "item", "least")
+    items = _cut(found.select(F.col("node").alias("item"), F.col("component").alias("label")))
+    users = least.join(items, F.col("least") == F.col("item")).select("user", "label")
     nodes = (users.select(F.lit("user").alias("node_type"), F.col("user").alias("node"), F.col("label").alias("component"))
              .unionByName(items.select(F.lit("item").alias("node_type"), F.col("item").alias("node"),
                                        F.col("label").alias("component"))))
@@ -90,8 +83,8 @@ def item_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         scores = nxt.select("item", "_W", "_users", F.col("_next").alias("score"))
         dangling = stats["_dangling"]
         if stats["_delta"] * n < tolerance:
-            break
-    return scores.select("item", "score")
+            return scores.select("item", "score")
+    raise RuntimeError(f"scores were still changing after {max_iterations} steps")
 
 
 def with_positions(scores: DataFrame) -> DataFrame:

@@ -7,22 +7,17 @@
   with a rank error of at most ``1 / accuracy`` of the group.
 * ``approx_distinct``: HyperLogLog++ estimates, made exact for groups whose
   estimate is small when the caller knows the number of groups is bounded.
-* ``heavy_hitters``: a mergeable Misra-Gries summary built per partition with
-  pandas and merged with one small shuffle; every key with at least
-  ``threshold`` of the rows is reported with an overestimate that exceeds its
-  true count by at most ``1 / (k + 1)`` of the rows.
+* ``heavy_hitters``: the keys with at least a share of all rows, counted exactly.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelink.session import materialize, ship_package
+from tunelink.session import materialize
 
 # -------------------------------------------------------------- percentiles
 
@@ -116,58 +111,11 @@ def approx_distinct(df: DataFrame, group: str, col: str, rsd: float = 0.01,
 # -------------------------------------------------------------- heavy hitters
 
 
-def _misra_gries(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Reduce exact counts to at most k counters; returns (counters, amount subtracted)."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts[counts > cut] - cut
-    return kept, cut
+def heavy_hitters(df: DataFrame, key: str, threshold: float = 0.01) -> DataFrame:
+    """Keys with at least ``threshold`` of all rows, with their exact number of rows as ``shares_estimate``.
 
-
-def heavy_hitters(df: DataFrame, key: str, threshold: float = 0.01, k: int = 1000) -> DataFrame:
-    """Keys with at least ``threshold`` of all rows, with an overestimate ``shares_estimate``.
-
-    Each partition keeps at most ``k`` Misra-Gries counters (folding in one
-    Arrow batch at a time) plus its row count and the total it subtracted.
-    Merging adds the counters of a key and the subtracted totals E of all
-    partitions: ``estimate = sum(counters) + E`` lies between the true count
-    and the true count plus N / (k + 1). Keys under ``threshold - 1 / (k + 1)``
-    of N therefore never appear, and keys over ``threshold`` always do.
+    Counting combines on the map side, so a hot key sends one row per task.
     """
-    out_schema = f"{key} string, _c long, _sub long, _n long"
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        subtracted = 0
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            keys = batch[key].dropna()
-            if keys.empty:
-                continue
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            counters, cut = _misra_gries(counters, k)
-            subtracted += cut
-        frame = pd.DataFrame({key: counters.index.astype(str), "_c": counters.values.astype("int64")})
-        frame["_sub"] = 0
-        frame["_n"] = 0
-        totals = pd.DataFrame({key: [None], "_c": [0], "_sub": [subtracted], "_n": [rows]})
-        yield pd.concat([frame, totals], ignore_index=True)
-
-    ship_package(df.sparkSession)
-    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(summarize, out_schema)
-    merged = summaries.groupBy(key).agg(F.sum("_c").alias("_c"), F.sum("_sub").alias("_sub"), F.sum("_n").alias("_n"))
-    totals = merged.where(F.col(key).isNull()).select(F.col("_sub").alias("_subtracted"),
-                                                      F.col("_n").alias("_rows"), F.lit(1).alias("_one"))
-    candidates = merged.where(F.col(key).isNotNull()).withColumn("_one", F.lit(1))
-    # The totals are a single row, joined to every candidate on a constant.
-    joined = candidates.join(F.broadcast(totals), "_one")
-    estimate = F.col("_c") + F.col("_subtracted")
-    return (joined.where(estimate >= F.ceil(F.lit(threshold) * F.col("_rows")))
-            .select(key, estimate.cast("bigint").alias("shares_estimate")))
-
-
-def precision_for(rsd: float) -> int:
-    """HyperLogLog++ register-index bits used by Spark for a relative standard deviation."""
-    return math.ceil(2.0 * math.log(1.106 / rsd) / math.log(2.0))
+    counts = materialize(df.groupBy(F.col(key).cast("string").alias(key)).agg(F.count("*").alias("shares_estimate")))
+    total = counts.agg(F.sum("shares_estimate")).first()[0] or 0
+    return counts.where(F.col(key).isNotNull() & (F.col("shares_estimate") >= F.ceil(F.lit(threshold) * F.lit(total))))

@@ -39,7 +39,7 @@ def approx_users_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_item(archive_rows(spark, data_dir)).where(F.col("canonical_url").isNotNull())
-    return SK.heavy_hitters(rows, "canonical_url", threshold=0.01, k=1000)
+    return SK.heavy_hitters(rows, "canonical_url", threshold=0.01)
 
 
 def _dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def item_recommendations(spark: SparkSession, data_dir: str, per_user: int = 10)
     return recommend_items(with_item(archive_rows(spark, data_dir)), per_user=per_user)
 
 
-def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the worklist's pages; this entry point runs without network access (every attempt fails)."""
+def fetch_pages(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
+    """Fetch the worklist's pages with ``transport``; without one, every attempt is logged as failed for want of a network."""
     from tunelink.sources.fetch import fetch_worklist_pages, offline_transport
-    return fetch_worklist_pages(spark, data_dir, transport=offline_transport)
+    return fetch_worklist_pages(spark, data_dir, transport=transport or offline_transport)

@@ -9,6 +9,10 @@ or outputs.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +24,10 @@ from tunelink.sources.tables import read_pages, table_path
 from tunelink.streaming import jobs as JB
 from tunelink.streaming.sources import TOPIC_SCHEMA, read_feed_stream
 
+log = logging.getLogger(__name__)
+
 DRAIN = {"availableNow": True}
+BATCHES_OF_RESTART = 4
 ARCHIVE_COLUMNS = ["category", *SHARE_COLUMNS]
 
 
@@ -96,26 +103,24 @@ def archive_batch(spark: SparkSession, data_dir: str, jdbc: dict | None = None)
 
 
 def archive_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the archive job after its first batch, crash it mid-batch, restart it; rows stay exactly once."""
+    """Crash the archive job inside its second batch and start it again; every row is there exactly once."""
     run = run_folder(spark, "archive_stream_restart")
     topic = publish_topic(spark, data_dir, run)
+    stored = spark.read.parquet(topic.folder)
+    folder = f"{run}/topic_in_batches"
+    stored.repartition(BATCHES_OF_RESTART).write.parquet(folder)
+    topic = O.TopicTarget(topic.topic, folder=folder)
     metadata = materialize_page_metadata(spark, data_dir, f"{run}/page_metadata")
     checkpoint = f"{run}/checkpoints/archive"
     outputs = _archive_outputs(run)
-    files = max(1, len(spark.read.parquet(topic.folder).inputFiles()) // 3)
-    # First start: one batch, then stop.
-    _run(JB.start_archive(topic_stream(spark, topic, max_files=files), metadata, outputs, checkpoint,
-                          {"once": True}))
-    # Second start: the next batch fails after its raw and curated outputs were written.
-    crashing = _archive_outputs(run, fail_on=("song_csv",))
-    query = JB.start_archive(topic_stream(spark, topic, max_files=files), metadata, crashing, checkpoint,
-                             {"once": True})
+    # The second batch fails after its raw and curated outputs were written, which ends the query.
+    crashing = replace(outputs, fail_on=("song_csv",), fail_from=1)
+    query = JB.start_archive(topic_stream(spark, topic, max_files=1), metadata, crashing, checkpoint, DRAIN, on_error="raise")
     try:
         query.awaitTermination()
-    except Exception:
-        pass
-    # Third start: continue from the last completed batch until the topic is drained.
-    _run(JB.start_archive(topic_stream(spark, topic, max_files=files), metadata, outputs, checkpoint, DRAIN))
+    except StreamingQueryException:
+        log.info("the archive job stopped inside a batch, as planned")
+    _run(JB.start_archive(topic_stream(spark, topic, max_files=1), metadata, outputs, checkpoint, DRAIN, on_error="raise"))
     return _curated(spark, outputs)
 
 

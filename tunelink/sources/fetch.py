@@ -15,6 +15,7 @@ import urllib.parse
 import urllib.request
 import zlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ ALLOWED_HOSTS = ("open.spotify.com",)
 USER_AGENT = "tunelink-page-fetcher/0.1"
 
 
-def http_transport(timeout_seconds: float = 10.0, max_bytes: int = 2_000_000) -> Transport:
+def http_transport(timeout_seconds: float = 10.0) -> Transport:
     """A transport over HTTP(S); redirects are followed only to allowed hosts."""
 
     class _Redirects(urllib.request.HTTPRedirectHandler):
@@ -47,7 +48,7 @@ def http_transport(timeout_seconds: float = 10.0, max_bytes: int = 2_000_000) ->
         request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
         try:
             with opener.open(request, timeout=timeout_seconds) as response:
-                body = response.read(max_bytes).decode("utf-8", errors="replace")
+                body = response.read().decode("utf-8", errors="replace")
                 return response.status, body, None
         except urllib.error.HTTPError as exc:
             return exc.code, None, f"HTTP error fetching URL. Status={exc.code}"
@@ -66,33 +67,35 @@ def _fetch_id(url: str, fetched_at: dt.datetime) -> int:
     return (zlib.crc32(url.encode("utf-8")) << 31) ^ int(fetched_at.timestamp() * 1000)
 
 
-def fetch_pages(urls: DataFrame, transport: Transport, tasks: int | None = None,
+def fetch_pages(urls: DataFrame, transport: Transport, tasks: int = 64, at_once: int = 8,
                 allowed_hosts: tuple[str, ...] = ALLOWED_HOSTS) -> DataFrame:
     """One fetch attempt per distinct link in ``urls`` (column ``url``), as fetch-log rows.
 
-    Links whose host is not allowed are refused without a request. The result
+    The links are spread over ``tasks`` tasks, each of which fetches ``at_once``
+    at a time. Links whose host is not allowed are refused without a request. The result
     is lazy; write it before using it twice, or pages are fetched again.
     """
+    def attempt(url: str) -> tuple:
+        host = urllib.parse.urlsplit(url).hostname
+        if host not in allowed_hosts:
+            status, html, error = None, None, f"host not allowed: {host}"
+        else:
+            status, html, error = transport(url)
+        now = dt.datetime.now(dt.timezone.utc)
+        if status != 200 and error is None:
+            error = f"HTTP error fetching URL. Status={status}"
+        return _fetch_id(url, now), url, pd.Timestamp(now), status, error, html
+
     def run(batches):
-        for batch in batches:
-            out = []
-            for url in batch["url"]:
-                host = urllib.parse.urlsplit(url).hostname if url else None
-                if host not in allowed_hosts:
-                    status, html, error = None, None, f"host not allowed: {host}"
-                else:
-                    status, html, error = transport(url)
-                now = dt.datetime.now(dt.timezone.utc)
-                if status != 200 and error is None:
-                    error = f"HTTP error fetching URL. Status={status}"
-                out.append((_fetch_id(url, now), url, pd.Timestamp(now), status, error, html))
-            yield pd.DataFrame(out, columns=["fetch_id", "url", "fetched_at", "http_status", "error", "html"]).astype(
-                {"http_status": "Int32"})
+        columns = ["fetch_id", "url", "fetched_at", "http_status", "error", "html"]
+        with ThreadPoolExecutor(at_once) as pool:
+            for batch in batches:
+                for i in range(0, len(batch), 10 * at_once):  # few pages in memory at a time
+                    found = list(pool.map(attempt, batch["url"][i: i + 10 * at_once]))
+                    yield pd.DataFrame(found, columns=columns).astype({"http_status": "Int32"})
 
     ship_package(urls.sparkSession)
-    distinct = urls.select("url").where("url is not null").distinct()
-    if tasks:
-        distinct = distinct.repartition(tasks, "url")
+    distinct = urls.select("url").where("url is not null").repartition(tasks, "url").distinct()
     return distinct.mapInPandas(run, PAGES_SCHEMA)
 
 

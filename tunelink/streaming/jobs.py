@@ -23,6 +23,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,9 +48,9 @@ def _with_trigger(writer, trigger: dict | None):
 
 
 def start_feed_ingest(feed_stream: DataFrame, topic: O.TopicTarget, checkpoint: str,
-                      trigger: dict | None = None, watermark: str | None = "1 hour") -> StreamingQuery:
+                      trigger: dict | None = None, repeats: bool = True) -> StreamingQuery:
     """Publish the payloads of posts kept for the share topic, unchanged and without key."""
-    records = dedup_records(feed_stream, watermark)
+    records = dedup_records(feed_stream, repeats)
     parsed = FD.parse_feed(records)
     kept = parsed.where(FD.is_kept_for_topic(parsed)).select(*TOPIC_COLUMNS)
     if topic.kafka_options:
@@ -61,9 +62,9 @@ def start_feed_ingest(feed_stream: DataFrame, topic: O.TopicTarget, checkpoint:
 
 
 def start_feed_quarantine(feed_stream: DataFrame, folder: str, checkpoint: str,
-                          trigger: dict | None = None, watermark: str | None = "1 hour") -> StreamingQuery:
+                          trigger: dict | None = None, repeats: bool = True) -> StreamingQuery:
     """Append records that are not usable posts, with their reason, to their own output."""
-    records = dedup_records(feed_stream, watermark)
+    records = dedup_records(feed_stream, repeats)
     parsed = FD.parse_feed(records)
     flagged = (parsed.withColumn("reason", FD.quarantine_reason(parsed)).where(F.col("reason").isNotNull())
                .select("feed_partition", "feed_offset", "received_at", "reason", "value"))
@@ -72,9 +73,9 @@ def start_feed_quarantine(feed_stream: DataFrame, folder: str, checkpoint: str,
 
 
 def start_feed_records(feed_stream: DataFrame, folder: str, checkpoint: str,
-                       trigger: dict | None = None, watermark: str | None = "1 hour") -> StreamingQuery:
+                       trigger: dict | None = None, repeats: bool = True) -> StreamingQuery:
     """Each delivered record once, without the stream envelope."""
-    records = dedup_records(feed_stream, watermark).select("feed_partition", "feed_offset", "value")
+    records = dedup_records(feed_stream, repeats).select("feed_partition", "feed_offset", "value")
     writer = records.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start(folder)
 
@@ -90,7 +91,7 @@ class ArchiveOutputs:
     ``curated`` the category rows as Parquet (all twelve columns, lossless),
     ``report`` one row per batch and output. ``jdbc`` maps a category to its
     database table. ``fail_on`` names outputs to fail on purpose (for drills of
-    the isolation between outputs).
+    the isolation between outputs), from batch ``fail_from`` on.
     """
     raw: str
     csv: str
@@ -98,6 +99,7 @@ class ArchiveOutputs:
     report: str
     jdbc: dict[str, O.JdbcTarget] = field(default_factory=dict)
     fail_on: tuple[str, ...] = ()
+    fail_from: int = 0
 
 
 def enrich_topic_batch(batch: DataFrame, metadata: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -106,6 +108,15 @@ def enrich_topic_batch(batch: DataFrame, metadata: DataFrame, keep_payload: bool
     return SH.enrich(inputs, metadata, FD.RECORD_KEY)
 
 
+def _written_outputs(spark, report: str, batch_id: int) -> dict[str, int]:
+    """Rows of each output that an earlier try of the batch reported as written."""
+    try:
+        stored = spark.read.parquet(f"{report}/batch_id={batch_id}")
+    except AnalysisException:  # the batch is new
+        return {}
+    return {r["output"]: r["rows"] for r in stored.where("error is null").select("output", "rows").collect()}
+
+
 def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs: ArchiveOutputs, batch_id: int,
                           on_error: str = "raise", counts: dict[str, int] | None = None
                           ) -> list[tuple[int, str, int, str | None]]:
@@ -116,6 +127,8 @@ def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs:
     no rows are skipped; a failing output does not stop the others. With
     ``on_error="raise"`` the batch fails after every output was attempted, so
     the stream redoes it; with ``"continue"`` the failure is only reported.
+    An output that an earlier try of the same batch has written is left alone,
+    so database rows are not appended twice.
     ``counts`` (rows per output, as from ``sink_row_counts``) saves recounting.
     """
     spark = rows.sparkSession
@@ -123,18 +136,22 @@ def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs:
         counts = {r["category"]: r["n"] for r in rows.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
         counts["raw_json"] = payloads.count() if payloads is not None else 0
     report: list[tuple[int, str, int, str | None]] = []
+    written = _written_outputs(spark, outputs.report, batch_id)
 
     def attempt(name: str, n: int, action: Callable[[], None]) -> None:
         if n == 0:
             return
+        if name in written:
+            report.append((batch_id, name, written[name], None))
+            return
         try:
-            if name in outputs.fail_on:
+            if name in outputs.fail_on and batch_id >= outputs.fail_from:
                 raise RuntimeError(f"output {name} is switched off for this run")
             action()
             report.append((batch_id, name, n, None))
         except Exception as exc:
             log.warning("archive batch %s: output %s failed: %s", batch_id, name, exc)
-            report.append((batch_id, name, 0, f"{type(exc).__name__}: {exc}"[:1000]))
+            report.append((batch_id, name, 0, f"{type(exc).__name__}: {exc}"))
 
     if payloads is not None:
         attempt("raw_json", counts.get("raw_json", 0), lambda: O.write_raw_json(payloads, outputs.raw, batch_id))
@@ -155,7 +172,7 @@ def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs:
     return report
 
 
-def archive_batch_writer(metadata: DataFrame, outputs: ArchiveOutputs, on_error: str = "raise"
+def archive_batch_writer(metadata: DataFrame, outputs: ArchiveOutputs, on_error: str = "continue"
                          ) -> Callable[[DataFrame, int], None]:
     """The per-batch function of the archive job (for ``foreachBatch``).
 
@@ -180,7 +197,7 @@ def archive_batch_writer(metadata: DataFrame, outputs: ArchiveOutputs, on_error:
 
 
 def start_archive(topic_stream: DataFrame, metadata: DataFrame, outputs: ArchiveOutputs, checkpoint: str,
-                  trigger: dict | None = None, on_error: str = "raise") -> StreamingQuery:
+                  trigger: dict | None = None, on_error: str = "continue") -> StreamingQuery:
     """Archive, enrich and route every batch of the share topic."""
     writer = (topic_stream.writeStream.foreachBatch(archive_batch_writer(metadata, outputs, on_error))
               .option("checkpointLocation", checkpoint))
@@ -278,9 +295,9 @@ def start_hourly_windows(rows: DataFrame, folder: str, checkpoint: str, trigger:
 
 
 def start_dedup_tweets(feed_stream: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
-                       watermark: str | None = "1 hour") -> StreamingQuery:
+                       repeats: bool = True) -> StreamingQuery:
     """One row per post id: its first delivery (by arrival, then partition, offset) and delivery count."""
-    records = dedup_records(feed_stream, watermark)
+    records = dedup_records(feed_stream, repeats)
     parsed = FD.parse_feed(records).where(F.col("is_object") & F.col("tweet_id").isNotNull())
     first = F.min(F.struct("received_at", "feed_partition", "feed_offset", "value"))
     per_tweet = (parsed.groupBy("tweet_id")

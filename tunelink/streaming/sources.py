@@ -42,12 +42,11 @@ def read_feed_stream(spark: SparkSession, path: str | None = None, kafka_options
     return reader.parquet(file_stream_path(path))
 
 
-def dedup_records(stream: DataFrame, watermark: str | None = "1 hour") -> DataFrame:
-    """Drop repeated landings of a record (identical rows, hence equal ``received_at``).
+def dedup_records(stream: DataFrame, repeats: bool = True) -> DataFrame:
+    """Drop repeated landings of a record, however late they come.
 
-    With a watermark the de-duplication state only spans that much event time.
+    The keys of all records are kept as state, so no record is ever dropped for
+    its age. A Kafka topic never delivers an offset twice; pass
+    ``repeats=False`` for one, which needs no state.
     """
-    if watermark:
-        return (stream.withWatermark("received_at", watermark)
-                .dropDuplicates(["feed_partition", "feed_offset", "received_at"]))
-    return stream.dropDuplicates(["feed_partition", "feed_offset"])
+    return stream.dropDuplicates(["feed_partition", "feed_offset"]) if repeats else stream
