@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tunelink.llm import near_duplicates
 from tunelink.llm.decontamination import find_benchmark_passages
 from tunelink.llm.fingerprints import compare_with_edited
 from tunelink.llm.mixing import mix_sources, mixed_documents, word_count
@@ -202,3 +203,15 @@ def test_quality_on_held_out_documents(spark, data_root, docs, empty):
     assert kept[1, 0] > 0.98 and kept[0, 0] < 0.1 and kept[1, 1] < 0.6
     assert judge_documents(docs, labels.limit(0)).where("kept").count() == docs.count()
     assert judge_documents(empty, labels).count() == 0
+
+
+def test_parities_never_differ_in_more_cells_than_the_sets_differ_in_shingles():
+    draw = np.random.default_rng(5)
+    common = draw.integers(0, 1 << 63, 900, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((common[: draw.integers(1, 900)], draw.integers(0, 1 << 63, draw.integers(0, 60), dtype=np.uint64))))
+            for _ in range(40)]
+    odd = near_duplicates._parities(sets).reshape(len(sets), -1)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            cells = sum(int(x).bit_count() for x in (odd[i] ^ odd[j]).view(np.uint64))
+            assert cells <= len(np.setxor1d(a, b))

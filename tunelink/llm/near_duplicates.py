@@ -10,7 +10,8 @@ beyond. Whatever shares a key is compared on the full shingle sets.
 
 Documents with the same set are one node throughout. Nodes that share a key
 are first compared with the most typical of them, which joins most of a group
-in one step; then only nodes that are still in different groups are compared.
+in one step; then only nodes that are still in different groups are compared,
+unless a few bits of each set already show that they differ too much.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_PLACES = 7, 6
 PLACE_BITS = 16
 GUARANTEED_DISTANCE = 2 * CHUNKS - 1  # places in which signatures may differ and still surely share a key
+PARITY_LONGS = 8  # 64 cells each
 
 _SEEDS = mix(np.arange(1, 2 * CHUNKS * CHUNK_PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _XOR, _TIMES = _SEEDS[: len(_SEEDS) // 2], _SEEDS[len(_SEEDS) // 2:] | np.uint64(1)
@@ -88,14 +90,28 @@ def _print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             row += len(sets)
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls into each of many cells, as bits.
+
+    Every cell in which two sets differ holds a shingle that only one of them has.
+    """
+    cells = 64 * PARITY_LONGS
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    cell = (np.concatenate(sets) % np.uint64(cells)).astype(np.int64)
+    odd = np.bincount(owner * cells + cell, minlength=len(sets) * cells) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = 0
         for sets in _shingle_sets(batch["text"]):
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+            cells = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PARITY_LONGS)
             yield pa.record_batch([batch["node"].slice(row, len(sets)),
-                                   pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).astype(np.int64)))],
-                                  names=["node", "shingles"])
+                                   pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).astype(np.int64))),
+                                   pa.ListArray.from_arrays(cells, pa.array(_parities(sets)))],
+                                  names=["node", "shingles", "parity"])
             row += len(sets)
 
 
@@ -117,6 +133,13 @@ def _may_link(x: tuple[str, str], y: tuple[str, str], percent: int) -> Column:
     return 100 * most >= percent * (n_x + n_y - most)
 
 
+def _differ_little(x: tuple[str, str], y: tuple[str, str], percent: int) -> Column:
+    """Whether two nodes can be similar enough, each given by its number of shingles and its parities."""
+    (n_x, odd_x), (n_y, odd_y) = (tuple(map(F.col, node)) for node in (x, y))
+    apart = sum((F.bit_count(odd_x[i].bitwiseXOR(odd_y[i])) for i in range(PARITY_LONGS)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (n_x + n_y)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -140,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     involved = materialize(members.select("node").distinct())
     sets = materialize(docs.join(broadcast_if_small(involved), F.col("doc_id") == F.col("node")).select("node", "text")
-                       .mapInArrow(_set_batches, "node BIGINT, shingles ARRAY<BIGINT>"))
+                       .mapInArrow(_set_batches, "node BIGINT, shingles ARRAY<BIGINT>, parity ARRAY<BIGINT>"))
 
     # What a node shares with any other bounds its similarity with each: most texts of a loose group are settled by that.
     own = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
@@ -160,11 +183,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     grouped = materialize(members.join(groups, "node", "left").select("key", "node", "n", "own", F.coalesce("component", "node").alias("group")))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("other"), F.mode("group").alias("main"))
     rest = materialize(grouped.join(mixed.where("least < other").select("key", "main"), "key"))
-    rest = rest.join(rest.groupBy("node").agg(F.collect_list("key").alias("keys")), "node")
+    known = rest.groupBy("node").agg(F.collect_list("key").alias("keys")).join(sets.select("node", "parity"), "node")
+    rest = rest.join(known, "node")
     apart = rest.where("group <> main").select(F.col("key").alias("_key"),
-                                               *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "own", "group", "keys")))
+                                               *(F.col(c).alias(f"x_{c}") for c in ("node", "n", "own", "group", "keys", "parity")))
     pairs = (rest.join(apart, (F.col("key") == F.col("_key")) & (F.col("group") != F.col("x_group"))
                        & _may_link(("n", "own"), ("x_n", "x_own"), percent)
+                       & _differ_little(("n", "parity"), ("x_n", "x_parity"), percent)
                        & (F.array_min(F.array_intersect("keys", "x_keys")) == F.col("key")))  # a pair meets once, not at every shared key
              .select(F.least("node", "x_node").alias("a"), F.greatest("node", "x_node").alias("b")).distinct())
     links = links.union(_linked(pairs, sets, percent))
