@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.llm.small_sides import broadcast_if_small
-from tunelink.llm.words import hashed_documents, mix, runs
+from tunelink.llm.words import hashed_documents, mix, prepare_workers, released, runs
 from tunelink.operators.components import connected_components
-from tunelink.session import materialize, ship_package
+from tunelink.session import materialize
 
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_PLACES = 7, 6
@@ -71,7 +71,7 @@ def _index_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         row = 0
         for sets in _shingle_sets(batch["text"]):
             sizes = np.array([len(s) for s in sets])
@@ -103,7 +103,7 @@ def _parities(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         row = 0
         for sets in _shingle_sets(batch["text"]):
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
@@ -151,7 +151,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``text``; other columns are ignored. Rows that share an id are one node. A
     document without an id is never linked, is its own group (null) and stays.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     prints = materialize(docs.mapInArrow(_print_batches, PRINT_SCHEMA))
     named = prints.where("n_shingles > 0 and doc_id is not null")

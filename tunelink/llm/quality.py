@@ -11,6 +11,7 @@ documents.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.llm.small_sides import broadcast_if_small
-from tunelink.llm.words import hashed_documents, text_bytes
-from tunelink.session import materialize, ship_package
+from tunelink.llm.words import hashed_documents, prepare_workers, text_bytes
+from tunelink.session import materialize
 
 WORD_SLOTS = 1 << 18
 SHAPES, SHAPE_STEPS = 5, 32
@@ -33,14 +34,13 @@ _BYTE_KINDS[1, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)
 _BYTE_KINDS[2, 48:58] = 1  # digits
 
 
-def text_features(texts: pa.Array) -> list[np.ndarray]:
-    """The slots that are set for each text: its distinct words, hashed, and steps of what it looks like.
+def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Yield the slots that are set for each text: its distinct words, hashed, and steps of what it looks like.
 
     Shapes are the shares of capitals, marks and digits among its bytes, of
     distinct words, and of words that repeat the one before.
     """
     data, offsets = text_bytes(texts)
-    found = []
     for row, words, bounds in hashed_documents(texts, lower=True):
         for i in range(len(bounds) - 1):
             own = words[bounds[i]: bounds[i + 1]]
@@ -50,9 +50,8 @@ def text_features(texts: pa.Array) -> list[np.ndarray]:
             size, n = max(end - begin, 1), max(len(own), 1)
             shares = np.array([*(_BYTE_KINDS @ counts / size), len(distinct) / n, np.count_nonzero(own[1:] == own[:-1]) / n])
             steps = np.ceil(np.minimum(shares, 1) * SHAPE_STEPS).astype(np.int64)
-            found.append(np.concatenate(((distinct % np.uint64(WORD_SLOTS)).astype(np.int64),
-                                         WORD_SLOTS + np.arange(SHAPES) * (SHAPE_STEPS + 1) + steps)))
-    return found
+            yield np.concatenate(((distinct % np.uint64(WORD_SLOTS)).astype(np.int64),
+                                  WORD_SLOTS + np.arange(SHAPES) * (SHAPE_STEPS + 1) + steps))
 
 
 def _sums(weights: np.ndarray, slots: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -81,7 +80,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.n
     A document is good if its ``quality`` is 1 and its ``toxic`` 0. Without
     labelled documents, every text is taken for good.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg((F.min("quality") > F.coalesce(F.max("toxic"), F.lit(0))).alias("good"))
               .orderBy(F.xxhash64("doc_id")).limit(rows))
@@ -98,6 +97,7 @@ def text_evidence(weights: np.ndarray):
     weights = weights.astype(np.float32)
 
     def evidence(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # what earlier batches took
         return pa.array([float(weights[f].sum() + weights[-1]) for f in text_features(texts)], type=pa.float64())
 
     return F.arrow_udf(evidence, "double")

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelink.llm.words import hashed_documents, runs
-from tunelink.session import ship_package
+from tunelink.llm.words import hashed_documents, prepare_workers, released, runs
 
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one between two of these
@@ -44,7 +43,7 @@ def _rows(batch: pa.RecordBatch, row: int, keep: np.ndarray, hashes: np.ndarray,
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         for row, words, bounds in hashed_documents(batch["text"]):
             anchors, edges = runs(words, bounds, ANCHOR)
             counts = np.diff(edges)
@@ -69,7 +68,7 @@ def _marks(positions: pa.Array, edges: np.ndarray, row: int) -> np.ndarray:
 
 
 def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         for row, words, bounds in hashed_documents(batch["text"]):
             anchored = _near(_marks(batch["positions"], bounds, row), PERIOD - 1)
             windows, edges = runs(words, bounds, WINDOW)
@@ -78,7 +77,7 @@ def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         kept_texts, totals, removed = [], [], []
         for text, copy, positions in zip(*(batch[c].to_pylist() for c in ("text", "copy", "positions"))):
             words = WORD.findall(text.encode()) if text else []
@@ -102,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     words. Repeated rows of one id don't remove each other's words, and rows
     without an id neither lose words nor cause others to.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.hash("text").alias("version"))  # tells rows apart that share an id
     document = ["doc_id", "version"]
     named = docs.where("doc_id is not null")

@@ -22,6 +22,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelink.session import run_folder, ship_package
+from tunelink.llm.words import prepare_workers, released
+from tunelink.session import run_folder
 
 DOCUMENT_SCHEMA = "doc_id BIGINT, partition INT, file STRING, place BIGINT, n_tokens BIGINT"
 TOKEN_SCHEMA = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
-MOST_PIECES = 1_000_000  # encoded pieces a worker remembers before it starts afresh
+MOST_PIECES = 400_000  # encoded pieces a worker remembers before it forgets the later half
 _encoders: dict[int, PieceEncoder] = {}
 
 
@@ -69,7 +71,7 @@ class PieceEncoder:
         """Yield the ids of each text as bytes."""
         split = [(self.PIECE_START.split(t) if self.UNEVEN_SPACE.search(t) else t.split(" ")) for t in texts]
         if len(self.pieces) > MOST_PIECES:
-            self.pieces.clear()
+            self.pieces = dict(islice(self.pieces.items(), MOST_PIECES // 2))  # frequent pieces are met first
         new = {piece for parts in split for piece in parts[1:]}.difference(self.pieces)
         spaced = [piece for piece in new if " " in piece]
         self.pieces.update(zip(spaced, self._whole([" " + piece for piece in spaced])))
@@ -92,7 +94,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     null ids come first.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as source:
         tokenizer = spark.sparkContext.broadcast(source.read())
 
@@ -121,8 +123,8 @@ def _write_partition(batches: Iterator[pa.RecordBatch], path: str, tokenizer_jso
     place = offset = 0
     with store.open_output_stream(f"{folder}/ids/{name}.bin") as ids, \
             store.open_output_stream(f"{folder}/ids/{name}.idx") as index:
-        for batch in batches:
-            for some in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+        for batch in released(batches):
+            for some in (batch.slice(i, 200) for i in range(0, len(batch), 200)):
                 lengths = []
                 for data in encoder.encode(some["text"].to_pylist()):
                     ids.write(data + end)
@@ -145,7 +147,7 @@ def read_tokens(spark: SparkSession, path: str, vocabulary_size: int) -> DataFra
     ids are both taken from the binary files, which are memory-mapped where
     the storage allows it.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     dtype = "<u2" if vocabulary_size <= 1 << 16 else "<u4"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,7 @@ def _read_documents(batches: Iterator[pa.RecordBatch], path: str, dtype: np.dtyp
     store, folder = fs.FileSystem.from_uri(path)
     local = isinstance(store, fs.LocalFileSystem)
     opened, files = None, ()
-    for batch in batches:
+    for batch in released(batches):
         starts, lengths, sums = [], [], []
         for name, place, base in zip(*(batch[c].to_pylist() for c in ("file", "place", "base"))):
             if name != opened:

@@ -12,10 +12,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from tunelink.session import ship_package
 
 BREAKS = b" \t\n\v\f\r"
 GROUP_BYTES = 1 << 20  # documents hashed together; a longer document makes a group of its own
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[list(BREAKS)] = False
 _BASE = 0x9E3779B97F4A7C15
@@ -75,6 +80,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(values, dtype=np.uint8), offsets
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package known to Python workers, and have texts sent to them in small batches unless the session says how.
+
+    Batches of Spark's usual size take hundreds of megabytes of each executor, as both sides hold several copies.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass ``batches`` on, and give back what Arrow keeps for reuse after each: idle Python workers would hold it."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def hashed_documents(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, word hashes, word bounds) for groups of consecutive rows of ``texts``.
 
