@@ -102,3 +102,11 @@ def test_taste_clusters_cover_every_user(spark):
     assert {r.screen_name for r in out} == {f"user{u}" for u in range(60)} | {"albumfan"}
     for r in out:
         assert abs(r.song_share + r.album_share + r.playlist_share - 1.0) < 1e-9
+
+
+def test_bulk_requests_hold_one_line_per_document():
+    sent = []
+    docs = [{"doc_id": "1", "doc": '{\r\n  "id": 1\n}'}, {"doc_id": "2", "doc": '{"id":2}'}]
+    _bulk_send(docs, "http://index.invalid", "posts", 500, 1.0, post=lambda url, body, timeout: sent.append(body.decode()))
+    lines = [json.loads(line) for line in sent[0].splitlines()]
+    assert lines == [{"index": {"_index": "posts", "_id": "1"}}, {"id": 1}, {"index": {"_index": "posts", "_id": "2"}}, {"id": 2}]

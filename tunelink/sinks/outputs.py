@@ -85,12 +85,16 @@ class SearchIndexTarget:
 
 def _bulk_send(rows: Iterable, endpoint: str, index: str, batch_size: int, timeout: float,
                post: Callable[[str, bytes, float], None] | None = None) -> None:
-    """Send (doc_id, doc) rows as ``_bulk`` index actions in chunks of ``batch_size``."""
+    """Send (doc_id, doc) rows as ``_bulk`` index actions in chunks of ``batch_size``.
+
+    The protocol takes one line per document, so the line breaks between the
+    tokens of a pretty-printed one become spaces.
+    """
     send = post or _http_post
     chunk: list[str] = []
     for row in rows:
         chunk.append(json.dumps({"index": {"_index": index, "_id": row["doc_id"]}}))
-        chunk.append(row["doc"])
+        chunk.append(row["doc"].replace("\r", " ").replace("\n", " "))
         if len(chunk) >= 2 * batch_size:
             send(f"{endpoint}/_bulk", ("\n".join(chunk) + "\n").encode("utf-8"), timeout)
             chunk = []
