@@ -214,11 +214,12 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Posts carried by two or more records, with arrival span and payload variants.
 
     Each step is a grouped aggregation with map-side partial aggregation, so a
-    post delivered very many times is collapsed before it is shuffled.
+    post delivered very many times is collapsed before it is shuffled. Payloads
+    are compared by their digests, so their text never leaves the scan.
     """
     parsed = parse_feed(feed).where(F.col("is_object") & F.col("tweet_id").isNotNull())
-    rows = distinct_records(parsed.select(*RECORD_KEY, "tweet_id", "received_at", "value"))
-    per_payload = (rows.groupBy("tweet_id", "value")
+    rows = distinct_records(parsed.select(*RECORD_KEY, "tweet_id", "received_at", F.sha2("value", 256).alias("payload")))
+    per_payload = (rows.groupBy("tweet_id", "payload")
                    .agg(F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"),
                         F.max("received_at").alias("_last")))
     return (per_payload.groupBy("tweet_id")
