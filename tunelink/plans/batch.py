@@ -233,5 +233,5 @@ def new_sharers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_variants_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = PG.latest_page_per_url(read_pages_spread(spark, data_dir)).select("url")
-    return M.link_variants_per_item(enriched_feed(spark, data_dir), latest)
+    fetched = read_pages_spread(spark, data_dir).where(PG.fetch_succeeded()).select("url").distinct()
+    return M.link_variants_per_item(enriched_feed(spark, data_dir), fetched)
