@@ -200,7 +200,9 @@ def test_quality_on_held_out_documents(spark, data_root, docs, empty):
     judged = judge_documents(stored, labels.where("doc_id % 4 <> 0")).select("doc_id", "kept")
     shares = judged.join(labels.where("doc_id % 4 = 0"), "doc_id").groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int"))).collect()
     kept = {(q, t): share for q, t, share in shares}
-    assert kept[1, 0] > 0.98 and kept[0, 0] < 0.1 and kept[1, 1] < 0.6
+    assert kept[1, 0] > 0.98 and kept[0, 0] < 0.1 and kept[1, 1] < 0.1
+    foreign = judged.join(labels.where("doc_id % 4 = 0 and toxic = 1"), "doc_id").join(stored.where("lang <> 'en'").select("doc_id"), "doc_id")
+    assert foreign.where("kept").count() < 0.2 * foreign.count()
     assert judge_documents(docs, labels.limit(0)).where("kept").count() == docs.count()
     assert judge_documents(empty, labels).count() == 0
 

@@ -1,7 +1,9 @@
 """Judging documents by their text and by the sites they come from.
 
 A logistic classifier, fitted on labelled documents, gives the evidence of the
-text. Sites are a hierarchy of hosts and paths. The share of good documents of
+text's quality. Toxicity is judged apart from it, as a few words tell it and the
+many ordinary ones would outweigh them: those that are much more frequent in
+toxic documents than in others. Sites are a hierarchy of hosts and paths. The share of good documents of
 each host and of each path is estimated by empirical Bayes: sparse paths lean
 on their host, sparse hosts on the whole corpus, as strongly as the measured
 spread between them suggests. A site's estimate shifts the odds of its
@@ -26,7 +28,9 @@ WORD_SLOTS = 1 << 18
 SHAPES, SHAPE_STEPS = 5, 32
 SLOTS = WORD_SLOTS + SHAPES * (SHAPE_STEPS + 1)
 TRAINING_ROWS = 10_000
-LEAST_DOCUMENTS = 5  # in which a slot must be set for the classifier to learn its weight
+LEAST_DOCUMENTS = 5  # in which a slot must be set for the classifier to learn its weight, and toxic ones that hold a toxic word
+TOXIC_WORD = 3.0  # least log-ratio of a toxic word's frequencies in toxic and other documents
+TOXIC_TEXT = 6.0  # sum of the log-ratios of its distinct toxic words above which a text is toxic: two words, or one strong one
 
 _BYTE_KINDS = np.zeros((3, 256), dtype=np.int64)
 _BYTE_KINDS[0, 65:91] = 1  # capitals
@@ -74,22 +78,46 @@ def fit(features: list[np.ndarray], good: np.ndarray, steps: int = 120, rate: fl
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Fit the text classifier on at most ``rows`` labelled documents, chosen by a hash of their ids.
+def plain_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Yield the distinct words of each text without case and punctuation, as sorted 32-bit hashes."""
+    for _, words, bounds in hashed_documents(texts, lower=True, marks=False):
+        words = (words >> np.uint64(32)).astype(np.uint32)
+        for i in range(len(bounds) - 1):
+            yield np.unique(words[bounds[i]: bounds[i + 1]])
+
+
+def toxic_words(words: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that tell toxic documents, sorted, and the log-ratio of each."""
+    inside = [w for w, t in zip(words, toxic) if t]
+    if not inside:
+        return np.zeros(0, dtype=np.uint32), np.zeros(0)
+    known, times = np.unique(np.concatenate(inside), return_counts=True)
+    known, times = known[times >= LEAST_DOCUMENTS], times[times >= LEAST_DOCUMENTS]
+    others = np.zeros(len(known))
+    for w, t in zip(words, toxic):
+        if not t:
+            others += np.isin(known, w, assume_unique=True)
+    ratio = np.log((times + 0.5) / (len(inside) + 1)) - np.log((others + 0.5) / (len(words) - len(inside) + 1))
+    return known[ratio > TOXIC_WORD], ratio[ratio > TOXIC_WORD]
+
 
-    A document is good if its ``quality`` is 1 and its ``toxic`` 0. Without
-    labelled documents, every text is taken for good.
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Fit the quality classifier and find the toxic words, on at most ``rows`` labelled documents, chosen by a hash of their ids.
+
+    Without labelled documents, every text is taken for good.
     """
     prepare_workers(docs.sparkSession)
     chosen = (labels.where("doc_id is not null and quality is not null")
-              .groupBy("doc_id").agg((F.min("quality") > F.coalesce(F.max("toxic"), F.lit(0))).alias("good"))
+              .groupBy("doc_id").agg((F.min("quality") > 0).alias("good"), (F.coalesce(F.max("toxic"), F.lit(0)) > 0).alias("toxic"))
               .orderBy(F.xxhash64("doc_id")).limit(rows))
     slots = F.arrow_udf(lambda texts: pa.array([f.astype(np.int32).tobytes() for f in text_features(texts)], type=pa.binary()), "binary")
+    words = F.arrow_udf(lambda texts: pa.array([w.tobytes() for w in plain_words(texts)], type=pa.binary()), "binary")
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by ``rows``
-              .select(slots("text").alias("slots"), "good").collect())
+              .select(slots("text").alias("slots"), words("text").alias("words"), "good", "toxic").collect())
     if not sample:
-        return np.append(np.zeros(SLOTS), 10.0)
-    return fit([np.frombuffer(r["slots"], dtype=np.int32) for r in sample], np.array([float(r["good"]) for r in sample]))
+        return np.append(np.zeros(SLOTS), 10.0), toxic_words([], np.zeros(0))
+    weights = fit([np.frombuffer(r["slots"], dtype=np.int32) for r in sample], np.array([float(r["good"]) for r in sample]))
+    return weights, toxic_words([np.frombuffer(r["words"], dtype=np.uint32) for r in sample], np.array([r["toxic"] for r in sample]))
 
 
 def text_evidence(weights: np.ndarray):
@@ -103,6 +131,14 @@ def text_evidence(weights: np.ndarray):
     return F.arrow_udf(evidence, "double")
 
 
+def is_toxic(known: np.ndarray, ratios: np.ndarray):
+    """A function that tells whether a text is toxic, by the words and log-ratios of ``toxic_words``."""
+    def toxic(texts: pa.Array) -> pa.Array:
+        return pa.array([float(ratios[np.isin(known, w, assume_unique=True)].sum()) > TOXIC_TEXT for w in plain_words(texts)], type=pa.bool_())
+
+    return F.arrow_udf(toxic, "boolean") if len(known) else lambda text: F.lit(False)
+
+
 def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
@@ -143,17 +179,19 @@ def judge_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
     ``text_score`` is the text's log-odds of being good, ``site_share`` the
     estimated share of good documents at its site, given by the columns
     ``host`` and ``path`` (null is a site like any other), ``score`` the
-    probability from both; documents of at least one half are ``kept``. Needs
+    probability from both; documents of at least one half are ``kept`` unless
+    they are toxic. Needs
     ``doc_id`` and ``text``; a null text counts as empty. Columns of these four
     names are replaced, others stay. ``labels`` has ``doc_id``, ``quality`` and
     ``toxic``.
     """
-    evidence = text_evidence(train(docs, labels, training_rows))
+    weights, toxic = train(docs, labels, training_rows)
+    evidence = text_evidence(weights)
     docs = docs.drop("text_score", "site_share", "score", "kept")
     scored = docs.select(F.col(host).alias("host"), F.col(path).alias("path"), evidence("text").alias("e"))
     limited = F.greatest(F.least(F.col("e"), F.lit(15.0)), F.lit(-15.0))
     sites = broadcast_if_small(site_shares(scored.select("host", "path", (1 / (1 + F.exp(-limited))).alias("good"))))
-    judged = docs.withColumn("text_score", evidence("text")).join(
+    judged = docs.select("*", evidence("text").alias("text_score"), is_toxic(*toxic)("text").alias("_toxic")).join(
         sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")))
     odds = F.col("text_score") + F.col("shift")
-    return judged.select(*docs.columns, "text_score", "site_share", (1 / (1 + F.exp(-odds))).alias("score"), (odds >= 0).alias("kept"))
+    return judged.select(*docs.columns, "text_score", "site_share", (1 / (1 + F.exp(-odds))).alias("score"), ((odds >= 0) & ~F.col("_toxic")).alias("kept"))

@@ -23,6 +23,8 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[list(BREAKS)] = False
+_LETTER_BYTE = np.ones(256, dtype=bool)  # letters and digits, and all parts of characters beyond ASCII
+_LETTER_BYTE[[*range(48), *range(58, 65), *range(91, 97), *range(123, 128)]] = False
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -52,9 +54,9 @@ def _power(base: int, n: int) -> np.ndarray:
     return kept[:n]
 
 
-def _hash_words(data: np.ndarray, bounds: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(data: np.ndarray, bounds: np.ndarray, lower: bool, marks: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of ``data``; ``bounds`` are the byte positions where documents begin and end."""
-    inside = _WORD_BYTE[data]
+    inside = (_WORD_BYTE if marks else _LETTER_BYTE)[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -98,17 +100,17 @@ def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
-def hashed_documents(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_documents(texts: pa.Array, lower: bool = False, marks: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, word hashes, word bounds) for groups of consecutive rows of ``texts``.
 
     Row ``first + i`` of a group has the words ``hashes[bounds[i]:bounds[i + 1]]``;
-    a null text has none.
+    a null text has none. Without ``marks``, ASCII punctuation parts words as spaces do.
     """
     data, offsets = text_bytes(texts)
     row = 0
     while row < len(texts):
         after = max(row + 1, int(np.searchsorted(offsets, offsets[row] + GROUP_BYTES, side="right")) - 1)
-        hashes, bounds = _hash_words(data[offsets[row]: offsets[after]], offsets[row: after + 1] - offsets[row], lower)
+        hashes, bounds = _hash_words(data[offsets[row]: offsets[after]], offsets[row: after + 1] - offsets[row], lower, marks)
         yield row, hashes, bounds
         row = after
 
