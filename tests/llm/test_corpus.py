@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunelink.llm import near_duplicates
 from tunelink.llm.decontamination import find_benchmark_passages
-from tunelink.llm.fingerprints import compare_with_edited
+from tunelink.llm.fingerprints import add_fingerprint, compare_with_edited, likeness
 from tunelink.llm.mixing import mix_sources, mixed_documents, word_count
 from tunelink.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tunelink.llm.personal_data import find_personal_data
@@ -158,6 +158,17 @@ def test_fingerprints_follow_edits(docs, rows, empty):
     assert compare_with_edited(empty).count() == 0
 
 
+def test_fingerprints_of_texts_that_share_only_a_repeated_word(spark):
+    draw = random.Random(3)
+
+    def text(word):
+        return " ".join([*("".join(draw.choices("abcdef", k=6)) for _ in range(100)), *[word] * 42])
+
+    pairs = spark.createDataFrame([(text(f"again{i}"), text(f"again{i}")) for i in range(300)], "a string, b string")
+    prints = add_fingerprint(add_fingerprint(pairs, "a", "print_a"), "b", "print_b")
+    assert prints.agg(F.max(likeness("print_a", "print_b"))).first()[0] < 0.5
+
+
 def test_personal_data_in_fixed_formats_and_by_context(spark, empty):
     # All addresses and numbers here are made up for the test.
     texts = ["write a@b.example.c.d@e.example now", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111-1111 1111", "4111 1111-1111 1112",

@@ -1,10 +1,9 @@
 """Order MinHash fingerprints: near for texts that a few edits turn into each other.
 
 A text is the sequence of its k-mers, runs of ``K`` words, or of characters in
-short texts and those without spaces. Repeated k-mers are told apart by their occurrence number. The
-k-mers with the smallest hashes represent the text; from these, each hash
-function selects the smallest few and hashes them as a tuple in the order they
-have in the text. Moving a passage changes the order and thus the tuples, which
+short texts and those without spaces. Repeated k-mers are told apart by their
+occurrence number. From all of them, each hash function selects the two with the
+smallest hashes and hashes them as a tuple in the order they have in the text. Moving a passage changes the order and thus the tuples, which
 plain MinHash would not notice.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tunelink.llm.ranges import range_number
 
 K = 3
-SAMPLE = 32  # a power of two
+PLACE_BITS = 24  # low bits of a sorted hash that hold a place in the text or in a list
 FUNCTIONS = 16
 SHORT_TEXT = 200  # characters up to which k-mers are runs of characters,
 LONGEST_WORDS = 50  # and so they are in texts whose words are longer than this on average
@@ -38,23 +37,38 @@ def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     rows = step(rows, units=F.split(content, " "))
     in_words = (F.length(content) > SHORT_TEXT) & (F.size("units") * LONGEST_WORDS > F.length(content))
     rows = step(rows, units=F.transform(F.when(in_words, F.col("units")).otherwise(F.split(content, "")), lambda x: F.xxhash64(x)))
-    # The hash in the high bits and the position in the low ones: sorting numbers the occurrences of a k-mer.
-    kmers = F.transform("units", lambda x, i: F.shiftleft(F.xxhash64(x, *(F.get("units", i + j) for j in range(1, K))), 24) + i)
-    rows = step(rows, smallest=F.slice(F.sort_array(kmers), 1, SAMPLE))
-    rows = step(rows, smallest=F.col("smallest"), hashes=F.transform("smallest", lambda x: F.shiftright(x, 24)))
-    in_text = F.sort_array(F.transform("hashes", lambda x, i: F.struct(
-        F.get("smallest", i).bitwiseAND(F.lit((1 << 24) - 1)).alias("position"),
-        F.xxhash64(x, i + 1 - F.array_position("hashes", x)).alias("kmer"))))
-    rows = step(rows, kmers=F.transform(in_text, lambda x: x["kmer"]))
-    rows = step(rows, kmers=F.col("kmers"), chosen=F.array(*(_smallest_two("kmers", f) for f in range(FUNCTIONS))))
-    place = F.lit(SAMPLE - 1)
-    return step(rows, **{name: F.transform("chosen", lambda pair: F.xxhash64(F.transform(
-        F.sort_array(F.transform(pair, lambda x: x.bitwiseAND(place))), lambda i: F.get("kmers", i.cast("int")))).bitwiseAND(F.lit((1 << 32) - 1)))})
+    # The hash in the high bits and the position in the low ones: sorting brings the occurrences of a k-mer together, in order.
+    kmers = F.transform("units", lambda x, i: _with_place(F.xxhash64(x, *(F.get("units", i + j) for j in range(1, K))), i))
+    rows = step(rows, places=F.sort_array(kmers))
+    hashes = F.transform("places", lambda x: F.shiftright(x, PLACE_BITS))
+    rows = step(rows, places=F.col("places"), hashes=hashes)
+    firsts = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: (i == 0) | (F.get("hashes", i) != F.get("hashes", i - 1)))
+    rows = step(rows, places=F.col("places"), hashes=F.col("hashes"), firsts=firsts)
+    numbered = F.flatten(F.transform("firsts", lambda first, i: F.transform(  # the first occurrence keeps its hash
+        F.sequence(F.lit(0), F.coalesce(F.get("firsts", i + 1), F.size("hashes")) - first - 1),
+        lambda n: F.when(n == 0, F.get("hashes", first)).otherwise(F.xxhash64(F.get("hashes", first), n)))))
+    rows = step(rows, places=F.col("places"), kmers=F.when(F.size("firsts") == F.size("hashes"), F.col("hashes")).otherwise(numbered))
+    rows = step(rows, places=F.col("places"), kmers=F.col("kmers"), chosen=F.array(*(_smallest_two("kmers", f) for f in range(FUNCTIONS))))
+
+    def in_text(pair: Column) -> Column:
+        return F.sort_array(F.transform(pair, lambda x: F.struct(
+            _place(F.get("places", _place(x))).alias("position"), F.get("kmers", _place(x)).alias("kmer"))))
+
+    return step(rows, **{name: F.transform("chosen", lambda pair: F.xxhash64(F.transform(in_text(pair), lambda x: x["kmer"]))
+                                           .bitwiseAND(F.lit((1 << 32) - 1)))})
+
+
+def _with_place(value: Column, place: Column) -> Column:
+    return F.shiftleft(value, PLACE_BITS) + place
+
+
+def _place(packed: Column) -> Column:
+    return packed.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
 
 
 def _smallest_two(kmers: str, function: int) -> Column:
     """The two k-mers with the smallest hashes under a function; their places are in the low bits."""
-    return F.slice(F.sort_array(F.transform(kmers, lambda x, i: F.shiftleft(F.xxhash64(x, F.lit(function)), 5) + i)), 1, 2)
+    return F.slice(F.sort_array(F.transform(kmers, lambda x, i: _with_place(F.xxhash64(x, F.lit(function)), i))), 1, 2)
 
 
 def likeness(a: str, b: str) -> Column:
