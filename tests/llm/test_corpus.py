@@ -206,6 +206,15 @@ def test_benchmark_passages(spark, docs, rows, empty):
     assert find_benchmark_passages(empty, benchmark).count() == 0
 
 
+def test_long_benchmark_item_with_inserted_words(spark):
+    draw = random.Random(2)
+    item = ["".join(draw.choices("klmnop", k=6)) for _ in range(200)]
+    passage = [w for i, word in enumerate(item) for w in ([f"new{i}", word] if i in (40, 80, 120, 160) else [word])]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(["before", *passage, "after"]))], "doc_id long, text string")
+    assert [r.item_id for r in find_benchmark_passages(docs, benchmark).collect()] == [1]
+
+
 def test_quality_on_held_out_documents(spark, data_root, docs, empty):
     stored, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     judged = judge_documents(stored, labels.where("doc_id % 4 <> 0")).select("doc_id", "kept")

@@ -15,6 +15,7 @@ from tunelink.llm.small_sides import broadcast_if_small
 from tunelink.session import materialize
 
 SHINGLE_WORDS = 5
+LEAST_SHARED = 20  # shingles in one alignment that make a window worth comparing, however long the item
 BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))  # first bit and number of bits
 RADIUS = 2 * len(BLOCKS) - 1  # with at most one wrong bit in some block
 SPACE = r"[\x20\x09-\x0D]+"
@@ -77,12 +78,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similar
 
     document = ["doc_id", "version"]
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), _words("text").alias("words"))
-    # A similar passage keeps at least a quarter of the item's shingles in one unbroken alignment.
+    # Each inserted or deleted word starts a new alignment, but a similar passage has so few of them that its longest
+    # alignment keeps a quarter of the item's shingles or, in long items, more than LEAST_SHARED.
     windows = materialize(
         texts.select(*document, F.posexplode(_shingles("words")).alias("at", "shingle")).join(known, "shingle")
         .groupBy(*document, "length", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("first_word"))
         .agg(F.count_distinct("at").alias("shared"))
-        .where(F.col("shared") * 4 >= F.col("length") - SHINGLE_WORDS + 1).drop("shared"))
+        .where((F.col("shared") >= LEAST_SHARED) | (F.col("shared") * 4 >= F.col("length") - SHINGLE_WORDS + 1)).drop("shared"))
 
     places = broadcast_if_small(windows.withColumnsRenamed({"doc_id": "_id", "version": "_version"}))
     cut = (texts.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
