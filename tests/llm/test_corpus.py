@@ -215,6 +215,15 @@ def test_long_benchmark_item_with_inserted_words(spark):
     assert [r.item_id for r in find_benchmark_passages(docs, benchmark).collect()] == [1]
 
 
+def test_benchmark_items_that_lack_their_first_words(spark):
+    draw = random.Random(4)
+    items = [["".join(draw.choices("klmnop", k=7)) for _ in range(59)] for _ in range(300)]
+    before = [["".join(draw.choices("abcdef", k=7)) for _ in range(9)] for _ in items]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(b + x[6:])) for i, (b, x) in enumerate(zip(before, items))], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, benchmark).collect()} == {(i, i) for i in range(300)}
+
+
 def test_quality_on_held_out_documents(spark, data_root, docs, empty):
     stored, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     judged = judge_documents(stored, labels.where("doc_id % 4 <> 0")).select("doc_id", "kept")

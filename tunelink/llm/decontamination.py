@@ -2,8 +2,9 @@
 
 Windows as long as an item are cut from a document wherever it shares a run of
 shingles with one. Each window gets a SimHash, and an index over blocks of its
-bits, with one wrong bit allowed in each, finds all items within a Hamming
-radius. The shingles of those, weighted by how often they occur, then decide.
+bits finds the items that differ in at most two bits of some block: all within
+17 bits, and most beyond. The shingles of those, weighted by how often they
+occur, then decide.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from tunelink.session import materialize
 SHINGLE_WORDS = 5
 LEAST_SHARED = 20  # shingles in one alignment that make a window worth comparing, however long the item
 BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))  # first bit and number of bits
-RADIUS = 2 * len(BLOCKS) - 1  # with at most one wrong bit in some block
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -41,14 +41,14 @@ def _simhash(words: str) -> Column:
 
 
 def _blocks(fingerprint: str, wrong_bits: bool) -> Column:
-    """Index keys (block, value) of a fingerprint; with ``wrong_bits`` also those that differ in one bit."""
+    """Index keys (block, value) of a fingerprint; with ``wrong_bits`` also those that differ in one or two bits."""
     keys = []
     for number, (first, width) in enumerate(BLOCKS):
         value = F.shiftrightunsigned(fingerprint, first).bitwiseAND(F.lit((1 << width) - 1))
-        changes = [0, *(1 << bit for bit in range(width))] if wrong_bits else [0]
-        keys += [F.struct(F.lit(number).alias("block"), value.bitwiseXOR(F.lit(change).cast("bigint")).alias("value"))
-                 for change in changes]
-    return F.array(*keys)
+        changes = sorted({1 << a ^ 1 << b for a in range(width) for b in range(width)} | {1 << a for a in range(width)}) if wrong_bits else [0]
+        keys.append(F.transform(F.lit(changes).cast("array<bigint>"), lambda change: F.struct(
+            F.lit(number).alias("block"), value.bitwiseXOR(change).alias("value"))))
+    return F.concat(*keys)
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -93,7 +93,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similar
                                  _simhash("words").alias("window_print")))
     indexed = items.select("item_id", "shingles", "print", F.explode(_blocks("print", True)).alias("key"))
     near = (cut.withColumn("key", F.explode(_blocks("window_print", False))).join(indexed, "key")
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= RADIUS)
             .withColumn("similarity", _similarity("found", "shingles")).where(F.col("similarity") >= least_similarity))
     best = F.max(F.struct("similarity", -F.col("first_word"), "n_words")).alias("best")
     return (near.groupBy("doc_id", "item_id").agg(best)
