@@ -1,8 +1,10 @@
 """Hot keys in the lookup join, and shares at the same instant in per-user time logic."""
 
 import datetime as dt
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from tunelink.operators import activity as AC
 from tunelink.operators.skew import hot_keys, lookup_join
@@ -22,6 +24,18 @@ def test_lookup_join_with_and_without_hot_list(spark):
         assert Counter(tuple(r) for r in df.collect()) == want
 
 
+def test_lookup_join_with_a_hot_list_that_varies(spark):
+    # Each evaluation of this list gives other keys, as a limit over unordered rows may.
+    vary = F.udf(lambda i: f"k{random.SystemRandom().randrange(3000)}", "string").asNondeterministic()
+    rows = spark.range(3000).select("id", F.concat(F.lit("k"), "id").alias("key"))
+    joined = lookup_join(rows, rows.select("key", F.col("id").alias("val")), "key", ["id"], hot=spark.range(3000).select(vary("id").alias("key")))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert sorted((r.id, r.val) for r in joined.collect()) == [(i, i) for i in range(3000)]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_hot_keys_finds_the_dominant_key(spark):
     df = spark.createDataFrame([("hot" if i % 3 else f"c{i}",) for i in range(30000)], "key string")
     assert [r.key for r in hot_keys(df, "key", sample_fraction=0.1).collect()] == ["hot"]

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelink.session import materialize
+
 MAX_HOT_KEYS = 1000
 _NO_MATCH_PREFIX = "\u0000nomatch:"
 
@@ -57,7 +59,8 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, spread_cols: list[s
     if hot is None:
         joined = probe.join(lookup, "_join_key", "left")
     else:
-        hot_list = F.broadcast(hot.select(F.col(key).alias("_join_key")).distinct().limit(MAX_HOT_KEYS))
+        # Stored once: its three uses must see the same keys, and which ones the limit takes may vary.
+        hot_list = F.broadcast(materialize(hot.select(F.col(key).alias("_join_key")).distinct().limit(MAX_HOT_KEYS)))
         hot_lookup = lookup.join(hot_list, "_join_key", "left_semi")
         joined_hot = probe.join(hot_list, "_join_key", "left_semi").join(F.broadcast(hot_lookup), "_join_key", "left")
         joined_cold = probe.join(hot_list, "_join_key", "left_anti").join(lookup, "_join_key", "left")
