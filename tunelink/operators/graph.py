@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.operators import components
+from tunelink.operators.positions import with_position
 from tunelink.session import materialize
 
 
@@ -89,6 +90,5 @@ def item_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
 
 def with_positions(scores: DataFrame) -> DataFrame:
     """Number items 1, 2, ... by score descending, then item ascending, without one-task ranking."""
-    ordered = scores.orderBy(F.col("score").desc(), F.col("item").asc())
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (pair[0]["item"], float(pair[0]["score"]), pair[1] + 1))
-    return scores.sparkSession.createDataFrame(indexed, "item string, score double, position int")
+    return with_position(scores.select("item", "score"), [F.col("score").desc(), F.col("item").asc()]).withColumn(
+        "position", F.col("position").cast("int"))

@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelink.operators.positions import with_position
 from tunelink.session import materialize
 
 HASHED_DIMS = 32
@@ -60,9 +61,8 @@ def _dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
     Values are numbered in sorted order, so every recomputation gives the same
     numbers; the table is stored once so that ratings and results agree.
     """
-    values = df.select(col).distinct().orderBy(col)
-    indexed = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return materialize(values.sparkSession.createDataFrame(indexed, f"{col} string, {id_col} int"))
+    numbered = with_position(df.select(col).distinct(), [F.col(col)], id_col)
+    return materialize(numbered.select(col, (F.col(id_col) - 1).cast("int").alias(id_col)))
 
 
 def recommend_items(rows: DataFrame, per_user: int = 10, rank: int = 8, max_iter: int = 10,
