@@ -11,9 +11,11 @@ from tunelink.llm.decontamination import find_benchmark_passages
 from tunelink.llm.fingerprints import compare_with_edited
 from tunelink.llm.mixing import mix_sources, word_count
 from tunelink.llm.near_duplicates import near_duplicate_groups
+from tunelink.llm.neighbours import nearest_neighbours
 from tunelink.llm.personal_data import find_personal_data
 from tunelink.llm.quality import judge_documents
 from tunelink.llm.repeated_passages import remove_repeated_passages
+from tunelink.llm.resampling import score_documents
 from tunelink.llm.sharding import shard_documents
 from tunelink.llm.tokens import tokenize_documents
 from tunelink.llm.url_rules import judge_urls
@@ -87,3 +89,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids in binary files, read back from them."""
     return tokenize_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts by single words, and the tenth that is drawn by it."""
+    return score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, longest=1)
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
