@@ -112,7 +112,7 @@ def _exits(left: DataFrame, nodes: DataFrame, deepest: int) -> DataFrame:
     known to lie on the path, from which the search starts.
     """
     handles = nodes.select(_digest(F.col("run"), two_fattest(F.col("top"), F.col("depth")) - F.col("top")).alias("handle"),
-                           F.col("top").alias("_top"), F.col("depth").alias("_depth"), F.col("node").alias("_node")).where("_depth > 0")
+                           F.col("top").alias("_top"), F.col("depth").alias("_depth"), F.col("node").alias("_node")).where("_depth > 0").hint("merge")
     found = left.select("*", F.col("known").alias("low"), F.col("length").alias("high"))
     for _ in range(deepest.bit_length()):
         ahead = F.col("low") < F.col("high")
@@ -126,7 +126,7 @@ def _exits(left: DataFrame, nodes: DataFrame, deepest: int) -> DataFrame:
             .otherwise(F.col("low")).alias("low"),
             F.when(~ahead | whole, F.col("high")).when(F.col("_node").isNull(), F.col("probe") - 1).otherwise(F.col("_top")).alias("high"))
     runs = nodes.where("depth > 0").select(F.substr("run", F.lit(1), F.lit(WIDTH)).alias("next"), F.col("node").alias("edge"),
-                                           F.col("run").alias("_run"), F.col("depth").alias("_depth"))
+                                           F.col("run").alias("_run"), F.col("depth").alias("_depth")).hint("merge")
     onward = found.withColumn("next", F.when(F.col("low") < F.col("length"), _digest(F.col("path"), F.col("low") + 1)).otherwise(F.col("node")))
     steps = F.sequence(F.lit(1), F.least("_depth", "length") - F.col("low"))
     shared = F.size(F.filter(steps, lambda i: _digest(F.col("_run"), i) == _digest(F.col("path"), F.col("low") + i)))
@@ -160,11 +160,14 @@ def _insert_all(paths: DataFrame) -> DataFrame:
         F.lit(b"").alias("run"), F.array(F.lit(0).cast("bigint")).alias("chars"))
     left = materialize(paths.where(F.length("path") > 0).select(
         "node", "path", "chars", (F.length("path") / WIDTH).cast("int").alias("length"), F.lit(0).alias("known")))
-    for _ in range(MAX_BATCHES):
+    for batch in range(MAX_BATCHES):
         deepest = left.agg(F.max("length")).first()[0]
         if deepest is None:
             return nodes
-        exits = materialize(_exits(left, nodes, deepest))
+        if batch:
+            exits = materialize(_exits(left, nodes, deepest))
+        else:  # all leave at the root
+            exits = left.withColumn("edge", F.lit(None).cast("binary")).withColumn("at", F.lit(0))
         cuts = exits.where("edge is not null").groupBy(F.col("edge").alias("node")).agg(F.collect_set("at").alias("at"))
         leaving = exits.where("at < length").withColumn("leaves_by", _digest(F.col("path"), F.col("at") + 1))
         chosen = leaving.groupBy("leaves_by").agg(F.min("node").alias("node")).select("node")
