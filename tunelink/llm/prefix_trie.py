@@ -30,6 +30,7 @@ NOTHING = hashlib.sha256(b"").hexdigest()
 IDS_IN_BLOCK = 1000
 PATH_SCHEMA = "conv_id BIGINT, path BINARY, chars ARRAY<BIGINT>"
 NODE = ["node", "parent", "top", "depth", "run", "chars"]
+STEPS_AT_ONCE = 4  # enough for conversations of up to 15 turns
 MAX_BATCHES = 200
 
 
@@ -105,26 +106,36 @@ def _ends(sequences: DataFrame) -> DataFrame:
             .mapInArrow(hashed, "node BINARY, ended BIGINT, first_ended BIGINT, ends_sha256 STRING"))
 
 
-def _exits(left: DataFrame, nodes: DataFrame, deepest: int) -> DataFrame:
+def _search(searching: DataFrame, handles: DataFrame) -> DataFrame:
+    """One step: look up the path up to the two-fattest depth between ``low`` and ``high``, and narrow these by what is found."""
+    ahead, met, path = F.col("low") < F.col("high"), F.col("_node").isNotNull(), F.col("path")
+    # Rows that are done look for their own end, which spreads them.
+    probe = F.when(ahead, two_fattest(F.col("low"), F.col("high")))
+    looked = searching.select("*", probe.alias("probe"), F.coalesce(_digest(path, probe), F.col("node")).alias("handle")).join(handles, "handle", "left")
+    whole = F.coalesce((F.col("_depth") <= F.col("length")) & (_digest(path, F.col("_depth")) == F.col("_node")), F.lit(False))
+    # A node whose run the path shares in part is where it leaves: the search ends at the node above.
+    low = F.when(ahead & met, F.when(whole, F.col("_depth")).otherwise(F.col("_top"))).otherwise(F.col("low"))
+    high = F.when(~ahead | whole, F.col("high")).when(met, F.col("_top")).otherwise(F.col("probe") - 1)
+    return looked.select(*(c for c in searching.columns if c not in ("low", "high")), low.alias("low"), high.alias("high"))
+
+
+def _exits(left: DataFrame, nodes: DataFrame) -> DataFrame:
     """Find where each path leaves the trie: ``at``, the depth it shares with it, and ``edge``, the node whose run it leaves.
 
     ``edge`` is null where it leaves at a node. ``known`` is the depth of a node
-    known to lie on the path, from which the search starts.
+    known to lie on the path, from which the search starts. Long conversations
+    take more steps than most, and go on alone.
     """
     handles = nodes.select(_digest(F.col("run"), two_fattest(F.col("top"), F.col("depth")) - F.col("top")).alias("handle"),
                            F.col("top").alias("_top"), F.col("depth").alias("_depth"), F.col("node").alias("_node")).where("_depth > 0").hint("merge")
-    found = left.select("*", F.col("known").alias("low"), F.col("length").alias("high"))
-    for _ in range(deepest.bit_length()):
-        ahead = F.col("low") < F.col("high")
-        probe = found.withColumn("probe", F.when(ahead, two_fattest(F.col("low"), F.col("high"))))
-        met = (probe.withColumn("handle", F.coalesce(_digest(F.col("path"), F.col("probe")), F.col("node")))
-               .join(handles, "handle", "left"))
-        whole = F.coalesce((F.col("_depth") <= F.col("length")) & (_digest(F.col("path"), F.col("_depth")) == F.col("_node")), F.lit(False))
-        # A node whose run the path shares in part is where it leaves: the search ends at the node above.
-        found = met.select(
-            *left.columns, F.when(ahead & F.col("_node").isNotNull(), F.when(whole, F.col("_depth")).otherwise(F.col("_top")))
-            .otherwise(F.col("low")).alias("low"),
-            F.when(~ahead | whole, F.col("high")).when(F.col("_node").isNull(), F.col("probe") - 1).otherwise(F.col("_top")).alias("high"))
+    searching, found = left.select("*", F.col("known").alias("low"), F.col("length").alias("high")), None
+    while found is None or searching.limit(1).count():
+        for _ in range(STEPS_AT_ONCE):
+            searching = _search(searching, handles)
+        searching = materialize(searching)
+        done = searching.where("low >= high")
+        found = found.unionByName(done) if found is not None else done
+        searching = searching.where("low < high")
     runs = nodes.where("depth > 0").select(F.substr("run", F.lit(1), F.lit(WIDTH)).alias("next"), F.col("node").alias("edge"),
                                            F.col("run").alias("_run"), F.col("depth").alias("_depth")).hint("merge")
     onward = found.withColumn("next", F.when(F.col("low") < F.col("length"), _digest(F.col("path"), F.col("low") + 1)).otherwise(F.col("node")))
@@ -161,11 +172,10 @@ def _insert_all(paths: DataFrame) -> DataFrame:
     left = materialize(paths.where(F.length("path") > 0).select(
         "node", "path", "chars", (F.length("path") / WIDTH).cast("int").alias("length"), F.lit(0).alias("known")))
     for batch in range(MAX_BATCHES):
-        deepest = left.agg(F.max("length")).first()[0]
-        if deepest is None:
+        if not left.limit(1).count():
             return nodes
         if batch:
-            exits = materialize(_exits(left, nodes, deepest))
+            exits = materialize(_exits(left, nodes))
         else:  # all leave at the root
             exits = left.withColumn("edge", F.lit(None).cast("binary")).withColumn("at", F.lit(0))
         cuts = exits.where("edge is not null").groupBy(F.col("edge").alias("node")).agg(F.collect_set("at").alias("at"))
