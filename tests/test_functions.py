@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tunelink.functions import html as H
 from tunelink.functions import links as L
+from tunelink.functions import payload as J
 from tunelink.functions import times as T
+from tunelink.operators.archive import json_table
 
 
 def one_col(spark, values, fn):
@@ -35,6 +37,7 @@ def test_meta_lookup_cases(spark):
         ('<script>"<meta property=og:title content=X>"</script>', None),
         ('<meta\n  property="og:title"\n  content="Say &quot;hi&quot; &amp;lt;3" />', 'Say "hi" &lt;3'),
         ('<style>p{}</style><meta property="og:title" content="&#39;quoted&#39;">', "'quoted'"),
+        ('<meta property="og:title" content="A &amp B &#146;&#x41 &#0; &nope; /?a=1&copy=2">', "A & B \u2019A \ufffd &nope; /?a=1&copy=2"),
         ('<!-- unclosed comment <meta property="og:title" content="X">', None),
         (None, None),
     ]
@@ -50,6 +53,7 @@ def test_clean_label_cases(spark):
         ("A & B", "A &amp; B"),
         ("<script>x()</script>App", "App"),
         ('<a href="x">  Padded\n  label  </a>', "Padded label"),
+        ('<a title="x>y">App</a> <b title="p>q">&copy2</b>', "App <b>\u00a92</b>"),
         ("<EM>Loud</EM> 1 < 2", "<em>Loud</em> 1 &lt; 2"),
         (None, None),
     ]
@@ -100,3 +104,17 @@ def test_created_at_is_utc(spark, zone):
         assert [r["u"] for r in rows[1:]] == [None, None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_payload_is_exactly_one_object(spark):
+    # Made-up payloads; the broken ones must not pass as objects.
+    J.allow_repeated_keys(spark)
+    whole, broken = ['{"id":1}', ' {"a":[1,{"b":"]}"}]}\n'], ['{"id":1}]}', '{"id":1}]', '{"a":1},{"b":2}', '{"a":1}}', "[]", "", "{", None]
+    assert one_col(spark, whole + broken, lambda v: J.is_json_object(v, J.parse_payload(v))) == [True] * 2 + [False] * len(broken)
+
+
+def test_table_of_lines_that_are_not_all_objects(spark):
+    lines = spark.createDataFrame([('{"a":1}',), ("[]",), ('{"b":"x"}',), ("7",)], "value string")
+    table = json_table(lines)
+    assert table.columns == ["_line", "a", "b"]
+    assert {tuple(r) for r in table.collect()} == {('{"a":1}', 1, None), ("[]", None, None), ('{"b":"x"}', None, "x"), ("7", None, None)}

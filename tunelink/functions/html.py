@@ -28,8 +28,15 @@ MARKUP = (r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?
 # One name=value attribute, the value double-quoted, single-quoted or bare.
 ATTRIBUTE = r"""([^\s"'<>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
 
-# A character reference after its ampersand: hexadecimal, decimal or named.
-REFERENCE = r"^#[xX]([0-9A-Fa-f]{1,6});|^#([0-9]{1,7});|^([A-Za-z][A-Za-z0-9]*;)"
+# A character reference after its ampersand: hexadecimal, decimal, or named with its semicolon.
+REFERENCE = r"^#[xX]0*([0-9A-Fa-f]+);?|^#0*([0-9]+);?|^([A-Za-z][A-Za-z0-9]*;)"
+
+# Names that are also read without a semicolon, the longest first. In attributes none that a letter, digit or '=' follows.
+OPEN_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+OPEN_REFERENCE, OPEN_IN_ATTRIBUTE = f"^({OPEN_NAMES})", f"^({OPEN_NAMES})(?![=A-Za-z0-9])"
+
+# What browsers show for the control characters 128 to 159: those of Windows-1252, where it has one.
+WINDOWS_CHARACTERS = [bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)]
 
 # Tags that survive cleaning of a client label, written lower-case without attributes.
 SIMPLE_TEXT_TAGS = ("b", "em", "i", "strong", "u")
@@ -37,26 +44,35 @@ SIMPLE_TEXT_TAGS = ("b", "em", "i", "strong", "u")
 
 @functools.cache
 def _named_characters(application: str) -> Column:
-    """The characters that HTML names, by name with its semicolon."""
-    return F.from_json(F.lit(json.dumps({name: c for name, c in html5.items() if name.endswith(";")})), "map<string,string>")
+    """The characters that HTML names, by name with its semicolon if it needs one."""
+    return F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
 
 
-def _character(code: Column) -> Column:
-    """The character of a code point; the replacement character for one that is none."""
+def _character(digits: Column, base: int) -> Column:
+    """The character of a code point written in ``base`` without leading zeros; the replacement character for one that is none."""
+    code = F.when(F.length(digits) > 7, -1).otherwise(F.conv(digits, base, 10).cast("int"))
     valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    return F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    return (F.when(code.between(128, 159), F.get(F.lit(WINDOWS_CHARACTERS), code - 128))
+            .otherwise(F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")))
 
 
-def decode_entities(text: Column) -> Column:
-    """Replace every character reference once, in one pass; unknown ones stay as they are."""
+def decode_entities(text: Column, attribute: bool = False) -> Column:
+    """Replace every character reference once, in one pass; unknown ones stay as they are.
+
+    Some names need no semicolon. In an ``attribute`` they do before a letter,
+    digit or '=', so that links with parameters such as '&copy=' stay intact.
+    """
     names = _named_characters(SparkContext._active_spark_context.applicationId)
 
     def decoded(part: Column) -> Column:
         whole = F.regexp_extract(part, REFERENCE, 0)
         hexadecimal, decimal, name = (F.regexp_extract(part, REFERENCE, group) for group in (1, 2, 3))
-        character = (F.when(hexadecimal != "", _character(F.conv(hexadecimal, 16, 10).cast("bigint")))
-                     .when(decimal != "", _character(decimal.cast("bigint"))).when(name != "", F.try_element_at(names, name)))
-        return F.coalesce(F.concat(character, F.substring(part, F.length(whole) + 1, F.length(part))), F.concat(F.lit("&"), part))
+        character = (F.when(hexadecimal != "", _character(hexadecimal, 16)).when(decimal != "", _character(decimal, 10))
+                     .when(name != "", F.try_element_at(names, name)))
+        opened = F.regexp_extract(part, OPEN_IN_ATTRIBUTE if attribute else OPEN_REFERENCE, 1)
+        return F.coalesce(F.concat(character, F.substring(part, F.length(whole) + 1, F.length(part))),
+                          F.when(opened != "", F.concat(F.try_element_at(names, opened), F.substring(part, F.length(opened) + 1, F.length(part)))),
+                          F.concat(F.lit("&"), part))
 
     parts = F.split(text, "&")
     return F.when(~F.contains(text, F.lit("&")), text).otherwise(
@@ -90,8 +106,8 @@ def meta_properties(html: Column) -> Column:
         names, values = _attribute_values(tag)
         prop = _first_attribute(names, values, "property")
         content = F.coalesce(_first_attribute(names, values, "content"), F.lit(""))
-        return F.struct(F.lower(decode_entities(prop)).alias("property"),
-                        decode_entities(content).alias("content"))
+        return F.struct(F.lower(decode_entities(prop, attribute=True)).alias("property"),
+                        decode_entities(content, attribute=True).alias("content"))
 
     return F.filter(F.transform(tags, one), lambda m: m["property"].isNotNull())
 
@@ -112,9 +128,9 @@ def clean_label(source: Column) -> Column:
     """
     out = F.regexp_replace(source, r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)", "")
     for tag in SIMPLE_TEXT_TAGS:
-        out = F.regexp_replace(out, rf"(?i)<{tag}(?:\s[^>]*)?>", f"\u0001{tag}\u0002")
+        out = F.regexp_replace(out, rf"(?i)<{tag}(?:\s{TAG_REST}|>)", f"\u0001{tag}\u0002")
         out = F.regexp_replace(out, rf"(?i)</{tag}\s*>", f"\u0001/{tag}\u0002")
-    out = F.regexp_replace(out, r"</?[A-Za-z!?][^>]*>", "")
+    out = F.regexp_replace(out, rf"</?[A-Za-z]{TAG_REST}|<[!?][^>]*>", "")
     out = decode_entities(out)
     out = F.replace(out, F.lit("&"), F.lit("&amp;"))
     out = F.replace(out, F.lit("<"), F.lit("&lt;"))

@@ -7,12 +7,17 @@ expressions that stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON white space: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
+# Stands after a value to show that the parser got past it. Random, so that no payload can hold it.
+END_MARK = uuid.uuid4().hex
+
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -23,8 +28,8 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def parse_payload(value: Column) -> Column:
     """Parse a JSON string into a VARIANT; null when it is not exactly one valid JSON value."""
-    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    return F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+    marked = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
+    return F.when(F.try_variant_get(marked, "$[1]", "string") == END_MARK, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def is_json_object(value: Column, doc: Column) -> Column:
@@ -49,6 +54,12 @@ def get_integer(doc: Column, path: str) -> Column:
     return F.when(kind.isin(*INTEGER_VARIANT_TYPES), F.try_variant_get(doc, path, "bigint"))
 
 
+def get_id(doc: Column, path: str) -> Column:
+    """The 64-bit id at ``path``, stored as a JSON integer or as a string of digits, else null."""
+    text = F.when(F.schema_of_variant(F.try_variant_get(doc, path, "variant")) == "STRING", F.try_variant_get(doc, path, "string"))
+    return F.coalesce(get_integer(doc, path), F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint")))
+
+
 def is_object_at(doc: Column, path: str) -> Column:
     """True when the value at ``path`` is a JSON object."""
     return F.coalesce(F.try_variant_get(doc, path, "map<string,variant>").isNotNull(), F.lit(False))

@@ -67,7 +67,8 @@ def json_table(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     J.allow_repeated_keys(lines.sparkSession)
     doc = J.parse_payload(F.col(value_col))
-    schema = lines.select(doc.alias("_doc")).where(F.col("_doc").isNotNull()).agg(
+    objects = lines.where(J.is_json_object(F.col(value_col), doc))
+    schema = objects.select(doc.alias("_doc")).agg(
         F.schema_of_variant_agg("_doc").alias("s")).first()["s"]
     if not schema or not schema.startswith("OBJECT<"):
         return lines.select(F.col(value_col).alias("_line"))

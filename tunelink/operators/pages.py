@@ -112,9 +112,11 @@ PAGE_FIELD_NAMES = ("full_title", "title", "description", "artist", "type", "son
                     "playlist_created_by")
 
 
-def page_metadata_from_log(pages: DataFrame) -> DataFrame:
+def page_metadata_from_log(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``page_metadata`` of each link's latest successful fetch, straight from the fetch log.
 
+    ``extra`` may name ``fetched_at`` and ``fetch_id``, to be returned as well.
+
     The share fields are read from every successful fetch where it is stored
     (no shuffle), and only then is the latest fetch per link chosen. The
     shuffle carries a few short strings per page instead of the page body;
@@ -125,7 +127,27 @@ def page_metadata_from_log(pages: DataFrame) -> DataFrame:
     fields = computed_once(ok, "meta", H.meta_properties("html")).select(
         "url", "fetch_id", "fetched_at", F.struct(*page_fields("meta")).alias("_f"))
     best = fields.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "_f")).alias("_b"))
-    return best.select("url", *[F.col(f"_b._f.{c}").alias(c) for c in PAGE_FIELD_NAMES])
+    return best.select("url", *[F.col(f"_b.{c}").alias(c) for c in extra], *[F.col(f"_b._f.{c}").alias(c) for c in PAGE_FIELD_NAMES])
+
+
+def item_catalog(pages: DataFrame) -> DataFrame:
+    """One metadata record per catalogue item, from the pages of all links that name it.
+
+    The item's type is that of its newest page with one; every other field comes
+    from the newest page of that type that has it, so a gap in one page is
+    filled from another. Pages are summed up per item and type first, which
+    keeps an item with very many links apart from its task's memory.
+    """
+    fields = [c for c in PAGE_FIELD_NAMES if c != "type"]
+    named = page_metadata_from_log(pages, extra=("fetched_at", "fetch_id")).select("*", L.catalogue_item(F.col("url")).alias("_item"))
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("fetched_at", "fetch_id", F.col(c).alias("value")))).alias(c) for c in fields]
+    by_type = (named.where("_item.canonical_url is not null").groupBy("_item.canonical_url", "_item.item_type", "type")
+               .agg(*newest, F.max(F.struct("fetched_at", "fetch_id")).alias("newest"), F.count("*").alias("pages")))
+    values = F.struct("type", *(F.col(f"{c}.value").alias(c) for c in fields))
+    best = F.max(F.struct(F.col("type").isNotNull().alias("typed"), "newest", values.alias("page"))).alias("best")
+    return (by_type.groupBy("canonical_url", "item_type")
+            .agg(best, F.sum("pages").alias("pages"), F.max("newest.fetched_at").alias("last_fetched"))
+            .select("canonical_url", "item_type", "best.page.type", *(f"best.page.{c}" for c in fields), "pages", "last_fetched"))
 
 
 def page_tag_coverage(metadata: DataFrame) -> DataFrame:
