@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from tunelink.operators import taste as TS
 from tunelink.plans import archive as R
-from tunelink.sinks.outputs import _bulk_send
+from tunelink.sinks.outputs import SearchIndexTarget, _bulk_send
 from tunelink.sources import fetch as FT
 
 
@@ -110,3 +110,22 @@ def test_bulk_requests_hold_one_line_per_document():
     _bulk_send(docs, "http://index.invalid", "posts", 500, 1.0, post=lambda url, body, timeout: sent.append(body.decode()))
     lines = [json.loads(line) for line in sent[0].splitlines()]
     assert lines == [{"index": {"_index": "posts", "_id": "1"}}, {"id": 1}, {"index": {"_index": "posts", "_id": "2"}}, {"id": 2}]
+
+
+def test_refused_documents_are_kept_and_the_others_indexed(spark, tmp_path):
+    asked = tmp_path / "asked"
+    asked.mkdir()
+
+    def service(url, body, timeout):  # made up for the test: refuses one document and is too busy for another at first
+        ids = [json.loads(line)["index"]["_id"] for line in body.decode().splitlines()[::2]]
+        status = {i: 400 if i == "0-7" else 429 if i == "0-9" and len(ids) > 1 else 201 for i in ids}
+        (asked / f"{ids[0]}-{len(ids)}").write_text(" ".join(i for i in ids if status[i] == 201))
+        return {"errors": max(status.values()) > 201,
+                "items": [{"index": {"_id": i, "status": s, **({"error": {"type": "bad"}} if s > 201 else {})}} for i, s in status.items()]}
+
+    docs = spark.createDataFrame([(f"0-{i}", json.dumps({"n": i})) for i in range(1000)], "doc_id string, doc string")
+    target = SearchIndexTarget("posts", endpoint="http://index.invalid", folder=str(tmp_path), batch_size=100, post=service)
+    target.write(docs, 0)
+    indexed = [i for file in asked.iterdir() for i in file.read_text().split()]
+    assert sorted(indexed) == sorted(f"0-{i}" for i in range(1000) if i != 7)
+    assert [tuple(r) for r in target.read_refused(spark).collect()] == [("0-7", 400, '{"type": "bad"}', '{"n": 7}')]

@@ -126,3 +126,12 @@ def test_archive_writes_database_tables(spark, data):
     for cat in ("song", "playlist", "album"):
         back = spark.read.jdbc(url, f"spotify_{cat}", properties={**props, "pushDownPredicate": "false"})
         assert back.count() == rows.where(F.col("category") == cat).count()
+
+
+def test_outputs_end_complete_after_failing_midway(spark, data):
+    found = S.archive_output_recovery(spark, data)
+    raw = Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in found.where("output = 'raw'").collect())
+    assert raw == Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in B.feed_ingest_batch(spark, data).collect())
+    shares = found.where("output <> 'raw'").withColumnRenamed("output", "category").drop("value")
+    columns = shares.columns
+    assert multiset(shares, columns) == multiset(B.archive_rows(spark, data), columns)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelink.operators import pages as PG
-from tunelink.schemas import SHARE_COLUMNS
+from tunelink.schemas import CATEGORIES, SHARE_COLUMNS, category_columns
 from tunelink.session import run_folder
 from tunelink.sinks import outputs as O
 from tunelink.sources.tables import read_pages, table_path
@@ -102,14 +103,18 @@ def archive_batch(spark: SparkSession, data_dir: str, jdbc: dict | None = None)
     return _curated(spark, outputs)
 
 
+def _in_batches(spark: SparkSession, topic: O.TopicTarget, run: str) -> O.TopicTarget:
+    """The topic as several files, which a stream can read one by one."""
+    folder = f"{run}/topic_in_batches"
+    spark.read.parquet(topic.folder).repartition(BATCHES_OF_RESTART).write.parquet(folder)
+    return O.TopicTarget(topic.topic, folder=folder)
+
+
 def archive_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the archive job inside its second batch and start it again; every row is there exactly once."""
     run = run_folder(spark, "archive_stream_restart")
     topic = publish_topic(spark, data_dir, run)
-    stored = spark.read.parquet(topic.folder)
-    folder = f"{run}/topic_in_batches"
-    stored.repartition(BATCHES_OF_RESTART).write.parquet(folder)
-    topic = O.TopicTarget(topic.topic, folder=folder)
+    topic = _in_batches(spark, topic, run)
     metadata = materialize_page_metadata(spark, data_dir, f"{run}/page_metadata")
     checkpoint = f"{run}/checkpoints/archive"
     outputs = _archive_outputs(run)
@@ -124,6 +129,38 @@ def archive_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _curated(spark, outputs)
 
 
+def archive_output_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let every output of the archive job fail once, half-written, and return what the outputs hold in the end."""
+    run = run_folder(spark, "archive_output_recovery")
+    topic = _in_batches(spark, publish_topic(spark, data_dir, run), run)
+    metadata = materialize_page_metadata(spark, data_dir, f"{run}/page_metadata")
+    failed: set[str] = set()
+
+    def fail_once(name, rows, writer):
+        if name not in failed:
+            failed.add(name)
+            writer(rows.sample(0.5, seed=1))
+            raise OSError(f"output {name} broke off midway")
+        writer(rows)
+
+    outputs = replace(_archive_outputs(run), missed=f"{run}/missed", write=fail_once)
+    _run(JB.start_archive(topic_stream(spark, topic, max_files=1), metadata, outputs, f"{run}/checkpoints/archive", DRAIN))
+    while JB.deliver_missed(spark, outputs):
+        log.info("some outputs still fail")
+    empty = [F.lit(None).cast("string").alias(c) for c in SHARE_COLUMNS]
+    found = []
+    if "raw_json" in failed:
+        found.append(spark.read.text(f"{outputs.raw}/batch_id=*").select(F.lit("raw").alias("output"), "value", *empty))
+    for category, _, _ in CATEGORIES:
+        if f"{category}_csv" in failed:
+            columns = category_columns(category)
+            rows = O.read_category_csv(spark, f"{outputs.csv}/{category}", ", ".join(f"{c} STRING" for c in columns))
+            found.append(rows.select(F.lit(category).alias("output"), F.lit(None).cast("string").alias("value"),
+                                     *(F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in SHARE_COLUMNS)))
+    return reduce(DataFrame.unionByName, found) if found else spark.range(0).select(
+        F.lit("").alias("output"), F.lit(None).cast("string").alias("value"), *empty)
+
+
 def stream_sink_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the archive job with one output failing; report rows written and errors per batch and output."""
     run = run_folder(spark, "stream_sink_isolation")

@@ -9,13 +9,19 @@ writer uses deterministic document ids so a replay overwrites its documents.
 from __future__ import annotations
 
 import json
+import time
 import urllib.request
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+REFUSED_SCHEMA = "doc_id STRING, status INT, error STRING, doc STRING"
+BUSY_STATUSES, BUSY_ATTEMPTS = (429, 503), 4
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -67,48 +73,72 @@ class SearchIndexTarget:
     ``endpoint`` is the base URL of a search service with a ``_bulk`` API. When
     it is None the documents go to ``folder`` as a Parquet table of
     (doc_id, doc) instead, which is also how the jobs are tested offline.
+
+    Documents that the service refuses are kept below ``folder`` with the reason
+    (see ``read_refused``), and the others are indexed. ``post`` sends a request
+    and returns the service's reply; one that fails as a whole raises.
     """
     index: str
     endpoint: str | None = None
     folder: str | None = None
     batch_size: int = 500
     timeout_seconds: float = 30.0
+    post: Callable[[str, bytes, float], dict] | None = None
 
     def write(self, docs: DataFrame, batch_id: int) -> None:
         if self.endpoint is None:
             write_parquet(docs, f"{self.folder}/{self.index}", batch_id)
             return
-        endpoint, index, size, timeout = self.endpoint.rstrip("/"), self.index, self.batch_size, self.timeout_seconds
-        docs.select("doc_id", "doc").foreachPartition(
-            lambda rows: _bulk_send(rows, endpoint, index, size, timeout))
+        if self.folder is None:
+            raise ValueError(f"index {self.index}: name a folder for documents that the service refuses")
+        endpoint, index, size, timeout, post = self.endpoint.rstrip("/"), self.index, self.batch_size, self.timeout_seconds, self.post
+
+        def send(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+            for batch in batches:
+                rows = _bulk_send(batch.to_dict("records"), endpoint, index, size, timeout, post)
+                yield pd.DataFrame(rows, columns=["doc_id", "status", "error", "doc"])
+
+        write_parquet(docs.select("doc_id", "doc").mapInPandas(send, REFUSED_SCHEMA), self._refused, batch_id)
+
+    @property
+    def _refused(self) -> str:
+        return f"{self.folder}/{self.index}_refused"
+
+    def read_refused(self, spark: SparkSession) -> DataFrame:
+        """The documents that the service refused: ``doc_id``, HTTP ``status``, ``error`` and ``doc``."""
+        return spark.read.schema(REFUSED_SCHEMA).parquet(f"{self._refused}/batch_id=*")
 
 
 def _bulk_send(rows: Iterable, endpoint: str, index: str, batch_size: int, timeout: float,
-               post: Callable[[str, bytes, float], None] | None = None) -> None:
-    """Send (doc_id, doc) rows as ``_bulk`` index actions in chunks of ``batch_size``.
+               post: Callable[[str, bytes, float], dict] | None = None) -> list[tuple[str, int, str, str]]:
+    """Send (doc_id, doc) rows as ``_bulk`` index actions in chunks of ``batch_size``; return those that were refused.
 
     The protocol takes one line per document, so the line breaks between the
-    tokens of a pretty-printed one become spaces.
+    tokens of a pretty-printed one become spaces. Documents that the service was
+    too busy for are sent again, ``BUSY_ATTEMPTS`` times in all.
     """
-    send = post or _http_post
-    chunk: list[str] = []
-    for row in rows:
-        chunk.append(json.dumps({"index": {"_index": index, "_id": row["doc_id"]}}))
-        chunk.append(row["doc"].replace("\r", " ").replace("\n", " "))
-        if len(chunk) >= 2 * batch_size:
-            send(f"{endpoint}/_bulk", ("\n".join(chunk) + "\n").encode("utf-8"), timeout)
-            chunk = []
-    if chunk:
-        send(f"{endpoint}/_bulk", ("\n".join(chunk) + "\n").encode("utf-8"), timeout)
-
-
-def _http_post(url: str, body: bytes, timeout: float) -> None:
+    send, rows, refused = post or _http_post, iter(rows), []
+    while chunk := {row["doc_id"]: row["doc"] for row in islice(rows, batch_size)}:
+        for attempt in range(1, BUSY_ATTEMPTS + 1):
+            lines = [line for doc_id, doc in chunk.items()
+                     for line in (json.dumps({"index": {"_index": index, "_id": doc_id}}), doc.replace("\r", " ").replace("\n", " "))]
+            reply = send(f"{endpoint}/_bulk", ("\n".join(lines) + "\n").encode("utf-8"), timeout) or {}
+            results = [item["index"] for item in reply.get("items", [])] if reply.get("errors") else []
+            failed = [r for r in results if r["status"] >= 300]
+            busy = {r["_id"] for r in failed if r["status"] in BUSY_STATUSES} if attempt < BUSY_ATTEMPTS else set()
+            refused += [(r["_id"], r["status"], json.dumps(r.get("error")), chunk[r["_id"]]) for r in failed if r["_id"] not in busy]
+            chunk = {doc_id: doc for doc_id, doc in chunk.items() if doc_id in busy}
+            if not chunk:
+                break
+            time.sleep(attempt)
+    return refused
+
+
+def _http_post(url: str, body: bytes, timeout: float) -> dict:
     request = urllib.request.Request(url, data=body, method="POST",
                                      headers={"Content-Type": "application/x-ndjson"})
     with urllib.request.urlopen(request, timeout=timeout) as response:
-        reply = json.loads(response.read() or b"{}")
-    if reply.get("errors"):
-        raise RuntimeError(f"bulk request to {url} reported item errors")
+        return json.loads(response.read() or b"{}")
 
 
 @dataclass

@@ -92,6 +92,11 @@ class ArchiveOutputs:
     ``report`` one row per batch and output. ``jdbc`` maps a category to its
     database table. ``fail_on`` names outputs to fail on purpose (for drills of
     the isolation between outputs), from batch ``fail_from`` on.
+
+    With ``missed``, what an output fails to take is kept there, and offered
+    again with every later batch and by ``deliver_missed``. ``write`` performs
+    one write, given the output's name, the rows and the writer; drills replace
+    it to fail midway.
     """
     raw: str
     csv: str
@@ -100,6 +105,60 @@ class ArchiveOutputs:
     jdbc: dict[str, O.JdbcTarget] = field(default_factory=dict)
     fail_on: tuple[str, ...] = ()
     fail_from: int = 0
+    missed: str | None = None
+    write: Callable[[str, DataFrame, Callable[[DataFrame], None]], None] = lambda name, rows, writer: writer(rows)
+
+    def writer(self, name: str, batch_id: int) -> Callable[[DataFrame], None]:
+        """What writes a batch's rows to the output; a file output replaces what an earlier try left of the batch."""
+        if name == "raw_json":
+            return lambda rows: O.write_raw_json(rows, self.raw, batch_id)
+        if name == "curated":
+            return lambda rows: O.write_parquet(rows, self.curated, batch_id)
+        category, _, kind = name.rpartition("_")
+        if kind == "db":
+            return self.jdbc[category].append
+        return lambda rows: O.write_category_csv(rows, f"{self.csv}/{category}", batch_id)
+
+
+MISSED_SCHEMA = "output STRING, batch_id BIGINT, delivered BOOLEAN, error STRING"
+
+
+def _note(spark: SparkSession, outputs: ArchiveOutputs, name: str, batch_id: int, delivered: bool, error: str | None = None) -> None:
+    """Append to the log of missed outputs."""
+    spark.createDataFrame([(name, batch_id, delivered, error)], MISSED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{outputs.missed}/log")
+
+
+def _keep_missed(rows: DataFrame, outputs: ArchiveOutputs, name: str, batch_id: int, error: str) -> None:
+    """Keep a batch's rows for an output that failed. They are noted once they are stored whole."""
+    O.write_parquet(rows, f"{outputs.missed}/{name}", batch_id)
+    _note(rows.sparkSession, outputs, name, batch_id, False, error)
+
+
+def still_missed(spark: SparkSession, outputs: ArchiveOutputs) -> DataFrame:
+    """The outputs and batches that failed and were not delivered since, with their first error."""
+    try:
+        log_df = spark.read.schema(MISSED_SCHEMA).parquet(f"{outputs.missed}/log")
+    except AnalysisException:  # nothing was ever missed
+        return spark.createDataFrame([], "output STRING, batch_id BIGINT, error STRING")
+    return (log_df.groupBy("output", "batch_id").agg(F.max("delivered").alias("_delivered"), F.min("error").alias("error"))
+            .where(~F.col("_delivered")).drop("_delivered"))
+
+
+def deliver_missed(spark: SparkSession, outputs: ArchiveOutputs) -> int:
+    """Offer every output what it missed, oldest batch first; returns how many batches of outputs are still missing.
+
+    Run it after the last batch too, or on a schedule if batches are rare. A stop
+    between a write and its note repeats that write, which replaces the files.
+    """
+    left = 0
+    for name, batch_id, _ in still_missed(spark, outputs).orderBy("batch_id", "output").collect():  # failures, not rows
+        try:
+            outputs.write(name, spark.read.parquet(f"{outputs.missed}/{name}/batch_id={batch_id}"), outputs.writer(name, batch_id))
+            _note(spark, outputs, name, batch_id, True)
+        except Exception as exc:
+            left += 1
+            log.warning("output %s still fails for batch %s: %s", name, batch_id, exc)
+    return left
 
 
 def enrich_topic_batch(batch: DataFrame, metadata: DataFrame, keep_payload: bool = False) -> DataFrame:
@@ -138,7 +197,7 @@ def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs:
     report: list[tuple[int, str, int, str | None]] = []
     written = _written_outputs(spark, outputs.report, batch_id)
 
-    def attempt(name: str, n: int, action: Callable[[], None]) -> None:
+    def attempt(name: str, n: int, output_rows: DataFrame) -> None:
         if n == 0:
             return
         if name in written:
@@ -147,22 +206,22 @@ def write_archive_outputs(payloads: DataFrame | None, rows: DataFrame, outputs:
         try:
             if name in outputs.fail_on and batch_id >= outputs.fail_from:
                 raise RuntimeError(f"output {name} is switched off for this run")
-            action()
+            outputs.write(name, output_rows, outputs.writer(name, batch_id))
             report.append((batch_id, name, n, None))
         except Exception as exc:
             log.warning("archive batch %s: output %s failed: %s", batch_id, name, exc)
-            report.append((batch_id, name, 0, f"{type(exc).__name__}: {exc}"))
+            error = f"{type(exc).__name__}: {exc}"
+            report.append((batch_id, name, 0, error))
+            if outputs.missed and on_error == "continue":
+                _keep_missed(output_rows, outputs, name, batch_id, error)
 
     if payloads is not None:
-        attempt("raw_json", counts.get("raw_json", 0), lambda: O.write_raw_json(payloads, outputs.raw, batch_id))
-    total = sum(counts.get(name, 0) for name, _, _ in CATEGORIES)
-    attempt("curated", total, lambda: O.write_parquet(rows, outputs.curated, batch_id))
+        attempt("raw_json", counts.get("raw_json", 0), payloads)
+    attempt("curated", sum(counts.get(name, 0) for name, _, _ in CATEGORIES), rows)
     for name, _, _ in CATEGORIES:
-        cat_rows = rows.where(F.col("category") == name).select(*category_columns(name))
-        n = counts.get(name, 0)
-        attempt(f"{name}_csv", n, lambda r=cat_rows, c=name: O.write_category_csv(r, f"{outputs.csv}/{c}", batch_id))
-        if name in outputs.jdbc:
-            attempt(f"{name}_db", n, lambda r=cat_rows, c=name: outputs.jdbc[c].append(r))
+        category = rows.where(F.col("category") == name).select(*category_columns(name))
+        for output in (f"{name}_csv", *([f"{name}_db"] if name in outputs.jdbc else [])):
+            attempt(output, counts.get(name, 0), category)
     report_df = spark.createDataFrame(report, "batch_id BIGINT, output STRING, rows BIGINT, error STRING")
     O.write_parquet(report_df, outputs.report, batch_id)
     failed = [r for r in report if r[3] is not None]
@@ -182,6 +241,8 @@ def archive_batch_writer(metadata: DataFrame, outputs: ArchiveOutputs, on_error:
     from tunelink.operators.metrics import sink_row_counts
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if outputs.missed:
+            deliver_missed(batch.sparkSession, outputs)
         enriched = enrich_topic_batch(batch, metadata, keep_payload=True).persist()
         try:
             counts = {r["target"]: r["rows"] for r in sink_row_counts(enriched).collect()}
