@@ -4,14 +4,16 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tunelink.llm import near_duplicates
 from tunelink.llm.decontamination import find_benchmark_passages
-from tunelink.llm.fingerprints import add_fingerprint, compare_with_edited, likeness
+from tunelink.llm.fingerprints import POINTS, add_fingerprint, likeness
 from tunelink.llm.mixing import mix_sources, mixed_documents, word_count
 from tunelink.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tunelink.llm.personal_data import find_personal_data
@@ -145,17 +147,42 @@ def test_shards_are_even_and_gapless(docs, rows, empty):
     assert shard_documents(empty, 4).count() == 0
 
 
-def test_fingerprints_follow_edits(docs, rows, empty):
-    found = {r.doc_id: r for r in compare_with_edited(docs).collect()}
-    for i, r in enumerate(rows):
-        text, after = r[1] or "", rows[(i + 1) % len(rows)][1] or ""
-        quarter = len(text) // 4
-        assert found[r[0]].edited_text == text[:len(text) - quarter] + after[:quarter]
-    long = [found[r[0]] for r in rows[:60] if len(r[1]) > 400]
-    assert sum(x.near_edited for x in long) / len(long) > 0.2 > 0.02 > sum(x.near_next for x in long) / len(long)
-    same = [found[r[0]].fingerprint for r in rows if r[1] == rows[3][1]]
-    assert len(same) == 3 and len(set(same)) == 1
-    assert compare_with_edited(empty).count() == 0
+def _order_minhash(text):
+    """The fingerprint by its definition, each function ranking all k-mers anew."""
+    def mixed(*values):
+        seed = 42
+        for x in values:
+            seed = xxhash.xxh64_intdigest(x.encode() if isinstance(x, str) else (x % 2**64).to_bytes(8, "little"), seed)
+        return seed - (seed >> 63 << 64)
+
+    def upper(x):  # the bits that are kept of a hash, as a signed number
+        return (x % 2**33) - (x >> 32 & 1) * 2**33
+
+    words = [mixed(w) for w in re.split("[ ]|(?=[\u3040-\u30ff\u4e00-\u9fff])", text or "")]
+    seen, kmers = Counter(), []
+    for place in range(len(words)):
+        kmer = upper(mixed(*words[place: place + 3]))
+        kmers.append((upper(mixed(kmer, seen[kmer])) if seen[kmer] else kmer, place))
+        seen[kmer] += 1
+    prints = []
+    for point in POINTS:
+        first = sorted(kmers, key=lambda k: ((k[0] << 31) + k[1] - point) % 2**64)
+        pair = sorted([first[0], first[1 % len(first)]], key=lambda k: k[1])
+        prints.append(mixed(*(k[0] for k in pair)) % 2**32)
+    return prints
+
+
+def test_fingerprints_equal_their_definition(spark, rows):
+    texts = [r[1] for r in rows if len(r[1] or "") < 4000] + ["私は学生です 私は学生です", "a a a a a", "ab " * 300]
+    frame = spark.createDataFrame([(t, "kept") for t in texts], "text string, _kmer string")
+    assert [(r["print"], r["_kmer"]) for r in add_fingerprint(frame, "text", "print").collect()] == [(_order_minhash(t), "kept") for t in texts]
+
+
+def test_fingerprints_change_little_at_any_length(spark):
+    words = " ".join(f"w{i}" for i in range(400))
+    pairs = [(words[:n], words[: n - 1] + "-") for n in (120, 199, 200, 201, 202, 1500)] + [(words[:200], words[:201])]
+    prints = add_fingerprint(add_fingerprint(spark.createDataFrame(pairs, "a string, b string"), "a", "print_a"), "b", "print_b")
+    assert prints.agg(F.min(likeness("print_a", "print_b"))).first()[0] > 0.6
 
 
 def test_fingerprints_of_texts_that_share_only_a_repeated_word(spark):

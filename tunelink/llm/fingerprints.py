@@ -1,74 +1,85 @@
 """Order MinHash fingerprints: near for texts that a few edits turn into each other.
 
-A text is the sequence of its k-mers, runs of ``K`` words, or of characters in
-short texts and those without spaces. Repeated k-mers are told apart by their
-occurrence number. From all of them, each hash function selects the two with the
-smallest hashes and hashes them as a tuple in the order they have in the text. Moving a passage changes the order and thus the tuples, which
-plain MinHash would not notice.
+A text is the sequence of its k-mers, runs of ``K`` words. Repeated k-mers are
+told apart by their occurrence number. From all of them, each hash function
+selects the two with the smallest hashes and hashes them as a tuple in the order
+they have in the text. Moving a passage changes the order and thus the tuples,
+which plain MinHash would not notice.
+
+The functions share one hash and count from points of their own on the circle of
+its values, so a function's smallest are those that follow its point. All are
+found in one sorted list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelink.llm.ranges import range_number
-
 K = 3
-PLACE_BITS = 24  # low bits of a sorted hash that hold a place in the text or in a list
+PLACE_BITS = 31  # low bits of a hash that hold a place in the text, which no array can exceed
 FUNCTIONS = 16
-SHORT_TEXT = 200  # characters up to which k-mers are runs of characters,
-LONGEST_WORDS = 50  # and so they are in texts whose words are longer than this on average
-RANGE_BYTES, LEAST_RANGES = 128 << 20, 96
+POINTS = [(i + 1) * 0x9E3779B97F4A7C15 % (1 << 64) - (1 << 63) for i in range(FUNCTIONS)]  # spread evenly
+JUMPS = [1 << i for i in reversed(range(PLACE_BITS))]
+
+# Words end at spaces, and before every character of scripts that put none between words.
+WORD_END = r" |(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of column ``text`` as ``name``, an array of ``FUNCTIONS`` 32-bit hashes.
 
-    Null and empty texts share one fingerprint. Each step is a projection of
-    its own, so that nothing is computed again inside the next one.
+    Null and empty texts share one fingerprint, and so do all rows of one text.
+    Each step is a projection of its own, so that nothing is computed again
+    inside the next one.
     """
     others = rows.columns
 
-    def step(frame: DataFrame, **new: Column) -> DataFrame:
-        return frame.select(*others, *(column.alias(key) for key, column in new.items()))
-
-    content = F.coalesce(text, F.lit(""))
-    rows = step(rows, units=F.split(content, " "))
-    in_words = (F.length(content) > SHORT_TEXT) & (F.size("units") * LONGEST_WORDS > F.length(content))
-    rows = step(rows, units=F.transform(F.when(in_words, F.col("units")).otherwise(F.split(content, "")), lambda x: F.xxhash64(x)))
-    # The hash in the high bits and the position in the low ones: sorting brings the occurrences of a k-mer together, in order.
-    kmers = F.transform("units", lambda x, i: _with_place(F.xxhash64(x, *(F.get("units", i + j) for j in range(1, K))), i))
-    rows = step(rows, places=F.sort_array(kmers))
-    hashes = F.transform("places", lambda x: F.shiftright(x, PLACE_BITS))
-    rows = step(rows, places=F.col("places"), hashes=hashes)
-    firsts = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: (i == 0) | (F.get("hashes", i) != F.get("hashes", i - 1)))
-    rows = step(rows, places=F.col("places"), hashes=F.col("hashes"), firsts=firsts)
-    numbered = F.flatten(F.transform("firsts", lambda first, i: F.transform(  # the first occurrence keeps its hash
-        F.sequence(F.lit(0), F.coalesce(F.get("firsts", i + 1), F.size("hashes")) - first - 1),
-        lambda n: F.when(n == 0, F.get("hashes", first)).otherwise(F.xxhash64(F.get("hashes", first), n)))))
-    rows = step(rows, places=F.col("places"), kmers=F.when(F.size("firsts") == F.size("hashes"), F.col("hashes")).otherwise(numbered))
-    rows = step(rows, places=F.col("places"), kmers=F.col("kmers"), chosen=F.array(*(_smallest_two("kmers", f) for f in range(FUNCTIONS))))
-
-    def in_text(pair: Column) -> Column:
-        return F.sort_array(F.transform(pair, lambda x: F.struct(
-            _place(F.get("places", _place(x))).alias("position"), F.get("kmers", _place(x)).alias("kmer"))))
-
-    return step(rows, **{name: F.transform("chosen", lambda pair: F.xxhash64(F.transform(in_text(pair), lambda x: x["kmer"]))
-                                           .bitwiseAND(F.lit((1 << 32) - 1)))})
+    def step(frame: DataFrame, kmers: Column) -> DataFrame:
+        return frame.select(*others, kmers.alias("_kmers"))
+
+    rows = step(rows, F.transform(F.split(F.coalesce(text, F.lit("")), WORD_END), lambda word: F.xxhash64(word)))
+    words = F.col("_kmers")
+    # The hash in the high bits and the place in the low ones: sorting brings the occurrences of a k-mer together, in order.
+    rows = step(rows, F.sort_array(F.transform(words, lambda x, i: _with_place(F.xxhash64(x, *(F.get(words, i + j) for j in range(1, K))), i))))
+    rows = step(rows, F.sort_array(_numbered(F.col("_kmers"))))
+    chosen = F.transform(F.lit(POINTS), lambda point: _tuple_after(F.col("_kmers"), point))
+    return rows.select(*others, chosen.alias(name))
 
 
 def _with_place(value: Column, place: Column) -> Column:
-    return F.shiftleft(value, PLACE_BITS) + place
+    return F.shiftleft(value, PLACE_BITS).bitwiseOR(place.cast("bigint"))
 
 
 def _place(packed: Column) -> Column:
-    return packed.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+    return packed.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+
+
+def _numbered(kmers: Column) -> Column:
+    """Hash the occurrence number into every occurrence of a k-mer but the first; ``kmers`` are sorted."""
+    def same(i: Column, j: Column) -> Column:
+        return F.shiftright(F.get(kmers, i), PLACE_BITS) == F.shiftright(F.get(kmers, j), PLACE_BITS)
+
+    # Each k-mer's first occurrence is the first element that is not below its hash with place 0.
+    return F.transform(kmers, lambda x, i: F.when((i == 0) | ~same(i, i - 1), x).otherwise(
+        _with_place(F.xxhash64(F.shiftright(x, PLACE_BITS), i - _count_below(kmers, x.bitwiseAND(F.lit(-1 << PLACE_BITS)))), _place(x))))
+
+
+def _count_below(numbers: Column, limit: Column) -> Column:
+    """How many of the sorted ``numbers`` are below ``limit``, by binary search."""
+    return F.aggregate(F.lit(JUMPS), F.lit(0), lambda n, jump: F.when(F.get(numbers, n + jump - 1) < limit, n + jump).otherwise(n))
 
 
-def _smallest_two(kmers: str, function: int) -> Column:
-    """The two k-mers with the smallest hashes under a function; their places are in the low bits."""
-    return F.slice(F.sort_array(F.transform(kmers, lambda x, i: _with_place(F.xxhash64(x, F.lit(function)), i))), 1, 2)
+def _tuple_after(kmers: Column, point: Column) -> Column:
+    """The hash of the two k-mers that follow ``point`` on the circle, in the order of the text."""
+    pair = F.transform(F.array(_count_below(kmers, point)), lambda n: F.struct(
+        F.get(kmers, n % F.size(kmers)).alias("a"), F.get(kmers, (n + 1) % F.size(kmers)).alias("b")))
+
+    def joined(p: Column) -> Column:
+        a, b = (F.shiftright(p[x], PLACE_BITS) for x in "ab")
+        return F.when(_place(p["a"]) <= _place(p["b"]), F.xxhash64(a, b)).otherwise(F.xxhash64(b, a)).bitwiseAND(F.lit((1 << 32) - 1))
+
+    return F.get(F.transform(pair, joined), F.lit(0))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -79,52 +90,3 @@ def likeness(a: str, b: str) -> Column:
 def as_text(fingerprint: str) -> Column:
     """A fingerprint as hexadecimal digits, eight for each hash function."""
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 8, "0")), "")
-
-
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_NAME`` for each of ``columns``: its value in the row with the next ``doc_id``, after the last the first's.
-
-    Rows of equal ids follow each other by the hash of their ``text``; null ids
-    come first. Rows are ordered within ranges of ids; the first row of a range
-    is also sent to the range before it, so no task ever holds all rows.
-    """
-    rows = rows.withColumn("_tie", F.xxhash64("text"))
-    volume = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(LEAST_RANGES, volume // RANGE_BYTES)
-    cuts = rows.agg(F.percentile_approx("doc_id", F.lit([i / ranges for i in range(1, ranges)]), F.lit(20 * ranges))).first()[0]
-    ranged = rows.withColumn("_range", range_number(F.col("doc_id"), sorted(set(cuts or []))))
-    firsts = ranged.groupBy("_range").agg(F.min(F.struct("doc_id", "_tie")).alias("_first"))
-    ring = Window.orderBy("_range")
-    last = F.max("_range").over(Window.partitionBy())
-    firsts = firsts.select("_range", "_first", F.coalesce(F.lag("_range").over(ring), last).alias("_before"))
-
-    is_first = F.struct("doc_id", "_tie").eqNullSafe(F.col("_first"))
-    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))
-    guest = F.struct(F.col("_before").alias("range"), F.lit(True).alias("guest"))
-    sent = (ranged.join(F.broadcast(firsts), "_range")  # a row for each range
-            .withColumn("_to", F.explode(F.when(is_first, F.array(own, guest)).otherwise(F.array(own)))))
-    order = Window.partitionBy("_to.range").orderBy("_to.guest", "doc_id", "_tie")
-    return (sent.select(*rows.columns, "_to", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
-            .where("not _to.guest").drop("_to", "_tie"))
-
-
-def compare_with_edited(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document and an edited copy of it.
-
-    The edited text has the last quarter of the characters replaced by the
-    first as many of the next document. Returns ``doc_id``, ``n_chars``,
-    ``edited_text``, ``fingerprint``, ``edited_fingerprint`` and the likeness
-    of the first to the edited text's (``near_edited``) and to the next
-    document's (``near_next``). Needs ``doc_id`` and ``text``; other columns
-    are ignored. A null text counts as empty.
-    """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(add_fingerprint(rows, "text", "fingerprint"), ["text", "fingerprint"])
-    quarter = F.floor(F.length("text") / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - quarter), F.substring("next_text", F.lit(1), quarter))
-    rows = rows.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), edited.alias("edited_text"), "fingerprint",
-                       likeness("fingerprint", "next_fingerprint").alias("near_next"))
-    return (add_fingerprint(rows, "edited_text", "edited")
-            .select("doc_id", "n_chars", "edited_text", as_text("fingerprint").alias("fingerprint"),
-                    as_text("edited").alias("edited_fingerprint"), likeness("fingerprint", "edited").alias("near_edited"),
-                    "near_next"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelink.llm.decontamination import find_benchmark_passages
-from tunelink.llm.fingerprints import compare_with_edited
 from tunelink.llm.mixing import mix_sources, word_count
 from tunelink.llm.near_duplicates import near_duplicate_groups
 from tunelink.llm.neighbours import nearest_neighbours
@@ -73,13 +72,6 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit(None).cast("int").alias("grown_shard")))
 
 
-def order_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, compared with an edited copy's and the next document's."""
-    return (compare_with_edited(read_table(spark, data_dir, "documents"))
-            .select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-                    "near_edited", "near_next"))
-
-
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of earlier ones."""
     return (remove_repeated_passages(read_table(spark, data_dir, "documents"))
