@@ -158,7 +158,7 @@ def _order_minhash(text):
     def upper(x):  # the bits that are kept of a hash, as a signed number
         return (x % 2**33) - (x >> 32 & 1) * 2**33
 
-    words = [mixed(w) for w in re.split("[ ]|(?=[\u3040-\u30ff\u4e00-\u9fff])", text or "")]
+    words = [mixed(w) for w in re.split("[ ]|(?<=.)(?=[\u3040-\u30ff\u4e00-\u9fff])", text or "")]
     seen, kmers = Counter(), []
     for place in range(len(words)):
         kmer = upper(mixed(*words[place: place + 3]))

@@ -60,9 +60,11 @@ def _numbered(kmers: Column) -> Column:
     def same(i: Column, j: Column) -> Column:
         return F.shiftright(F.get(kmers, i), PLACE_BITS) == F.shiftright(F.get(kmers, j), PLACE_BITS)
 
-    # Each k-mer's first occurrence is the first element that is not below its hash with place 0.
+    def occurrence(x: Column, i: Column) -> Column:  # the first one is the first element not below the hash with place 0
+        return (i - _count_below(kmers, x.bitwiseAND(F.lit(-1 << PLACE_BITS)))).cast("bigint")
+
     return F.transform(kmers, lambda x, i: F.when((i == 0) | ~same(i, i - 1), x).otherwise(
-        _with_place(F.xxhash64(F.shiftright(x, PLACE_BITS), i - _count_below(kmers, x.bitwiseAND(F.lit(-1 << PLACE_BITS)))), _place(x))))
+        _with_place(F.xxhash64(F.shiftright(x, PLACE_BITS), occurrence(x, i)), _place(x))))
 
 
 def _count_below(numbers: Column, limit: Column) -> Column:
