@@ -273,3 +273,23 @@ def test_parities_never_differ_in_more_cells_than_the_sets_differ_in_shingles():
         for j, b in enumerate(sets):
             cells = sum(int(x).bit_count() for x in (odd[i] ^ odd[j]).view(np.uint64))
             assert cells <= len(np.setxor1d(a, b))
+
+
+def test_mix_of_a_tiny_corpus_and_clashing_columns(spark):
+    rows = [(1, "a b c d", "x", 10, "w", 0.5, 3, "u"), (2, "e f g h", "y", 20, "v", 1.5, 4, "t"), (2, "e f g h", "y", 20, "v", 1.5, 4, "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size int, words string, target double, block int, upto string")
+    mixed = mixed_documents(docs, weights=(1, 1))
+    assert mixed.columns == docs.columns
+    found = mixed.collect()
+    assert {(r.doc_id, *r[2:]) for r in found} == {(r[0], *r[2:]) for r in rows}
+    assert sum(len(r.text.split()) for r in found if r.source == "x") == sum(len(r.text.split()) for r in found if r.source == "y") == 6
+    taken = mix_sources(docs.withColumn("size", F.lit(4).cast("long")), weights=(1, 1)).select("words", "block", "upto", "target", "taken").collect()
+    assert {(r.words, r.block, r.upto, r.target) for r in taken} == {("w", 3, "u", 6.0), ("v", 4, "t", 6.0)} and sum(r.taken for r in taken) == 12
+
+
+def test_quality_keeps_clashing_columns(spark):
+    rows = [(i, ("good words here " if i % 2 else "bad junk there ") * 5, "s", "en", i, "h", -i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, shift int, host string, good int")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    found = judge_documents(docs, labels).select(*docs.columns, "kept").collect()
+    assert sorted(tuple(r)[:-1] for r in found) == rows and all(r.kept == (r.doc_id % 2 == 1) for r in found)

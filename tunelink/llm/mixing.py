@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tunelink.session import materialize
 
 SPACE = r"\x20\x09-\x0D"
+FEWEST_BLOCKS = 1000  # a small corpus gets smaller blocks instead of fewer
 STRETCHES = 1024  # parts of a source's seeded order that are lined up independently
 
 
@@ -81,13 +82,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     """Add ``source_size``, ``target``, ``taken`` and ``mix_shard`` to every document.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (its words), and may carry
-    more columns, which stay. ``taken`` counts the words the mix takes from the
+    more columns, which stay, except those of the four names. Repeated rows are
+    taken each on its own. ``taken`` counts the words the mix takes from the
     document, repeats included: whole passes, and for the last document that a
     source's quota reaches, its first words. ``mix_shard`` (from 1) is where its
     first word lands, null if the mix takes none. Documents without words are
     never taken. The same documents give the same mix.
     """
+    added = ("source_size", "target", "taken", "mix_shard")
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "size", *added)]
+    columns = [c for c in docs.columns if c not in added]
+    docs = docs.select("doc_id", "source", "size", F.struct(F.lit(0).alias("_"), *others).alias("_more"))  # out of the way of the names used here
     targets = materialize(source_targets(docs.select("source", "size"), weights, most_repeats))
+    whole = targets.agg(F.sum("source_size")).first()[0] or 0
+    block = max(1, min(block, whole // FEWEST_BLOCKS))
     plan = materialize(
         targets.join(source_quotas(targets, block, shards).withColumnRenamed("source", "_source"),
                      F.col("source").eqNullSafe(F.col("_source")), "left")
@@ -112,7 +120,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_re
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_start")))
     shard = F.size(F.filter("upto", lambda blocks: blocks * block <= F.col("_start"))) + 1
     return (placed.withColumn("taken", taken.cast("bigint"))
-            .select(*docs.columns, "source_size", "target", "taken", F.when(F.col("taken") > 0, shard).alias("mix_shard")))
+            .select(*(F.col("_more")[c].alias(c) if c in others else F.col(c) for c in columns),
+                    "source_size", "target", "taken", F.when(F.col("taken") > 0, shard).alias("mix_shard")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -121,14 +130,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A document of which only the first words are taken is cut after them, and
     its ``n_chars``, if it has them, are counted again.
     """
-    mixed = mix_sources(docs.withColumn("size", word_count(F.col("text"))), **options).where("taken > 0")
+    whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("_doc"))
+    mixed = mix_sources(whole, **options).where("taken > 0")
     copies = mixed.withColumn("_words", F.explode(F.transform(
         F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size"))),
         lambda i: F.least(F.col("size"), F.col("taken") - i * F.col("size")))))
-    first_words = F.call_function("regexp_extract", "text", F.concat(
+    text = F.col("_doc")["text"]
+    first_words = F.call_function("regexp_extract", text, F.concat(
         F.lit(rf"^(?:[{SPACE}]*+[^{SPACE}]++){{"), F.col("_words").cast("string"), F.lit("}+")), F.lit(0))
     cut = F.col("_words") < F.col("size")
-    changed = {"text": F.when(cut, first_words).otherwise(F.col("text"))}
+    changed = {"text": F.when(cut, first_words).otherwise(text)}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(cut, F.length(first_words)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return copies.withColumns(changed).select(*docs.columns)
+        changed["n_chars"] = F.when(cut, F.length(first_words)).otherwise(F.col("_doc")["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return copies.select(*(changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns))

@@ -229,8 +229,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     """
     spark = turns.sparkSession
     prepare_workers(spark)
-    none = spark.createDataFrame([], "conv_id bigint")
-    sequences = materialize(_sequences(turns, conversations if conversations is not None else none))
+    sequences = materialize(_sequences(turns, conversations if conversations is not None else turns))
     if not sequences.limit(1).count():
         return spark.createDataFrame([], "conv_id BIGINT, depth BIGINT, parent_conv_id BIGINT, n_convs BIGINT, n_children BIGINT, "
                                          "n_leaves BIGINT, saved_tokens BIGINT, ends_sha256 STRING")

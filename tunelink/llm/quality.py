@@ -190,8 +190,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
     docs = docs.drop("text_score", "site_share", "score", "kept")
     scored = docs.select(F.col(host).alias("host"), F.col(path).alias("path"), evidence("text").alias("e"))
     limited = F.greatest(F.least(F.col("e"), F.lit(15.0)), F.lit(-15.0))
-    sites = broadcast_if_small(site_shares(scored.select("host", "path", (1 / (1 + F.exp(-limited))).alias("good"))))
+    sites = broadcast_if_small(site_shares(scored.select("host", "path", (1 / (1 + F.exp(-limited))).alias("good")))).withColumnsRenamed(
+        {"shift": "_shift", "site_share": "_site_share"})
     judged = docs.select("*", evidence("text").alias("text_score"), is_toxic(*toxic)("text").alias("_toxic")).join(
         sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")))
-    odds = F.col("text_score") + F.col("shift")
-    return judged.select(*docs.columns, "text_score", "site_share", (1 / (1 + F.exp(-odds))).alias("score"), ((odds >= 0) & ~F.col("_toxic")).alias("kept"))
+    odds = F.col("text_score") + F.col("_shift")
+    return judged.select(*docs.columns, "text_score", F.col("_site_share").alias("site_share"), (1 / (1 + F.exp(-odds))).alias("score"), ((odds >= 0) & ~F.col("_toxic")).alias("kept"))
