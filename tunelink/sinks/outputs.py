@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,12 +93,13 @@ class SearchIndexTarget:
             raise ValueError(f"index {self.index}: name a folder for documents that the service refuses")
         endpoint, index, size, timeout, post = self.endpoint.rstrip("/"), self.index, self.batch_size, self.timeout_seconds, self.post
 
-        def send(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            kinds = pa.schema({"doc_id": pa.string(), "status": pa.int32(), "error": pa.string(), "doc": pa.string()})
             for batch in batches:
-                rows = _bulk_send(batch.to_dict("records"), endpoint, index, size, timeout, post)
-                yield pd.DataFrame(rows, columns=["doc_id", "status", "error", "doc"])
+                refused = _bulk_send(batch.to_pylist(), endpoint, index, size, timeout, post)
+                yield pa.RecordBatch.from_pylist([dict(zip(kinds.names, row)) for row in refused], schema=kinds)
 
-        write_parquet(docs.select("doc_id", "doc").mapInPandas(send, REFUSED_SCHEMA), self._refused, batch_id)
+        write_parquet(docs.select("doc_id", "doc").mapInArrow(send, REFUSED_SCHEMA), self._refused, batch_id)
 
     @property
     def _refused(self) -> str:
