@@ -49,7 +49,7 @@ class PieceEncoder:
     by the ids that begin with a space.
     """
 
-    UNEVEN_SPACE = re.compile(r"^ | $|\s | \s")
+    UNEVEN_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")  # begins with the space, so that the search skips from space to space
     PIECE_START = re.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, tokenizer_json: str):
@@ -72,7 +72,10 @@ class PieceEncoder:
         split = [(self.PIECE_START.split(t) if self.UNEVEN_SPACE.search(t) else t.split(" ")) for t in texts]
         if len(self.pieces) > MOST_PIECES:
             self.pieces = dict(islice(self.pieces.items(), MOST_PIECES // 2))  # frequent pieces are met first
-        new = {piece for parts in split for piece in parts[1:]}.difference(self.pieces)
+        met = set()
+        for parts in split:
+            met.update(parts[1:])
+        new = met.difference(self.pieces)
         spaced = [piece for piece in new if " " in piece]
         self.pieces.update(zip(spaced, self._whole([" " + piece for piece in spaced])))
         plain = list(new.difference(spaced))
