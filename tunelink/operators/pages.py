@@ -112,10 +112,11 @@ PAGE_FIELD_NAMES = ("full_title", "title", "description", "artist", "type", "son
                     "playlist_created_by")
 
 
-def page_metadata_from_log(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def page_metadata_from_log(pages: DataFrame, extra: tuple[str, ...] = (), daily: bool = False) -> DataFrame:
     """``page_metadata`` of each link's latest successful fetch, straight from the fetch log.
 
     ``extra`` may name ``fetched_at`` and ``fetch_id``, to be returned as well.
+    With ``daily``, each UTC day's latest fetch has a row, with its ``day``.
 
     The share fields are read from every successful fetch where it is stored
     (no shuffle), and only then is the latest fetch per link chosen. The
@@ -126,8 +127,9 @@ def page_metadata_from_log(pages: DataFrame, extra: tuple[str, ...] = ()) -> Dat
     ok = pages.where(fetch_succeeded()).select("url", "fetch_id", "fetched_at", "html")
     fields = computed_once(ok, "meta", H.meta_properties("html")).select(
         "url", "fetch_id", "fetched_at", F.struct(*page_fields("meta")).alias("_f"))
-    best = fields.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "_f")).alias("_b"))
-    return best.select("url", *[F.col(f"_b.{c}").alias(c) for c in extra], *[F.col(f"_b._f.{c}").alias(c) for c in PAGE_FIELD_NAMES])
+    by = {"url": F.col("url")} | ({"day": T.utc_day(F.col("fetched_at"))} if daily else {})
+    best = fields.groupBy(*(c.alias(name) for name, c in by.items())).agg(F.max(F.struct("fetched_at", "fetch_id", "_f")).alias("_b"))
+    return best.select(*by, *[F.col(f"_b.{c}").alias(c) for c in extra], *[F.col(f"_b._f.{c}").alias(c) for c in PAGE_FIELD_NAMES])
 
 
 def item_catalog(pages: DataFrame) -> DataFrame:

@@ -48,15 +48,17 @@ def kept_share_inputs(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
 
 
 def enrich(records: DataFrame, metadata: DataFrame, spread_cols: list[str],
-           hot_links: DataFrame | None = None) -> DataFrame:
+           hot_links: DataFrame | None = None, key: Column | None = None) -> DataFrame:
     """Merge each record with the page metadata of its first link.
 
     ``records`` carries ``ENRICH_INPUT_COLUMNS``; ``metadata`` is one row per
     link (``page_metadata``). Exactly one output row per input row. The lookup
-    is only attempted for records whose first link is an http(s) string.
+    is only attempted for records whose first link is an http(s) string. A
+    ``key`` is looked up in place of the link, where ``metadata`` has several
+    states of a page.
     """
     lookup = F.when(F.col("is_object") & F.col("first_url_is_text") & L.is_http_link(F.col("spotify_url")),
-                    F.col("spotify_url"))
+                    F.col("spotify_url") if key is None else key)
     probe = records.select("*", lookup.alias("_lookup"))
     pages = metadata.select(F.col("url").alias("_lookup"), F.lit(True).alias("_found"),
                             *[F.col(c).alias(f"_page_{c}") for c in PAGE_SHARE_COLUMNS])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunelink.operators import activity as AC
 from tunelink.operators import feed as FD
 from tunelink.operators import graph as GR
+from tunelink.operators import related as RL
 from tunelink.operators import sketches as SK
 from tunelink.operators.shares import with_created_ts, with_item
 from tunelink.plans.batch import archive_rows
@@ -78,6 +79,11 @@ def item_recommendations(spark: SparkSession, data_dir: str, per_user: int = 10)
     return recommend_items(with_item(archive_rows(spark, data_dir)), per_user=per_user)
 
 
+def related_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items most related to each item through the people who shared both."""
+    return RL.related_items(with_item(archive_rows(spark, data_dir)))
+
+
 def fetch_pages(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
     """Fetch the worklist's pages with ``transport``; without one, every attempt is logged as failed for want of a network."""
     from tunelink.sources.fetch import fetch_worklist_pages, offline_transport
