@@ -9,7 +9,8 @@ binary search over depths, with one lookup a step, however deep the trie is.
 Conversations are inserted in batches. In each, all that are left look for
 their exits at once; of those that leave at the same place with the same next
 turn, one is inserted with its whole rest, and the others search on in the next
-batch. Batches are few, as each halves what is left of a branch on average.
+batch. The one that stays longest with another goes first: the others then leave
+it at places of their own, so a few batches do even where branches are long.
 All steps are joins and aggregations over tables of digests; no text is moved.
 """
 
@@ -129,7 +130,7 @@ def _exits(left: DataFrame, nodes: DataFrame) -> DataFrame:
     handles = nodes.select(_digest(F.col("run"), two_fattest(F.col("top"), F.col("depth")) - F.col("top")).alias("handle"),
                            F.col("top").alias("_top"), F.col("depth").alias("_depth"), F.col("node").alias("_node")).where("_depth > 0").hint("merge")
     searching, found = left.select("*", F.col("known").alias("low"), F.col("length").alias("high")), None
-    while found is None or searching.limit(1).count():
+    while found is None or not searching.isEmpty():
         for _ in range(STEPS_AT_ONCE):
             searching = _search(searching, handles)
         searching = materialize(searching)
@@ -163,16 +164,24 @@ def _cut_runs(nodes: DataFrame, cuts: DataFrame) -> DataFrame:
         F.slice("chars", top - F.col("_top") + 1, depth - top + 1).alias("chars"))
 
 
+def _longest_shared(paths: DataFrame) -> DataFrame:
+    """``shares``, the depth of the longest beginning that a path has in common with another; one path stands for each beginning."""
+    beginnings = paths.select("node", F.posexplode(F.transform(F.sequence(F.lit(1), "length"), lambda i: _digest(F.col("path"), i))).alias("at", "start"))
+    met = beginnings.groupBy("start").agg(F.min("node").alias("node"), F.max("node").alias("other"), F.first("at").alias("at"))
+    return met.where("node <> other").groupBy("node").agg((F.max("at") + 1).alias("shares"))
+
+
 def _insert_all(paths: DataFrame) -> DataFrame:
     """Build the compacted trie of distinct paths, batch by batch, from the root alone."""
     spark = paths.sparkSession
     nodes = spark.range(1).select(
         F.lit(b"").alias("node"), F.lit(None).cast("binary").alias("parent"), F.lit(0).alias("top"), F.lit(0).alias("depth"),
         F.lit(b"").alias("run"), F.array(F.lit(0).cast("bigint")).alias("chars"))
-    left = materialize(paths.where(F.length("path") > 0).select(
-        "node", "path", "chars", (F.length("path") / WIDTH).cast("int").alias("length"), F.lit(0).alias("known")))
+    paths = paths.where(F.length("path") > 0).withColumn("length", (F.length("path") / WIDTH).cast("int"))
+    left = materialize(paths.join(_longest_shared(paths), "node", "left").select(
+        "node", "path", "chars", "length", F.lit(0).alias("known"), F.coalesce("shares", F.lit(0)).alias("shares")))
     for batch in range(MAX_BATCHES):
-        if not left.limit(1).count():
+        if left.isEmpty():
             return nodes
         if batch:
             exits = materialize(_exits(left, nodes))
@@ -180,7 +189,7 @@ def _insert_all(paths: DataFrame) -> DataFrame:
             exits = left.withColumn("edge", F.lit(None).cast("binary")).withColumn("at", F.lit(0))
         cuts = exits.where("edge is not null").groupBy(F.col("edge").alias("node")).agg(F.collect_set("at").alias("at"))
         leaving = exits.where("at < length").withColumn("leaves_by", _digest(F.col("path"), F.col("at") + 1))
-        chosen = leaving.groupBy("leaves_by").agg(F.min("node").alias("node")).select("node")
+        chosen = leaving.groupBy("leaves_by").agg(F.max(F.struct("shares", "node")).alias("first")).select("first.node")
         leaves = leaving.join(chosen, "node").select(
             "node", F.when(F.col("at") == 0, F.lit(b"")).otherwise(_digest(F.col("path"), F.col("at"))).alias("parent"),
             F.col("at").alias("top"), F.col("length").alias("depth"),
@@ -198,7 +207,7 @@ def _sum_subtrees(nodes: DataFrame, sums: list[str], least: str) -> DataFrame:
     as far as before, so the rounds are few in deep tries too.
     """
     own = materialize(nodes.select("node", F.col("parent").alias("above"), *sums, least))
-    while own.where("above is not null").limit(1).count():
+    while not own.where("above is not null").isEmpty():
         passed = own.where("above is not null").groupBy(F.col("above").alias("node")).agg(
             *(F.sum(c).alias(f"_{c}") for c in sums), F.min(least).alias("_least"))
         further = own.select(F.col("node").alias("above"), F.col("above").alias("_above"))
@@ -230,7 +239,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     spark = turns.sparkSession
     prepare_workers(spark)
     sequences = materialize(_sequences(turns, conversations if conversations is not None else turns))
-    if not sequences.limit(1).count():
+    if sequences.isEmpty():
         return spark.createDataFrame([], "conv_id BIGINT, depth BIGINT, parent_conv_id BIGINT, n_convs BIGINT, n_children BIGINT, "
                                          "n_leaves BIGINT, saved_tokens BIGINT, ends_sha256 STRING")
     paths = sequences.groupBy("node").agg(F.first("path").alias("path"), F.first("chars").alias("chars"))
