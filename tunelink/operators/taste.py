@@ -1,7 +1,7 @@
 """Taste segments and recommendations learned from who shares what.
 
 Both use Spark ML on features built with DataFrame aggregations; nothing is
-collected to the driver but model parameters and a handful of bucket numbers.
+collected to the driver but model parameters.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelink.operators.positions import with_position
+from tunelink.operators.unseen import best_unseen
 from tunelink.session import materialize
 
 HASHED_DIMS = 32
@@ -67,14 +68,9 @@ def _dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
 
 def recommend_items(rows: DataFrame, per_user: int = 10, rank: int = 8, max_iter: int = 10,
                     reg: float = 0.1, alpha: float = 1.0, seed: int = 11) -> DataFrame:
-    """Up to ``per_user`` items each user has not shared, from implicit-feedback ALS.
-
-    Users are grouped by how many items they already shared (powers of two);
-    each group asks the model for ``per_user`` plus that many candidates, so
-    every user gets enough unseen candidates without a global cap.
-    """
-    edges = (rows.where(F.col("screen_name").isNotNull() & F.col("canonical_url").isNotNull())
-             .groupBy("screen_name", "canonical_url").agg(F.count(F.lit(1)).alias("shares")))
+    """Up to ``per_user`` items each user has not shared, from implicit-feedback ALS, best first."""
+    edges = materialize(rows.where(F.col("screen_name").isNotNull() & F.col("canonical_url").isNotNull())
+                        .groupBy("screen_name", "canonical_url").agg(F.count(F.lit(1)).alias("shares")))
     users = _dense_ids(edges, "screen_name", "user_id")
     items = _dense_ids(edges, "canonical_url", "item_id")
     ratings = edges.join(users, "screen_name").join(items, "canonical_url").select(
@@ -82,21 +78,7 @@ def recommend_items(rows: DataFrame, per_user: int = 10, rank: int = 8, max_iter
     ratings = materialize(ratings)
     model = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
                 userCol="user_id", itemCol="item_id", ratingCol="rating", coldStartStrategy="drop").fit(ratings)
-    seen = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen"))
-    seen = seen.withColumn("_bucket", F.ceil(F.log2(F.col("_seen") + 1)).cast("int"))
-    buckets = sorted(r["_bucket"] for r in seen.select("_bucket").distinct().collect())
-    parts = []
-    for b in buckets:
-        subset = seen.where(F.col("_bucket") == b).select("user_id")
-        recs = model.recommendForUserSubset(subset, per_user + 2 ** b)
-        parts.append(recs.select("user_id", F.posexplode("recommendations").alias("_pos", "_r")))
-    if not parts:
-        return rows.sparkSession.createDataFrame([], "screen_name string, rank int, canonical_url string, score double")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    cands = cands.select("user_id", F.col("_r.item_id").alias("item_id"), F.col("_r.rating").alias("score"))
-    unseen = cands.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    unseen = best_unseen(model.userFactors, model.itemFactors, ratings, per_user)
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     top = unseen.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= per_user)
     return (top.join(users, "user_id").join(items, "item_id")
