@@ -103,36 +103,37 @@ def archive_batch(spark: SparkSession, data_dir: str, jdbc: dict | None = None)
     return _curated(spark, outputs)
 
 
-def _in_batches(spark: SparkSession, topic: O.TopicTarget, run: str) -> O.TopicTarget:
-    """The topic as several files, which a stream can read one by one."""
+def _in_batches(spark: SparkSession, topic: O.TopicTarget, run: str) -> tuple[O.TopicTarget, int]:
+    """The topic as files for several batches, and how many files make a batch: one for each core, so that all share its work."""
     folder = f"{run}/topic_in_batches"
-    spark.read.parquet(topic.folder).repartition(BATCHES_OF_RESTART).write.parquet(folder)
-    return O.TopicTarget(topic.topic, folder=folder)
+    files = spark.sparkContext.defaultParallelism
+    spark.read.parquet(topic.folder).repartition(BATCHES_OF_RESTART * files).write.parquet(folder)
+    return O.TopicTarget(topic.topic, folder=folder), files
 
 
 def archive_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the archive job inside its second batch and start it again; every row is there exactly once."""
     run = run_folder(spark, "archive_stream_restart")
     topic = publish_topic(spark, data_dir, run)
-    topic = _in_batches(spark, topic, run)
+    topic, files = _in_batches(spark, topic, run)
     metadata = materialize_page_metadata(spark, data_dir, f"{run}/page_metadata")
     checkpoint = f"{run}/checkpoints/archive"
     outputs = _archive_outputs(run)
     # The second batch fails after its raw and curated outputs were written, which ends the query.
     crashing = replace(outputs, fail_on=("song_csv",), fail_from=1)
-    query = JB.start_archive(topic_stream(spark, topic, max_files=1), metadata, crashing, checkpoint, DRAIN, on_error="raise")
+    query = JB.start_archive(topic_stream(spark, topic, max_files=files), metadata, crashing, checkpoint, DRAIN, on_error="raise")
     try:
         query.awaitTermination()
     except StreamingQueryException:
         log.info("the archive job stopped inside a batch, as planned")
-    _run(JB.start_archive(topic_stream(spark, topic, max_files=1), metadata, outputs, checkpoint, DRAIN, on_error="raise"))
+    _run(JB.start_archive(topic_stream(spark, topic, max_files=files), metadata, outputs, checkpoint, DRAIN, on_error="raise"))
     return _curated(spark, outputs)
 
 
 def archive_output_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let every output of the archive job fail once, half-written, and return what the outputs hold in the end."""
     run = run_folder(spark, "archive_output_recovery")
-    topic = _in_batches(spark, publish_topic(spark, data_dir, run), run)
+    topic, files = _in_batches(spark, publish_topic(spark, data_dir, run), run)
     metadata = materialize_page_metadata(spark, data_dir, f"{run}/page_metadata")
     failed: set[str] = set()
 
@@ -144,7 +145,7 @@ def archive_output_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         writer(rows)
 
     outputs = replace(_archive_outputs(run), missed=f"{run}/missed", write=fail_once)
-    _run(JB.start_archive(topic_stream(spark, topic, max_files=1), metadata, outputs, f"{run}/checkpoints/archive", DRAIN))
+    _run(JB.start_archive(topic_stream(spark, topic, max_files=files), metadata, outputs, f"{run}/checkpoints/archive", DRAIN))
     while JB.deliver_missed(spark, outputs):
         log.info("some outputs still fail")
     empty = [F.lit(None).cast("string").alias(c) for c in SHARE_COLUMNS]
