@@ -9,7 +9,7 @@ from tunelink.plans import streams as S
 from tunelink.sinks.outputs import TopicTarget
 
 
-@pytest.mark.parametrize("query", [S.archive_stream_restart])
+@pytest.mark.parametrize("query", [S.archive_stream_restart, S.archive_output_recovery])
 def test_batches_take_a_file_for_every_core(spark, tmp_path, monkeypatch, query):
     class Started(Exception):
         pass
