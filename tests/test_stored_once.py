@@ -5,10 +5,33 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tunelink.operators import taste as TS
 from tunelink.plans import streams as S
 from tunelink.sinks.outputs import TopicTarget
 
 
+@pytest.fixture
+def counted(spark):
+    """Marks a column so that each computation of one of its values is counted."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def mark(df, name):
+        def same(value):
+            computed.add(1)
+            return value
+        return df.withColumn(name, F.udf(same, "string").asNondeterministic()(F.col(name)))
+
+    return mark, computed
+
+
+def test_taste_clusters_compute_the_shares_once(spark, counted):
+    mark, computed = counted
+    shares = spark.range(200).select(F.concat(F.lit("user"), F.col("id") % 40).alias("screen_name"), F.lit("song").alias("category"),
+                                     F.concat(F.lit("artist"), F.col("id") % 7).alias("artist"), F.lit("Web").alias("sources"))
+    assert TS.taste_clusters(mark(shares.repartition(2), "artist"), k=2).count() == 40
+    assert computed.value <= 400  # storing may compute a row a second time
+
+
 @pytest.mark.parametrize("query", [S.archive_stream_restart, S.archive_output_recovery])
 def test_batches_take_a_file_for_every_core(spark, tmp_path, monkeypatch, query):
     class Started(Exception):

@@ -49,8 +49,11 @@ def taste_features(rows: DataFrame) -> DataFrame:
 
 
 def taste_clusters(rows: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """Cluster sharers into ``k`` taste segments with k-means over ``taste_features``."""
-    feats = taste_features(rows)
+    """Cluster sharers into ``k`` taste segments with k-means over ``taste_features``.
+
+    The rows and the features are stored once, as each is read several times.
+    """
+    feats = materialize(taste_features(materialize(rows.select("screen_name", "category", "artist", "sources"))))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(feats)
     return model.transform(feats).select("screen_name", F.col("cluster").cast("int"), "shares",
                                          "song_share", "album_share", "playlist_share")
