@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunelink.operators import taste as TS
+from tunelink.plans import archive as R
 from tunelink.plans import streams as S
+from tunelink.schemas import SHARE_COLUMNS
 from tunelink.sinks.outputs import TopicTarget
 
 
@@ -32,6 +34,15 @@ def test_taste_clusters_compute_the_shares_once(spark, counted):
     assert computed.value <= 400  # storing may compute a row a second time
 
 
+def test_backfill_computes_its_rows_once(spark, counted, monkeypatch):
+    mark, computed = counted
+    rows = spark.range(90).select(F.element_at(F.array(*map(F.lit, ("song", "album", "playlist"))), (F.col("id") % 3 + 1).cast("int")).alias("category"),
+                                  *(F.col("id").cast("string").alias(c) for c in SHARE_COLUMNS))
+    monkeypatch.setattr(R, "backfill_rows", lambda spark, data_dir: mark(rows, "title"))
+    assert R.archive_backfill(spark, "unused").count() == 90
+    assert computed.value == 90
+
+
 @pytest.mark.parametrize("query", [S.archive_stream_restart, S.archive_output_recovery])
 def test_batches_take_a_file_for_every_core(spark, tmp_path, monkeypatch, query):
     class Started(Exception):

@@ -40,7 +40,9 @@ def archive_backfill(spark: SparkSession, data_dir: str, jdbc: dict | None = Non
     run = run_folder(spark, "archive_backfill")
     outputs = ArchiveOutputs(raw=f"{run}/raw", csv=f"{run}/csv", curated=f"{run}/curated",
                              report=f"{run}/report", jdbc=jdbc or {})
-    write_archive_outputs(None, backfill_rows(spark, data_dir), outputs, batch_id=0)
+    # Stored once: every output reads the rows again.
+    backfill_rows(spark, data_dir).write.parquet(f"{run}/rows")
+    write_archive_outputs(None, spark.read.parquet(f"{run}/rows"), outputs, batch_id=0)
     return spark.read.parquet(f"{outputs.curated}/batch_id=*").select(*ARCHIVE_COLUMNS)
 
 
