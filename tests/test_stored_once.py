@@ -1,5 +1,6 @@
 """Rows that several steps read are computed once, and batches are cut so that every core has work."""
 
+import json
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from tunelink.plans import archive as R
 from tunelink.plans import streams as S
 from tunelink.schemas import SHARE_COLUMNS
 from tunelink.sinks.outputs import TopicTarget
+from tunelink.streaming import jobs as JB
 
 
 @pytest.fixture
@@ -60,3 +62,25 @@ def test_batches_take_a_file_for_every_core(spark, tmp_path, monkeypatch, query)
     monkeypatch.setattr(S, "topic_stream", started)
     with pytest.raises(Started):
         query(spark, "unused")
+
+
+def test_archive_keeps_no_payloads_in_memory(spark, tmp_path):
+    # Posts made up for the test, each with 50,000 letters that no output but the raw one needs.
+    url = "https://open.spotify.com/track/1"
+    posts = [json.dumps({"id": i, "text": "spotify", "created_at": "Mon Jan 04 10:00:00 +0000 2021", "source": "Web", "filler": f"{i:05d}" * 10_000,
+                         "user": {"name": "n", "screen_name": "s"}, "entities": {"urls": [{"expanded_url": url}]}}) for i in range(40)]
+    batch = spark.createDataFrame([(0, i, None, p) for i, p in enumerate(posts)] * 2, "feed_partition int, feed_offset long, received_at timestamp, value string")
+    page = {"url": url, "type": "music.song", "full_title": "t"}
+    columns = ["url", "full_title", "title", "description", "artist", "type", "song_release_date", "playlist_created_by"]
+    metadata = spark.createDataFrame([tuple(page.get(c) for c in columns)], ", ".join(f"{c} string" for c in columns))
+    before, kept = spark.sparkContext._jsc.sc().getRDDStorageInfo(), []
+
+    def write(name, rows, writer):
+        kept.append(sum(info.memSize() + info.diskSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        writer(rows)
+
+    outputs = JB.ArchiveOutputs(*(f"{tmp_path}/{name}" for name in ("raw", "csv", "curated", "report")), write=write)
+    JB.archive_batch_writer(metadata, outputs)(batch, 0)
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/raw/batch_id=0").collect()) == sorted(posts)
+    assert spark.read.parquet(f"{tmp_path}/curated/batch_id=0").count() == 40
+    assert max(kept) - sum(info.memSize() + info.diskSize() for info in before) < 1_000_000

@@ -161,10 +161,20 @@ def deliver_missed(spark: SparkSession, outputs: ArchiveOutputs) -> int:
     return left
 
 
-def enrich_topic_batch(batch: DataFrame, metadata: DataFrame, keep_payload: bool = False) -> DataFrame:
+def enrich_topic_batch(batch: DataFrame, metadata: DataFrame) -> DataFrame:
     """Enrich one batch of topic records (one row per record, repeated deliveries collapsed)."""
-    inputs = SH.kept_share_inputs(FD.parse_feed(batch), extra=("value",) if keep_payload else ())
-    return SH.enrich(inputs, metadata, FD.RECORD_KEY)
+    return SH.enrich(SH.kept_share_inputs(FD.parse_feed(batch)), metadata, FD.RECORD_KEY)
+
+
+def kept_payloads(batch: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The payloads (``value``) of a batch's enriched records, once per record.
+
+    They are taken from the batch again, so that the lookup of pages, where one
+    link may have a tenth of all records, moves and keeps no payload.
+    """
+    kept = enriched.select(*[F.col(c).alias(f"_kept_{c}") for c in FD.RECORD_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"_kept_{c}")) for c in FD.RECORD_KEY]
+    return FD.distinct_records(batch.join(kept, same, "left_semi"), [*FD.RECORD_KEY, "value"]).select("value")
 
 
 def _written_outputs(spark, report: str, batch_id: int) -> dict[str, int]:
@@ -235,22 +245,23 @@ def archive_batch_writer(metadata: DataFrame, outputs: ArchiveOutputs, on_error:
                          ) -> Callable[[DataFrame, int], None]:
     """The per-batch function of the archive job (for ``foreachBatch``).
 
-    The batch is enriched once and kept in memory; one aggregate gives the row
-    count of every output, which skips an empty batch and empty outputs.
+    The batch is enriched once and kept in memory, without its payloads; one
+    aggregate gives the row count of every output, which skips an empty batch
+    and empty outputs.
     """
     from tunelink.operators.metrics import sink_row_counts
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if outputs.missed:
             deliver_missed(batch.sparkSession, outputs)
-        enriched = enrich_topic_batch(batch, metadata, keep_payload=True).persist()
+        enriched = enrich_topic_batch(batch, metadata).persist()
         try:
             counts = {r["target"]: r["rows"] for r in sink_row_counts(enriched).collect()}
             if counts.get("raw_json", 0) == 0:
                 return
             counts.update({name: counts.get(f"{name}_csv", 0) for name, _, _ in CATEGORIES})
             rows = SH.category_rows(enriched, extra=("feed_partition", "feed_offset"))
-            write_archive_outputs(enriched.select("value"), rows, outputs, batch_id, on_error, counts)
+            write_archive_outputs(kept_payloads(batch, enriched), rows, outputs, batch_id, on_error, counts)
         finally:
             enriched.unpersist()
 
