@@ -64,7 +64,8 @@ def test_batches_take_a_file_for_every_core(spark, tmp_path, monkeypatch, query)
         query(spark, "unused")
 
 
-def test_archive_keeps_no_payloads_in_memory(spark, tmp_path):
+@pytest.mark.parametrize("failing", [(), ("playlist_csv",)])
+def test_archive_keeps_no_payloads_in_memory(spark, tmp_path, failing):
     # Posts made up for the test, each with 50,000 letters that no output but the raw one needs.
     url = "https://open.spotify.com/track/1"
     posts = [json.dumps({"id": i, "text": "spotify", "created_at": "Mon Jan 04 10:00:00 +0000 2021", "source": "Web", "filler": f"{i:05d}" * 10_000,
@@ -79,7 +80,7 @@ def test_archive_keeps_no_payloads_in_memory(spark, tmp_path):
         kept.append(sum(info.memSize() + info.diskSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
         writer(rows)
 
-    outputs = JB.ArchiveOutputs(*(f"{tmp_path}/{name}" for name in ("raw", "csv", "curated", "report")), write=write)
+    outputs = JB.ArchiveOutputs(*(f"{tmp_path}/{name}" for name in ("raw", "csv", "curated", "report")), write=write, fail_on=failing)
     JB.archive_batch_writer(metadata, outputs)(batch, 0)
     assert sorted(r.value for r in spark.read.text(f"{tmp_path}/raw/batch_id=0").collect()) == sorted(posts)
     assert spark.read.parquet(f"{tmp_path}/curated/batch_id=0").count() == 40
