@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tunelink.session import ship_package
 
 USERS_IN_BLOCK, ITEMS_IN_BLOCK = 100_000, 500_000
-USERS_AT_ONCE, ITEMS_AT_ONCE = 1024, 4096
+USERS_AT_ONCE, FIRST_ITEMS, ITEMS_AT_ONCE = 1024, 64, 4096
 FOUND = pa.schema({"user_id": pa.int32(), "item_id": pa.int32(), "score": pa.float32()})
 NOTHING = np.iinfo(np.int64).min
-ROUNDING = np.float32(1.00001)  # how far a rounded score may exceed the product of the lengths
+ROUNDING = np.float32(1e-5)  # how far a rounded score may be off, as a part of the product of the lengths
 
 
 def _ordered_bits(bits: np.ndarray) -> np.ndarray:
@@ -37,6 +37,22 @@ def _scores(ranks: np.ndarray) -> np.ndarray:
     return np.where(ranks == NOTHING, np.float32(-np.inf), scores)
 
 
+def _exact(users: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Scores of pairs, summed in one order, so that equal factors give equal scores."""
+    scores = np.zeros(len(users), np.float32)
+    for k in range(users.shape[1]):
+        scores += users[:, k] * items[:, k]
+    return scores
+
+
+def _with_better(best: np.ndarray, rows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The greatest of each row of ``best`` and of the further ``ranks`` in that row."""
+    n, count = best.shape
+    rows, ranks = np.concatenate([np.repeat(np.arange(n), count), rows]), np.concatenate([best.ravel(), ranks])
+    ends = np.cumsum(np.bincount(rows, minlength=n))
+    return ranks[np.lexsort((ranks, rows))][ends[:, None] - 1 - np.arange(count)]
+
+
 def _factors(table: pa.Table, id_col: str) -> tuple[np.ndarray, np.ndarray]:
     features = table["features"].combine_chunks()
     return table[id_col].to_numpy(), features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
@@ -64,25 +80,27 @@ def best_of_block(asking: pa.Table, offered: pa.Table, count: int) -> pa.Table:
     found = []
     for first in range(0, len(user_ids), USERS_AT_ONCE):
         some = users[first:first + USERS_AT_ONCE]
-        reach = np.linalg.norm(some, axis=1) * ROUNDING
+        reach = np.linalg.norm(some, axis=1) * (1 + ROUNDING)
         a, b = np.searchsorted(had_user // USERS_AT_ONCE, [first // USERS_AT_ONCE, first // USERS_AT_ONCE + 1])
         seen_user, seen_item = had_user[a:b] - first, had_item[a:b]
         best = np.full((len(some), count), NOTHING)
-        for start in range(0, len(item_ids), ITEMS_AT_ONCE):
-            rows = np.flatnonzero(reach * lengths[start] >= _scores(best.min(axis=1)))
+        start, end = 0, FIRST_ITEMS
+        while start < len(item_ids):
+            least = _scores(best.min(axis=1))
+            rows = np.flatnonzero(reach * lengths[start] >= least)
             if not len(rows):
                 break
-            part = items[start:start + ITEMS_AT_ONCE]
-            scores = np.zeros((len(rows), len(part)), np.float32)
-            for k in range(part.shape[1]):  # in this order for all, so that equal factors give equal scores
-                scores += some[rows, k, None] * part[:, k]
-            ranks = _ranks(scores, item_ids[start:start + ITEMS_AT_ONCE])
-            c, d = np.searchsorted(seen_item, [start, start + ITEMS_AT_ONCE])
+            part = items[start:end]
+            scores = some[rows] @ part.T
+            c, d = np.searchsorted(seen_item, [start, end])
             place = np.full(len(some), -1)
             place[rows] = np.arange(len(rows))
             at = place[seen_user[c:d]]
-            ranks[at[at >= 0], seen_item[c:d][at >= 0] - start] = NOTHING
-            best[rows] = np.partition(np.hstack([best[rows], ranks]), -count, axis=1)[:, -count:]
+            scores[at[at >= 0], seen_item[c:d][at >= 0] - start] = np.nan
+            row, column = np.nonzero(scores >= (least[rows] - reach[rows] * lengths[start] * ROUNDING)[:, None])
+            if len(row):
+                best = _with_better(best, rows[row], _ranks(_exact(some[rows[row]], part[column]), item_ids[start + column]))
+            start, end = end, end + min(end, ITEMS_AT_ONCE)
         row, column = np.nonzero(best != NOTHING)
         ranks = best[row, column]
         found.append(pa.table([user_ids[first + row], 0x7FFFFFFF - (ranks & 0xFFFFFFFF), _scores(ranks)], names=FOUND.names).cast(FOUND))
