@@ -123,6 +123,18 @@ def test_token_files_give_back_the_ids(docs, rows, empty):
     assert tokenize_documents(empty, path).count() == 0
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as source:
+        encoder = PieceEncoder(source.read())
+    text = "a melody, melody. melody!\nmelody's melody12 melody\n\nmelody melody's\tend mélodie, mélodie"
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode([text])] == [expected]
+    assert sorted(p for p in encoder.pieces if p.startswith((" melody", " mélodie"))) == [" melody", " mélodie"]
+
+
 def test_mix_reaches_targets_and_limits(docs, rows, empty):
     sized = docs.withColumn("size", word_count(F.col("text")))
     mixed = mix_sources(sized).toPandas()

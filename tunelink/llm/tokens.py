@@ -22,10 +22,12 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,12 +47,18 @@ class PieceEncoder:
 
     A byte-level tokenizer never joins a space that follows a visible character
     with what stands before it, so a text's ids are those of the pieces cut
-    before such spaces. New pieces are encoded together, and told apart again
-    by the ids that begin with a space.
+    before such spaces. It never joins a letter with a mark or digit after it
+    either, so a piece is cut again behind its first word: words come back far
+    more often than words with the marks and line breaks that follow them. New
+    words are encoded together, and told apart again by the ids that begin with
+    a space.
     """
 
-    UNEVEN_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")  # begins with the space, so that the search skips from space to space
+    SPACES = r"\t-\r\x{1c}-\x{1f}\x{85}\pZ"
+    UNEVEN_SPACE = f"(^|[{SPACES}]) | ($|[{SPACES}])"
     PIECE_START = re.compile(r"(?<=\S) (?=\S)")
+    LETTERS = r"A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{2af}"  # letters in every version of Unicode
+    FIRST_WORD = rf"^(?P<word>[{LETTERS}]+)(?P<rest>|[\x00-@\[-`{{-\x7f](?s:.*))$"
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -61,31 +69,69 @@ class PieceEncoder:
         self.begins = np.zeros(size, dtype=bool)
         for token, number in self.tokenizer.get_vocab(with_added_tokens=True).items():
             self.begins[number] = token.startswith("Ġ")
-        self.pieces: dict[str, bytes] = {}
+        # An added token is found wherever it stands, so one that begins with a letter could reach over the end of a word.
+        self.cuts_words = not any(t.content[:1].isalpha() for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.pieces: dict[str, bytes] = {"": b""}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Yield the ids of each text as bytes."""
-        split = [(self.PIECE_START.split(t) if self.UNEVEN_SPACE.search(t) else t.split(" ")) for t in texts]
+    def _split(self, texts: pa.Array) -> pa.Array:
+        """Each text's pieces, without the spaces between them."""
+        pieces = pc.split_pattern(texts, " ")
+        uneven = pc.match_substring_regex(texts, self.UNEVEN_SPACE)
+        if not pc.any(uneven).as_py():
+            return pieces
+        apart = [self.PIECE_START.split(text) if text is not None else None
+                 for text in pc.if_else(uneven, texts, None).to_pylist()]
+        return pc.coalesce(pa.array(apart, type=pieces.type), pieces)
+
+    def _learn(self, heads: list[str], rests: list[str]) -> None:
+        """Encode what is new among ``heads``, which begin with a space, and ``rests``, which follow a letter."""
         if len(self.pieces) > MOST_PIECES:
             self.pieces = dict(islice(self.pieces.items(), MOST_PIECES // 2))  # frequent pieces are met first
-        met = set()
-        for parts in split:
-            met.update(parts[1:])
-        new = met.difference(self.pieces)
-        spaced = [piece for piece in new if " " in piece]
-        self.pieces.update(zip(spaced, self._whole([" " + piece for piece in spaced])))
-        plain = list(new.difference(spaced))
+        new = set(heads).difference(self.pieces)
+        single = [head for head in new if " " in head[1:]]
+        plain = list(new.difference(single))
+        single += set(rests).difference(self.pieces, single)
+        self.pieces.update(zip(single, self._whole(single)))
         if plain:
-            data = self._whole([" " + " ".join(plain)])[0]
+            data = self._whole(["".join(plain)])[0]
             starts = np.flatnonzero(self.begins[np.frombuffer(data, dtype=self.dtype)])
             edges = [*(starts * self.dtype.itemsize).tolist(), len(data)]
             self.pieces.update((piece, data[edges[i]: edges[i + 1]]) for i, piece in enumerate(plain))
-        for first, parts in zip(self._whole([parts[0] for parts in split]), split):
-            yield first + b"".join(map(self.pieces.__getitem__, parts[1:]))
+
+    def _encode_pieces(self, pieces: pa.Array) -> list[bytes]:
+        """The ids of distinct pieces that follow a space."""
+        heads, rests = pieces, pa.nulls(len(pieces), pieces.type)
+        if self.cuts_words:
+            cut = pc.extract_regex(pieces, self.FIRST_WORD)
+            heads, rests = pc.coalesce(pc.struct_field(cut, "word"), pieces), pc.struct_field(cut, "rest")
+        space, nothing = pa.scalar(" ", pieces.type), pa.scalar("", pieces.type)
+        heads = pc.binary_join_element_wise(space, heads, nothing).to_numpy(zero_copy_only=False).tolist()
+        rests = pc.fill_null(rests, nothing).to_numpy(zero_copy_only=False).tolist()
+        self._learn(heads, rests)
+        return list(map(add, map(self.pieces.__getitem__, heads), map(self.pieces.__getitem__, rests)))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Yield the ids of each text as bytes."""
+        split = self._split(pa.array(texts, type=pa.large_string()))
+        bounds = split.offsets.to_numpy()
+        pieces = split.flatten().dictionary_encode()
+        firsts = split.flatten().take(pa.array(bounds[:-1])).to_pylist()  # no space before them
+        known = self._encode_pieces(pieces.dictionary)
+        numbers = pieces.indices.to_numpy().copy()
+        numbers[bounds[:-1]] = len(known) + np.arange(len(firsts))
+        known += self._whole(firsts)
+
+        ids = np.frombuffer(b"".join(known), dtype=self.dtype)
+        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // self.dtype.itemsize
+        starts = np.cumsum(sizes) - sizes
+        ends = np.concatenate(([0], np.cumsum(sizes[numbers])))
+        ids = ids[np.arange(ends[-1]) + np.repeat(starts[numbers] - ends[:-1], sizes[numbers])]
+        for first, last in pairwise(ends[bounds].tolist()):
+            yield ids[first:last].tobytes()
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -127,7 +173,7 @@ def _write_partition(batches: Iterator[pa.RecordBatch], path: str, tokenizer_jso
     with store.open_output_stream(f"{folder}/ids/{name}.bin") as ids, \
             store.open_output_stream(f"{folder}/ids/{name}.idx") as index:
         for batch in released(batches):
-            for some in (batch.slice(i, 200) for i in range(0, len(batch), 200)):
+            for some in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
                 lengths = []
                 for data in encoder.encode(some["text"].to_pylist()):
                     ids.write(data + end)
