@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tunelink.functions.html import meta_properties
 from tunelink.operators import taste as TS
 from tunelink.plans import archive as R
 from tunelink.plans import streams as S
@@ -64,6 +65,25 @@ def test_batches_take_a_file_for_every_core(spark, tmp_path, monkeypatch, query)
         query(spark, "unused")
 
 
+def test_pages_are_parsed_by_every_core(spark, tmp_path, monkeypatch):
+    spark.range(50).select(F.concat(F.lit("https://open.spotify.com/track/"), "id").alias("url")).coalesce(1).write.parquet(f"{tmp_path}/link_pages.parquet")
+
+    def parsed(pages):
+        assert pages.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        return pages
+
+    monkeypatch.setattr(S.PG, "page_metadata_from_log", parsed)
+    assert S.materialize_page_metadata(spark, str(tmp_path), f"{tmp_path}/metadata").count() == 50
+
+
+def test_attributes_of_a_tag_are_searched_once(spark):
+    pages = spark.createDataFrame([("<meta property='og:a&amp;B' content='x &lt; y'><meta name=n content=c><meta property=p>",)], "html string")
+    found = pages.select(meta_properties("html").alias("meta"))
+    assert [tuple(m) for m in found.first().meta] == [("og:a&b", "x < y"), ("p", "")]
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_extract_all(") == 5  # the tags, and in each the names and three kinds of values
+
+
 @pytest.mark.parametrize("failing", [(), ("playlist_csv",)])
 def test_archive_keeps_no_payloads_in_memory(spark, tmp_path, failing):
     # Posts made up for the test, each with 50,000 letters that no output but the raw one needs.

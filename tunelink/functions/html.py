@@ -102,14 +102,21 @@ def meta_properties(html: Column) -> Column:
     """
     tags = F.array_remove(F.regexp_extract_all(html, F.lit(MARKUP), 1), "")
 
-    def one(tag: Column) -> Column:
+    # One transform per step: within a single one, every use of an attribute would search the tag again.
+    def attributes(tag: Column) -> Column:
         names, values = _attribute_values(tag)
-        prop = _first_attribute(names, values, "property")
-        content = F.coalesce(_first_attribute(names, values, "content"), F.lit(""))
-        return F.struct(F.lower(decode_entities(prop, attribute=True)).alias("property"),
-                        decode_entities(content, attribute=True).alias("content"))
+        return F.struct(names.alias("names"), values.alias("values"))
 
-    return F.filter(F.transform(tags, one), lambda m: m["property"].isNotNull())
+    def raw(tag: Column) -> Column:
+        return F.struct(_first_attribute(tag["names"], tag["values"], "property").alias("property"),
+                        F.coalesce(_first_attribute(tag["names"], tag["values"], "content"), F.lit("")).alias("content"))
+
+    def decoded(tag: Column) -> Column:
+        return F.struct(F.lower(decode_entities(tag["property"], attribute=True)).alias("property"),
+                        decode_entities(tag["content"], attribute=True).alias("content"))
+
+    named = F.filter(F.transform(F.transform(tags, attributes), raw), lambda m: m["property"].isNotNull())
+    return F.transform(named, decoded)
 
 
 def meta_content(meta: Column, prop: str) -> Column:

@@ -21,7 +21,7 @@ from tunelink.operators import pages as PG
 from tunelink.schemas import CATEGORIES, SHARE_COLUMNS, category_columns
 from tunelink.session import run_folder
 from tunelink.sinks import outputs as O
-from tunelink.sources.tables import read_pages, table_path
+from tunelink.sources.tables import read_pages_spread, table_path
 from tunelink.streaming import jobs as JB
 from tunelink.streaming.sources import TOPIC_SCHEMA, read_feed_stream
 
@@ -43,7 +43,7 @@ def _run(query) -> None:
 
 def materialize_page_metadata(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Write the page metadata once and return it as a table read by every stream batch."""
-    PG.page_metadata_from_log(read_pages(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    PG.page_metadata_from_log(read_pages_spread(spark, data_dir)).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 
