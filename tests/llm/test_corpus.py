@@ -7,11 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tunelink.llm import near_duplicates
+from tunelink.llm import near_duplicates, tokens
 from tunelink.llm.decontamination import find_benchmark_passages
 from tunelink.llm.fingerprints import POINTS, add_fingerprint, likeness
 from tunelink.llm.mixing import mix_sources, mixed_documents, word_count
@@ -22,6 +23,7 @@ from tunelink.llm.repeated_passages import WINDOW, remove_repeated_passages
 from tunelink.llm.sharding import shard_documents
 from tunelink.llm.tokens import PieceEncoder, tokenize_documents
 from tunelink.llm.url_rules import judge_urls
+from tunelink.llm.words import released
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keys string, size string"
@@ -305,3 +307,37 @@ def test_quality_keeps_clashing_columns(spark):
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int")
     found = judge_documents(docs, labels).select(*docs.columns, "kept").collect()
     assert sorted(tuple(r)[:-1] for r in found) == rows and all(r.kept == (r.doc_id % 2 == 1) for r in found)
+
+
+def _resident_mb() -> float:
+    with open("/proc/self/statm", encoding="ascii") as sizes:
+        return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+
+def test_a_batch_leaves_no_freed_memory_in_its_worker():
+    batches = released(iter([pa.record_batch({"x": [1]})]))
+    next(batches)
+    taken = [b"x" * (2000 + i % 2) for i in range(100_000)]
+    last = taken[-1]  # what lives on above freed memory keeps the C library from returning it by itself
+    before = _resident_mb()
+    del taken
+    assert next(batches, None) is None
+    freed = before - _resident_mb()
+    assert len(last) == 2001 and freed > 150
+
+
+def test_few_encoded_pieces_are_remembered_between_tasks(monkeypatch, tmp_path):
+    class Task:
+        get = classmethod(lambda cls: cls)
+        partitionId = taskAttemptId = staticmethod(lambda: 0)
+
+    monkeypatch.setattr(tokens, "TaskContext", Task)
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 10)
+    monkeypatch.setattr(tokens, "_encoders", {})
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as source:
+        tokenizer = source.read()
+    batch = pa.record_batch({"doc_id": [1], "text": [" ".join(f"word{i}" for i in range(100))]})
+    counts = [[n for out in tokens._write_partition(iter([batch]), str(tmp_path / name), tokenizer, 0) for n in out["n_tokens"].to_pylist()]
+              for name in ("first", "second")]
+    assert counts[0] == counts[1] and counts[0][0] > 100
+    assert [len(encoder.pieces) for encoder in tokens._encoders.values()] == [10]

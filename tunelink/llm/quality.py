@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelink.llm.small_sides import broadcast_if_small
-from tunelink.llm.words import hashed_documents, prepare_workers, text_bytes
+from tunelink.llm.words import give_back, hashed_documents, prepare_workers, text_bytes
 from tunelink.session import materialize
 
 WORD_SLOTS = 1 << 18
@@ -125,7 +125,7 @@ def text_evidence(weights: np.ndarray):
     weights = weights.astype(np.float32)
 
     def evidence(texts: pa.Array) -> pa.Array:
-        pa.default_memory_pool().release_unused()  # what earlier batches took
+        give_back()  # what earlier batches took
         return pa.array([float(weights[f].sum() + weights[-1]) for f in text_features(texts)], type=pa.float64())
 
     return F.arrow_udf(evidence, "double")
@@ -134,6 +134,7 @@ def text_evidence(weights: np.ndarray):
 def is_toxic(known: np.ndarray, ratios: np.ndarray):
     """A function that tells whether a text is toxic, by the words and log-ratios of ``toxic_words``."""
     def toxic(texts: pa.Array) -> pa.Array:
+        give_back()
         return pa.array([float(ratios[np.isin(known, w, assume_unique=True)].sum()) > TOXIC_TEXT for w in plain_words(texts)], type=pa.bool_())
 
     return F.arrow_udf(toxic, "boolean") if len(known) else lambda text: F.lit(False)

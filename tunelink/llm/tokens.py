@@ -33,12 +33,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunelink.llm.words import prepare_workers, released
+from tunelink.llm.words import give_back, prepare_workers, released
 from tunelink.session import run_folder
 
 DOCUMENT_SCHEMA = "doc_id BIGINT, partition INT, file STRING, place BIGINT, n_tokens BIGINT"
 TOKEN_SCHEMA = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
 MOST_PIECES = 400_000  # encoded pieces a worker remembers before it forgets the later half
+KEPT_PIECES = 100_000  # those it remembers from one task to the next
 _encoders: dict[int, PieceEncoder] = {}
 
 
@@ -87,10 +88,15 @@ class PieceEncoder:
                  for text in pc.if_else(uneven, texts, None).to_pylist()]
         return pc.coalesce(pa.array(apart, type=pieces.type), pieces)
 
+    def forget(self, most: int) -> None:
+        """Remember only the ``most`` pieces that were met first, as the frequent ones are."""
+        if len(self.pieces) > most:
+            self.pieces = dict(islice(self.pieces.items(), most))
+
     def _learn(self, heads: list[str], rests: list[str]) -> None:
         """Encode what is new among ``heads``, which begin with a space, and ``rests``, which follow a letter."""
         if len(self.pieces) > MOST_PIECES:
-            self.pieces = dict(islice(self.pieces.items(), MOST_PIECES // 2))  # frequent pieces are met first
+            self.forget(MOST_PIECES // 2)
         new = set(heads).difference(self.pieces)
         single = [head for head in new if " " in head[1:]]
         plain = list(new.difference(single))
@@ -186,6 +192,8 @@ def _write_partition(batches: Iterator[pa.RecordBatch], path: str, tokenizer_jso
                                       names=["doc_id", "partition", "file", "place", "n_tokens"])
                 place, offset = place + len(some), int(starts[-1])
         index.write(np.array([offset], dtype="<u8").tobytes())
+    encoder.forget(KEPT_PIECES)
+    give_back()
 
 
 def read_tokens(spark: SparkSession, path: str, vocabulary_size: int) -> DataFrame:

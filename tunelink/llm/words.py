@@ -8,6 +8,7 @@ Hashes are 64-bit and the same in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ _LETTER_BYTE[[*range(48), *range(58, 65), *range(91, 97), *range(123, 128)]] = F
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+_trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # not every C library has it
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -92,12 +94,19 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, "8m")
 
 
+def give_back() -> None:
+    """Return freed memory that Arrow and the C library keep for reuse: idle Python workers would hold it."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass ``batches`` on, and give back what Arrow keeps for reuse after each: idle Python workers would hold it."""
+    """Pass ``batches`` on, and give back after each what it took."""
     for batch in batches:
         yield batch
         del batch
-        pa.default_memory_pool().release_unused()
+        give_back()
 
 
 def hashed_documents(texts: pa.Array, lower: bool = False, marks: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
