@@ -309,6 +309,16 @@ def test_quality_keeps_clashing_columns(spark):
     assert sorted(tuple(r)[:-1] for r in found) == rows and all(r.kept == (r.doc_id % 2 == 1) for r in found)
 
 
+def test_quality_sends_each_text_to_one_python_worker(spark):
+    # Made-up texts: ten good ones, and ten that share two words no other text has.
+    docs = spark.createDataFrame([(i, f"plain words {i}" + " foul fouler" * (i % 2), "s", "en") for i in range(20)],
+                                 "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(20)], "doc_id long, quality int, toxic int")
+    kept = judge_documents(docs, labels).where("kept").select("doc_id", "text")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {row.doc_id for row in kept.collect()} == set(range(0, 20, 2))
+
+
 def _resident_mb() -> float:
     with open("/proc/self/statm", encoding="ascii") as sizes:
         return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6

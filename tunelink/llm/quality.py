@@ -125,19 +125,26 @@ def text_evidence(weights: np.ndarray):
     weights = weights.astype(np.float32)
 
     def evidence(texts: pa.Array) -> pa.Array:
-        give_back()  # what earlier batches took
-        return pa.array([float(weights[f].sum() + weights[-1]) for f in text_features(texts)], type=pa.float64())
+        found = pa.array([float(weights[f].sum() + weights[-1]) for f in text_features(texts)], type=pa.float64())
+        give_back()
+        return found
 
     return F.arrow_udf(evidence, "double")
 
 
 def is_toxic(known: np.ndarray, ratios: np.ndarray):
-    """A function that tells whether a text is toxic, by the words and log-ratios of ``toxic_words``."""
+    """A function that tells whether a text is toxic, by the words and log-ratios of ``toxic_words``.
+
+    It is declared nondeterministic, which it isn't, so that Spark doesn't move a
+    filter on it below the other columns: each task would then keep a second
+    Python worker, and send it all texts again.
+    """
     def toxic(texts: pa.Array) -> pa.Array:
+        found = pa.array([float(ratios[np.isin(known, w, assume_unique=True)].sum()) > TOXIC_TEXT for w in plain_words(texts)], type=pa.bool_())
         give_back()
-        return pa.array([float(ratios[np.isin(known, w, assume_unique=True)].sum()) > TOXIC_TEXT for w in plain_words(texts)], type=pa.bool_())
+        return found
 
-    return F.arrow_udf(toxic, "boolean") if len(known) else lambda text: F.lit(False)
+    return F.arrow_udf(toxic, "boolean").asNondeterministic() if len(known) else lambda text: F.lit(False)
 
 
 def _log_odds(share: Column) -> Column:
